@@ -169,14 +169,10 @@ def filter_time_range(actions: DataFrame, start: str | None = None, end: str | N
                       whole_end_day: bool = True) -> DataFrame:
     """Valid actions within optional inclusive bounds (see ``resolve_bounds``).
 
-    The stored ``date`` column always holds the calendar date of the action
-    time, so a redundant test on it lets the Parquet scan skip row groups and
-    a day-partitioned table skip partitions.
+    The test is on the parsed action time only: the stored ``date`` text is
+    written by the logger and can disagree with the time, so it is not used
+    to prune.
     """
     low, high, inclusive = resolve_bounds(start, end, whole_end_day)
     cond = in_time_range(F.col("action_ts"), _ntz(low), _ntz(high), F.lit(inclusive))
-    if low is not None:
-        cond = cond & (F.col("date") >= F.lit(low[:10]))
-    if high is not None:
-        cond = cond & (F.col("date") <= F.lit(high[:10]))
     return actions.filter(cond)
