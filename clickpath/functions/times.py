@@ -28,12 +28,13 @@ def parse_strict_time(col: Column | str) -> Column:
     """
     c = _c(col)
 
-    def part(i):
-        return F.regexp_extract(c, DATETIME_PATTERN, i).try_cast("int")
+    # The pattern fixes every field's position, so plain substrings suffice.
+    def part(pos, length):
+        return F.substring(c, pos, length).try_cast("int")
 
     return F.when(
         c.rlike(DATETIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 
@@ -41,10 +42,10 @@ def parse_date(col: Column | str) -> Column:
     """``yyyy-MM-dd`` naming a real date, as a DATE; else null."""
     c = _c(col)
 
-    def part(i):
-        return F.regexp_extract(c, DATE_PATTERN, i).try_cast("int")
+    def part(pos, length):
+        return F.substring(c, pos, length).try_cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0))
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), F.lit(0), F.lit(0), F.lit(0))
     return F.when(c.rlike(DATE_PATTERN), F.to_date(ts))
 
 

@@ -25,13 +25,14 @@ _DATETIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
 def valid_actions(raw: DataFrame) -> DataFrame:
     """Distinct raw rows with a well-formed action time, plus ``action_ts``.
 
-    The strict-time filter runs before the distinct so malformed rows never
-    reach the shuffle.
+    The time is parsed once and malformed rows are dropped before the
+    distinct, so they never reach the shuffle; the parsed time is a function
+    of the stored text, so it does not change which rows are repeats.
     """
     return (raw.select(*ACTION_COLUMNS)
-            .filter(parse_strict_time("action_time").isNotNull())
-            .distinct()
-            .withColumn("action_ts", parse_strict_time("action_time")))
+            .withColumn("action_ts", parse_strict_time("action_time"))
+            .filter(F.col("action_ts").isNotNull())
+            .distinct())
 
 
 def timed_actions(raw: DataFrame) -> DataFrame:
