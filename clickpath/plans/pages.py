@@ -6,7 +6,7 @@ All of them order a session's actions by time, then page id, through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions import percent
@@ -87,6 +87,33 @@ def flow_steps(spark: SparkSession, flow) -> DataFrame:
     return spark.createDataFrame(pairs, "from_page bigint, to_page bigint")
 
 
+def step_conversion(moved: DataFrame, steps: DataFrame, by: tuple[str, ...] = (),
+                    reverse: bool = False) -> DataFrame:
+    """Transitions and visits of each step from actions that carry their next page.
+
+    Every action emits a visit record for its page and, when it has a next
+    action, one move record; a single small aggregate over (page, next page)
+    then yields both counts, so the log is scanned, deduplicated and ordered
+    once.  With ``reverse`` a move a -> b counts an action on a whose previous
+    action was on b, i.e. the forward move b -> a.
+    """
+    nxt = F.col("next_page_id")
+    move = (F.struct(nxt.alias("a"), F.col("page_id").alias("b")) if reverse
+            else F.struct(F.col("page_id").alias("a"), nxt.alias("b")))
+    visit = F.struct(F.col("page_id").alias("a"), F.lit(None).cast("long").alias("b"))
+    records = F.when(nxt.isNull(), F.array(visit)).otherwise(F.array(visit, move))
+    counts = (moved.select(*by, F.explode(records).alias("r"))
+              .groupBy(*by, F.col("r.a").alias("from_page"), F.col("r.b").alias("to_page"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    per_page = Window.partitionBy(*by, "from_page")
+    with_visits = counts.withColumn(
+        "visits", F.max(F.when(F.col("to_page").isNull(), F.col("n"))).over(per_page))
+    return (with_visits.filter(F.col("to_page").isNotNull())
+            .join(F.broadcast(steps), [*by, "from_page", "to_page"], "left_semi")
+            .select(*by, "from_page", "to_page", F.col("n").alias("transitions"), "visits",
+                    percent("n", "visits").alias("rate_pct")))
+
+
 def page_flow_conversion(actions: DataFrame, flow="1,2,3,4,5,6,7", start: str | None = None,
                          end: str | None = None, reverse: bool = False,
                          task_id: str = UNNAMED_TASK, profile: DataFrame | None = None) -> DataFrame:
@@ -100,16 +127,9 @@ def page_flow_conversion(actions: DataFrame, flow="1,2,3,4,5,6,7", start: str |
     """
     spark = actions.sparkSession
     in_range = filter_time_range(actions, start, end)
-    steps = flow_steps(spark, flow)
-    moves = page_transitions(in_range, profile)
-    if reverse:
-        moves = moves.select(F.col("to_page").alias("from_page"), F.col("from_page").alias("to_page"))
-    transitions = (moves.join(F.broadcast(steps), ["from_page", "to_page"], "left_semi")
-                   .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
-    visits = page_visits(filter_pages(in_range, flow)).withColumnRenamed("page_id", "from_page")
-    return (transitions.join(visits, "from_page")
-            .select(F.lit(task_id).alias("task_id"), "from_page", "to_page", "transitions", "visits",
-                    percent("transitions", "visits").alias("rate_pct")))
+    moved = with_next_action(in_range, profile=profile)
+    out = step_conversion(moved, flow_steps(spark, flow), reverse=reverse)
+    return out.select(F.lit(task_id).alias("task_id"), "from_page", "to_page", "transitions", "visits", "rate_pct")
 
 
 def session_action_order(actions: DataFrame, profile: DataFrame | None = None) -> DataFrame:

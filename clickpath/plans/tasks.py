@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.functions import date_only, parse_bound, percent, split_ids
+from clickpath.functions import date_only, parse_bound, split_ids
 from clickpath.operators.actions import in_time_range
 from clickpath.operators.ranking import top_n_per_group
 from clickpath.plans.categories import hot_category_order, category_funnel_counts
 from clickpath.plans.common import load_actions
-from clickpath.plans.pages import integer_mean, page_dwell_times, page_transitions
+from clickpath.operators.sessions import with_next_action
+from clickpath.plans.pages import integer_mean, page_dwell_times, step_conversion
 from clickpath.sources import read_tasks
 
 MAX_TASKS_PER_PLAN = 1_000
@@ -126,15 +127,8 @@ def page_flow_conversion_by_task(actions: DataFrame, tasks: DataFrame,
     steps = (pairs.select("task_id", F.explode("z").alias("p"))
              .select("task_id", F.col("p")["0"].alias("from_page"), F.col("p")["1"].alias("to_page"))
              .distinct())
-    moves = page_transitions(tagged, prof, by=("task_id",))
-    transitions = (moves.join(F.broadcast(steps), ["task_id", "from_page", "to_page"], "left_semi")
-                   .groupBy("task_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
-    flow_pages = bounds.select("task_id", F.explode("flow").alias("page_id")).distinct()
-    visits = (tagged.join(F.broadcast(flow_pages), ["task_id", "page_id"], "left_semi")
-              .groupBy("task_id", F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("visits")))
-    return (transitions.join(visits, ["task_id", "from_page"])
-            .select("task_id", "from_page", "to_page", "transitions", "visits",
-                    percent("transitions", "visits").alias("rate_pct")))
+    moved = with_next_action(tagged, keys=("task_id", "session_id"), profile=prof)
+    return step_conversion(moved, steps, by=("task_id",))
 
 
 def page_avg_dwell_by_task(actions: DataFrame, tasks: DataFrame,
