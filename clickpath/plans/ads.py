@@ -16,7 +16,7 @@ from clickpath.functions import floor_ms, mmss_label, ranking_to_json, to_key_va
 from clickpath.operators import blacklist as bl
 from clickpath.operators.clicks import (
     ad_click_rejects,
-    parse_ad_clicks,
+    distinct_records,
     to_feed_lines,
     valid_clicks,
     with_batch_id,
@@ -263,7 +263,6 @@ def _clicks(spark: SparkSession, base: str, keep_epoch: bool = False) -> DataFra
 
 
 def ad_click_rejects_job(spark: SparkSession, base: str) -> DataFrame:
-    from clickpath.operators.clicks import distinct_records
     return ad_click_rejects(distinct_records(read_ad_feed(spark, base)))
 
 
