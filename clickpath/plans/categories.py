@@ -80,16 +80,24 @@ def category_top10_sessions(actions: DataFrame, start: str | None = None, end: s
                             k: int = 10, n: int = 10, task_id: str = UNNAMED_TASK) -> DataFrame:
     """For each of the k top categories, the n sessions with most clicks on it.
 
-    The top list (k rows) is broadcast into a semi join ahead of the
-    per-session count, so only clicks on top categories are aggregated.
+    One aggregate per (category, session) with its click, order and payment
+    touches feeds both the category ranking and the session ranking, so the
+    log is deduplicated once; the top list (k rows) is broadcast into a semi
+    join ahead of the per-category session ranking.
     """
-    in_range = filter_time_range(actions, start, end)
-    top = category_top10(actions, start, end, k, task_id).select("category_id")
-    clicks = (filter_clicks(in_range)
-              .select(F.col("click_category_id").cast("string").alias("category_id"), "session_id")
-              .join(F.broadcast(top), "category_id", "left_semi"))
-    per_session = clicks.groupBy("category_id", "session_id").agg(F.count(F.lit(1)).alias("click_count"))
-    ranked = top_n_per_group(per_session, ["category_id"], [F.desc("click_count"), F.asc("session_id")], n)
+    touches = explode_categories(filter_time_range(actions, start, end), keep=("session_id",))
+    kind = F.col("action_kind")
+    per_session = touches.groupBy("category_id", "session_id").agg(
+        F.count_if(kind == CLICK).alias("click_count"),
+        F.count_if(kind == ORDER).alias("order_count"),
+        F.count_if(kind == PAY).alias("pay_count"))
+    totals = per_session.groupBy("category_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("click_count", "order_count", "pay_count")])
+    top = top_k(totals, hot_category_order(), k).select("category_id")
+    clicked = (per_session.filter(F.col("click_count") > 0)
+               .select("category_id", "session_id", "click_count")
+               .join(F.broadcast(top), "category_id", "left_semi"))
+    ranked = top_n_per_group(clicked, ["category_id"], [F.desc("click_count"), F.asc("session_id")], n)
     return ranked.select(F.lit(task_id).alias("task_id"), "category_id", "rank", "session_id", "click_count")
 
 
