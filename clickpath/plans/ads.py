@@ -207,7 +207,8 @@ TOP_PER_BATCH_SCHEMA = "batch_id long, day date, area string, rank int, adid str
 def _rank_batches(k: int):
     def rank(pdf: pd.DataFrame) -> pd.DataFrame:
         # Running totals only grow, so the top k after a batch lies within the
-        # previous top k plus the ads this batch touched.
+        # previous top k plus the ads this batch touched.  Rows with a negative
+        # batch id carry totals stored before this run: they seed, not emit.
         pdf = pdf.sort_values(["batch_id", "adid"], kind="stable")
         totals: dict[str, int] = {}
         top: list[str] = []
@@ -219,12 +220,23 @@ def _rank_batches(k: int):
                 totals[ad] = totals.get(ad, 0) + int(n)
             candidates = set(top) | set(touched)
             top = sorted(candidates, key=lambda a: (-totals[a], a))[:k]
+            if batch_id < 0:
+                continue
             for r, ad in enumerate(top, start=1):
                 out.append((int(batch_id), day, area, r, ad, totals[ad]))
         return pd.DataFrame(out, columns=["batch_id", "day", "area", "rank", "adid", "click_count"])
     return rank
 
 
+def rank_batches(counts: DataFrame, k: int = 3, seed: DataFrame | None = None) -> DataFrame:
+    """Top k ads per (day, area) after each batch, from (batch_id, day, area, adid,
+    click_count) increments; ``seed`` holds totals stored before these batches."""
+    if seed is not None:
+        counts = counts.unionByName(seed.select(F.lit(-1).cast("long").alias("batch_id"), "day", "area",
+                                                "adid", "click_count"))
+    return counts.groupBy("day", "area").applyInPandas(_rank_batches(k), TOP_PER_BATCH_SCHEMA)
+
+
 def ad_running_top3_per_batch(clicks: DataFrame, k: int = 3) -> DataFrame:
     """After each batch, the top k ads by running totals of every (day, area) it touched.
 
@@ -232,26 +244,39 @@ def ad_running_top3_per_batch(clicks: DataFrame, k: int = 3) -> DataFrame:
     area) is then ranked batch after batch.  A group holds at most one row
     per batch of one day and ad, whatever the click volume.
     """
-    counts = bl.batch_counts(clicks, ["day", "area", "adid"])
-    return counts.groupBy("day", "area").applyInPandas(_rank_batches(k), TOP_PER_BATCH_SCHEMA)
+    return rank_batches(bl.batch_counts(clicks, ["day", "area", "adid"]), k)
 
 
-def late_click_daily_counts_bounded(clicks: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
-    """Daily area-city-ad counts that drop clicks for days the watermark has closed.
+def bounded_batch_counts(clicks: DataFrame, lateness_seconds: int = 7200,
+                         prior_max_ms: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Per-batch (day, area, city, ad) counts of the clicks a bounded-lateness job keeps.
 
     The watermark of a batch is the latest click time of all earlier batches
-    minus the lateness; a click is dropped when its day ends at or before it.
-    The per-batch maxima form one small row per batch.
+    (and ``prior_max_ms``, the latest before these batches) minus the
+    lateness; a click is dropped when its day ends at or before it.  Returns
+    the kept counts and the latest click time per batch, one small row each.
     """
     batched = with_batch_id(clicks).withColumn("ms", F.unix_millis("click_ts"))
     latest = batched.groupBy("batch_id").agg(F.max("ms").alias("max_ms"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = latest.select("batch_id", (F.max("max_ms").over(earlier) - F.lit(lateness_seconds * SECOND_MS))
-                          .alias("watermark_ms"))
+    seen = F.max("max_ms").over(earlier)
+    if prior_max_ms is not None:
+        seen = F.greatest(F.coalesce(seen, F.lit(prior_max_ms)), F.lit(prior_max_ms))
+    marks = latest.select("batch_id", (seen - F.lit(lateness_seconds * SECOND_MS)).alias("watermark_ms"))
     counts = batched.groupBy("batch_id", "day", "area", "city", "adid").agg(F.count(F.lit(1)).alias("n"))
     day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MS)
     kept = counts.join(marks, "batch_id", "left").filter(
-        F.col("watermark_ms").isNull() | (day_end > F.col("watermark_ms")))
+        F.col("watermark_ms").isNull() | (day_end > F.col("watermark_ms"))).drop("watermark_ms")
+    return kept, latest
+
+
+def late_click_daily_counts_bounded(clicks: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
+    """Daily area-city-ad counts that drop clicks for days the watermark has closed.
+
+    The per-batch maxima form one small row per batch; their running maximum
+    is the only unpartitioned window, over at most one row per 5 seconds.
+    """
+    kept, _ = bounded_batch_counts(clicks, lateness_seconds)
     return (kept.groupBy("day", "area", "city", "adid")
             .agg(F.sum("n").cast("long").alias("click_count")))
 
@@ -331,7 +356,16 @@ def ad_blacklist_crossings_job(spark: SparkSession, base: str, threshold: int =
 
 
 def ad_blacklist_running_job(spark: SparkSession, base: str, threshold: int = 100) -> DataFrame:
-    return ad_blacklist_running(_clicks(spark, base), threshold)
+    """List the offenders into a set store; adding them again changes nothing."""
+    import os
+    from clickpath.session import scratch_path
+    from clickpath.sinks import MemberSet
+    members = MemberSet(spark, os.path.join(scratch_path(spark, "ad_blacklist_running"), "blacklist"),
+                        "userid string")
+    offenders = ad_blacklist_running(_clicks(spark, base), threshold)
+    members.add(offenders, "userid", 0)
+    members.add(offenders, "userid", 1)
+    return members.members().select("userid")
 
 
 def ad_running_counts_updates_job(spark: SparkSession, base: str) -> DataFrame:
@@ -348,7 +382,14 @@ def late_click_daily_counts_bounded_job(spark: SparkSession, base: str,
 
 
 def merge_blacklist_job(spark: SparkSession, base: str, threshold: int = 100) -> DataFrame:
-    return merge_manual_blacklist(_clicks(spark, base), read_blocklist(spark, base), threshold)
+    """Store the hand-kept list, then add the threshold offenders to the same set store."""
+    import os
+    from clickpath.session import scratch_path
+    from clickpath.sinks import MemberSet
+    members = MemberSet(spark, os.path.join(scratch_path(spark, "merge_blacklist"), "blacklist"), "userid string")
+    members.add(manual_block_times(read_blocklist(spark, base)).select("userid"), "userid", 0)
+    members.add(ad_blacklist(_clicks(spark, base), threshold), "userid", 1)
+    return members.members().select("userid")
 
 
 def drop_manual_blocked_clicks_job(spark: SparkSession, base: str) -> DataFrame:

@@ -93,15 +93,6 @@ def run_daily_city_counts(spark, feed: DataFrame, root: str, checkpoint: str, av
     return _run(daily_city_count_stream(feed), sink, checkpoint, available_now, "update"), sink
 
 
-def bounded_daily_city_count_stream(feed: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Daily counts whose state is dropped once the click-time watermark closes the day."""
-    clicks = _clicks_of(parsed_feed(dedupe_records(feed)))
-    return (clicks.withWatermark("click_ts", lateness)
-            .groupBy(F.window("click_ts", "1 day"), "area", "city", "adid")
-            .agg(F.count(F.lit(1)).alias("click_count"))
-            .select(F.to_date(F.col("window.start")).alias("day"), "area", "city", "adid", "click_count"))
-
-
 def distinct_user_stream(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct clicking users per (day, area)."""
     clicks = _clicks_of(parsed_feed(dedupe_records(feed)))
@@ -186,6 +177,110 @@ def run_blacklist(spark, feed: DataFrame, root: str, checkpoint: str, threshold:
     return _run(parsed_feed(dedupe_records(feed)), gate, checkpoint, available_now), gate
 
 
+class RunningCountSink:
+    """Per micro-batch, the running totals of the (day, user, ad) keys it touched.
+
+    Increments are stored per micro-batch; a batch's running totals are its
+    own cumulative counts per feed batch plus the totals stored before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, batch_ms: int = 5_000):
+        self.batch_ms = batch_ms
+        self.increments = BatchDeltas(spark, os.path.join(root, "increments"), DELTA_SCHEMA)
+        self.updates = BatchDeltas(spark, os.path.join(root, "updates"),
+                                   "batch_id long, day date, userid string, adid string, running_count long")
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        counts = bl.batch_counts(_clicks_of(batch), bl.KEY, self.batch_ms).persist()
+        prior = (self.increments.totals(bl.KEY, "click_count", before=epoch)
+                 .join(counts.select(*bl.KEY).distinct(), bl.KEY, "left_semi")
+                 .withColumnRenamed("click_count", "prior"))
+        running = (bl.running_counts(counts).join(prior, bl.KEY, "left")
+                   .select("batch_id", *bl.KEY,
+                           (F.col("running_count") + F.coalesce("prior", F.lit(0))).alias("running_count")))
+        self.updates.write(running, epoch)
+        self.increments.write(counts.select("batch_id", *bl.KEY, "click_count"), epoch)
+        counts.unpersist()
+
+    def result(self) -> DataFrame:
+        return (self.updates.increments().groupBy("batch_id", *bl.KEY)
+                .agg(F.max("running_count").alias("running_count")))
+
+
+class RunningTopSink:
+    """Per micro-batch, merges (day, area, ad) counts into the stored totals and
+    re-ranks the top k ads of every (day, area) the batch touched, once per
+    feed batch."""
+
+    KEYS = ["day", "area", "adid"]
+
+    def __init__(self, spark: SparkSession, root: str, k: int = 3, batch_ms: int = 5_000):
+        self.k, self.batch_ms = k, batch_ms
+        self.increments = BatchDeltas(spark, os.path.join(root, "area_increments"),
+                                      "batch_id long, day date, area string, adid string, click_count long")
+        self.rankings = BatchDeltas(spark, os.path.join(root, "rankings"),
+                                    "batch_id long, day date, area string, rank int, adid string, click_count long")
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        from clickpath.plans.ads import rank_batches
+        counts = bl.batch_counts(_clicks_of(batch), self.KEYS, self.batch_ms).persist()
+        seed = (self.increments.totals(self.KEYS, "click_count", before=epoch)
+                .join(counts.select("day", "area").distinct(), ["day", "area"], "left_semi"))
+        self.rankings.write(rank_batches(counts, self.k, seed), epoch)
+        self.increments.write(counts.select("batch_id", *self.KEYS, "click_count"), epoch)
+        counts.unpersist()
+
+    def result(self) -> DataFrame:
+        # A feed batch split over two micro-batches is ranked again by the
+        # later one, whose totals include the earlier part; keep that ranking.
+        latest = self.rankings.increments()
+        from pyspark.sql import Window
+        w = Window.partitionBy("batch_id", "day", "area")
+        return (latest.withColumn("_last", F.max("epoch").over(w)).filter(F.col("epoch") == F.col("_last"))
+                .select("batch_id", "day", "area", "rank", "adid", "click_count"))
+
+
+class BoundedDailyCountSink:
+    """Daily (day, area, city, ad) counts that refuse clicks of days the
+    watermark has closed, applied per feed batch and seeded from the stores.
+
+    Days whose end is at or before the watermark are closed: their stored
+    counts are final, and ``open_counts`` returns only the days still open,
+    which is all the job needs to keep as live state.
+    """
+
+    KEYS = ["day", "area", "city", "adid"]
+
+    def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = 7200):
+        self.lateness = lateness_seconds
+        self.counts = BatchDeltas(spark, os.path.join(root, "bounded_counts"),
+                                  "batch_id long, day date, area string, city string, adid string, n long")
+        self.maxima = BatchDeltas(spark, os.path.join(root, "batch_maxima"), "batch_id long, max_ms long")
+
+    def _prior_max(self, before: int | None = None):
+        return self.maxima.increments(before).agg(F.max("max_ms")).first()[0]
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        from clickpath.plans.ads import bounded_batch_counts
+        clicks = _clicks_of(batch).persist()
+        kept, latest = bounded_batch_counts(clicks, self.lateness, self._prior_max(before=epoch))
+        self.counts.write(kept, epoch)
+        self.maxima.write(latest, epoch)
+        clicks.unpersist()
+
+    def result(self) -> DataFrame:
+        return (self.counts.increments().groupBy(*self.KEYS)
+                .agg(F.sum("n").cast("long").alias("click_count")))
+
+    def open_counts(self) -> DataFrame:
+        top = self._prior_max()
+        if top is None:
+            return self.result().limit(0)
+        watermark = top - self.lateness * 1_000
+        day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(86_400_000)
+        return self.result().filter(day_end > F.lit(watermark))
+
+
 class ManualBlockFilter:
     """Drops clicks of users on the hand-kept list, re-reading the list every batch."""
 
@@ -222,6 +317,18 @@ def ad_blacklist_job(spark: SparkSession, base: str, threshold: int = 100) -> Da
     return gate.blacklist()
 
 
+def ad_blacklist_accepted_counts_stream_job(spark: SparkSession, base: str, threshold: int = 100) -> DataFrame:
+    root = scratch_path(spark, "ad_blacklist_accepted_counts")
+    _, gate = run_blacklist(spark, _feed(spark, base), root, os.path.join(root, "_checkpoint"), threshold)
+    return gate.accepted_counts()
+
+
+def ad_counter_deltas_stream_job(spark: SparkSession, base: str, threshold: int = 100) -> DataFrame:
+    root = scratch_path(spark, "ad_counter_deltas")
+    _, gate = run_blacklist(spark, _feed(spark, base), root, os.path.join(root, "_checkpoint"), threshold)
+    return gate.increments()
+
+
 def ad_distinct_users_by_area_approx_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "ad_distinct_users")
     store = KeyedSnapshots(spark, os.path.join(root, "distinct_users"),
@@ -240,6 +347,28 @@ def ad_click_trend_processing_time_job(spark: SparkSession, base: str) -> DataFr
     return store.increments().drop("epoch")
 
 
+def ad_running_counts_updates_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "ad_running_counts_updates")
+    sink = RunningCountSink(spark, root)
+    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    return sink.result()
+
+
+def ad_running_top3_per_batch_stream_job(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    root = scratch_path(spark, "ad_running_top3_per_batch")
+    sink = RunningTopSink(spark, root, k)
+    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    return sink.result()
+
+
+def late_click_daily_counts_bounded_stream_job(spark: SparkSession, base: str,
+                                               lateness_seconds: int = 7200) -> DataFrame:
+    root = scratch_path(spark, "late_click_daily_counts_bounded")
+    sink = BoundedDailyCountSink(spark, root, lateness_seconds)
+    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    return sink.result()
+
+
 def drop_manual_blocked_clicks_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "drop_manual_blocked_clicks")
     filt = ManualBlockFilter(spark, root, lambda: read_blocklist(spark, base))

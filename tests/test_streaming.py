@@ -72,3 +72,51 @@ def test_parser_stream_writes_rejects(spark, scratch):
                                  os.path.join(scratch, "store"), os.path.join(scratch, "ckpt"))
     assert parser.clicks.increments().count() == 1
     assert [r["reason"] for r in parser.rejects.increments().collect()] == ["fields"]
+
+
+def _stage_table(spark, data_dir, folder, chunks=4):
+    """The sf0.001 feed as ``chunks`` files in arrival order, one per micro-batch."""
+    from clickpath.sources import read_ad_feed
+    feed = read_ad_feed(spark, os.path.join(data_dir, "sf0.001"))
+    ms = F.unix_millis("arrival_ts")
+    lo, hi = feed.agg(F.min(ms), F.max(ms)).first()
+    width = (hi - lo + chunks) // chunks
+    tagged = feed.withColumn("_c", F.floor((ms - F.lit(lo)) / F.lit(width)).cast("int"))
+    for i in range(chunks):
+        tagged.filter(F.col("_c") == i).drop("_c").coalesce(1).write.parquet(os.path.join(folder, f"{i:04d}"))
+    return valid_clicks(feed)
+
+
+def test_running_sinks_equal_table_forms(spark, data_dir, scratch):
+    from clickpath.streaming.jobs import RunningCountSink, RunningTopSink
+    from clickpath.streaming.feed import dedupe_records, parsed_feed
+    from clickpath.streaming.runner import run_until_done
+    feed_dir = os.path.join(scratch, "feed")
+    clicks = _stage_table(spark, data_dir, feed_dir)
+    stream = parsed_feed(dedupe_records(read_feed_files(spark, os.path.join(feed_dir, "*"), 1)))
+    counts = RunningCountSink(spark, os.path.join(scratch, "counts"))
+    top = RunningTopSink(spark, os.path.join(scratch, "top"))
+    run_until_done(stream, counts, os.path.join(scratch, "ckpt_counts"))
+    run_until_done(stream, top, os.path.join(scratch, "ckpt_top"))
+    assert normalize(counts.result().collect()) == normalize(ads.ad_running_counts_updates(clicks).collect())
+    assert normalize(top.result().collect()) == normalize(ads.ad_running_top3_per_batch(clicks).collect())
+
+
+def test_bounded_lateness_stream_drops_closed_days(spark, scratch):
+    from clickpath.streaming.jobs import BoundedDailyCountSink
+    # Made-up clicks: day 1, then day 2 far enough ahead to close day 1, then a
+    # late day-1 click (dropped) and a day-2 click older than the watermark (kept).
+    batches = [["1514764801000 north a 1 1"], ["1514862000000 north a 1 1"],
+               ["1514764802000 north a 1 1", "1514851300000 north a 1 1"]]
+    feed_dir = os.path.join(scratch, "feed")
+    _stage(spark, feed_dir, [feed_rows(batches)[0:1], feed_rows(batches)[1:2], feed_rows(batches)[2:4]])
+    sink = BoundedDailyCountSink(spark, os.path.join(scratch, "store"))
+    from clickpath.streaming.feed import dedupe_records, parsed_feed
+    from clickpath.streaming.runner import run_until_done
+    run_until_done(parsed_feed(dedupe_records(read_feed_files(spark, os.path.join(feed_dir, "*"), 1))),
+                   sink, os.path.join(scratch, "ckpt"))
+    got = {(r["day"].isoformat(), r["click_count"]) for r in sink.result().collect()}
+    clicks = valid_clicks(spark.createDataFrame(feed_rows(batches), AD_FEED))
+    want = {(r["day"].isoformat(), r["click_count"]) for r in ads.late_click_daily_counts_bounded(clicks).collect()}
+    assert got == want == {("2018-01-01", 1), ("2018-01-02", 2)}
+    assert {r["day"].isoformat() for r in sink.open_counts().collect()} == {"2018-01-02"}
