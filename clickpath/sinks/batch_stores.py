@@ -35,7 +35,22 @@ class _EpochStore:
 
 
 class BatchDeltas(_EpochStore):
-    """Counter store: each batch writes its increments; totals are sums."""
+    """Counter store: each batch writes its increments; totals are sums.
+
+    With ``compact_every`` set, ``maybe_compact`` writes the totals of all
+    batches through a batch to a snapshot every that many batches, and
+    ``totals`` reads the latest snapshot before the asked batch plus the
+    increments after it, so the cost of a read stops growing with history.
+    A snapshot is a pure function of the increments it covers, so a replayed
+    batch rewrites it identically.  Increments are kept; readers only skip them.
+    """
+
+    THROUGH = "through"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int | None = None):
+        super().__init__(spark, path, schema)
+        self.compact_every = compact_every
+        self.snapshot_path = path.rstrip("/") + "__totals"
 
     def write(self, increments: DataFrame, epoch: int) -> None:
         self._write(increments, epoch)
@@ -43,9 +58,42 @@ class BatchDeltas(_EpochStore):
     def increments(self, before: int | None = None) -> DataFrame:
         return self._read(before)
 
-    def totals(self, keys: list[str], value: str, before: int | None = None) -> DataFrame:
-        return (self._read(before).groupBy(*keys)
-                .agg(F.sum(value).cast("long").alias(value)))
+    def _snapshot(self, keys: list[str], value: str, before: int | None):
+        """(snapshot totals, epoch they run through), or (None, None) when there is none."""
+        try:
+            snaps = self.spark.read.schema(self._typed(keys, value) + f", {self.THROUGH} long") \
+                .parquet(self.snapshot_path)
+        except AnalysisException:
+            return None, None
+        if before is not None:
+            snaps = snaps.filter(F.col(self.THROUGH) < F.lit(int(before)))
+        through = snaps.agg(F.max(self.THROUGH)).first()[0]
+        if through is None:
+            return None, None
+        return snaps.filter(F.col(self.THROUGH) == F.lit(through)).drop(self.THROUGH), through
+
+    def _typed(self, keys: list[str], value: str) -> str:
+        fields = dict(part.strip().split(" ", 1) for part in self.schema.split(","))
+        return ", ".join(f"{c} {fields[c]}" for c in [*keys, value])
+
+    def totals(self, keys: list[str], value: str, before: int | None = None, how: str = "sum") -> DataFrame:
+        agg = F.sum if how == "sum" else F.max
+        recent = self._read(before)
+        parts = recent.select(*keys, value)
+        if self.compact_every:
+            snap, through = self._snapshot(keys, value, before)
+            if snap is not None:
+                parts = recent.filter(F.col(EPOCH) > F.lit(through)).select(*keys, value).unionByName(snap)
+        return parts.groupBy(*keys).agg(agg(value).cast("long").alias(value))
+
+    def maybe_compact(self, keys: list[str], value: str, epoch: int, how: str = "sum") -> None:
+        """After batch ``epoch``, snapshot the totals through it every ``compact_every`` batches."""
+        if not self.compact_every or (int(epoch) + 1) % self.compact_every:
+            return
+        totals = self.totals(keys, value, before=int(epoch) + 1, how=how)
+        (totals.withColumn(self.THROUGH, F.lit(int(epoch)).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.THROUGH).parquet(self.snapshot_path))
 
 
 class KeyedSnapshots(_EpochStore):

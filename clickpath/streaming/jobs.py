@@ -26,6 +26,8 @@ from clickpath.streaming.runner import run_until_done, start_stream
 
 CLICK_SCHEMA = ("src_partition int, src_offset long, arrival_ts timestamp, click_ts timestamp, day date, "
                 "area string, city string, userid string, adid string")
+# Live stores snapshot their totals every this many micro-batches.
+COMPACT_EVERY = 50
 REJECT_SCHEMA = "src_partition int, src_offset long, arrival_ts timestamp, line string, reason string"
 DELTA_SCHEMA = "batch_id long, day date, userid string, adid string, click_count long"
 LISTED_SCHEMA = "userid string, listed_batch long"
@@ -137,9 +139,10 @@ class BlacklistGate:
     split over two micro-batches still counts in full for the user it lists.
     """
 
-    def __init__(self, spark: SparkSession, root: str, threshold: int = 100, batch_ms: int = 5_000):
+    def __init__(self, spark: SparkSession, root: str, threshold: int = 100, batch_ms: int = 5_000,
+                 compact_every: int = COMPACT_EVERY):
         self.threshold, self.batch_ms = threshold, batch_ms
-        self.deltas = BatchDeltas(spark, os.path.join(root, "counter_deltas"), DELTA_SCHEMA)
+        self.deltas = BatchDeltas(spark, os.path.join(root, "counter_deltas"), DELTA_SCHEMA, compact_every)
         self.listed = MemberSet(spark, os.path.join(root, "blacklist"), LISTED_SCHEMA)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
@@ -157,6 +160,7 @@ class BlacklistGate:
         accepted = kept_old.unionByName(bl.accepted_batch_counts(fresh, crossings))
         self.deltas.write(accepted.select("batch_id", "day", "userid", "adid", "click_count"), epoch)
         self.listed.add(crossings, "userid", epoch)
+        self.deltas.maybe_compact(bl.KEY, "click_count", epoch)
         crossings.unpersist()
         counts.unpersist()
 
@@ -184,9 +188,9 @@ class RunningCountSink:
     own cumulative counts per feed batch plus the totals stored before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, batch_ms: int = 5_000):
+    def __init__(self, spark: SparkSession, root: str, batch_ms: int = 5_000, compact_every: int = COMPACT_EVERY):
         self.batch_ms = batch_ms
-        self.increments = BatchDeltas(spark, os.path.join(root, "increments"), DELTA_SCHEMA)
+        self.increments = BatchDeltas(spark, os.path.join(root, "increments"), DELTA_SCHEMA, compact_every)
         self.updates = BatchDeltas(spark, os.path.join(root, "updates"),
                                    "batch_id long, day date, userid string, adid string, running_count long")
 
@@ -200,6 +204,7 @@ class RunningCountSink:
                            (F.col("running_count") + F.coalesce("prior", F.lit(0))).alias("running_count")))
         self.updates.write(running, epoch)
         self.increments.write(counts.select("batch_id", *bl.KEY, "click_count"), epoch)
+        self.increments.maybe_compact(bl.KEY, "click_count", epoch)
         counts.unpersist()
 
     def result(self) -> DataFrame:
@@ -214,10 +219,12 @@ class RunningTopSink:
 
     KEYS = ["day", "area", "adid"]
 
-    def __init__(self, spark: SparkSession, root: str, k: int = 3, batch_ms: int = 5_000):
+    def __init__(self, spark: SparkSession, root: str, k: int = 3, batch_ms: int = 5_000,
+                 compact_every: int = COMPACT_EVERY):
         self.k, self.batch_ms = k, batch_ms
         self.increments = BatchDeltas(spark, os.path.join(root, "area_increments"),
-                                      "batch_id long, day date, area string, adid string, click_count long")
+                                      "batch_id long, day date, area string, adid string, click_count long",
+                                      compact_every)
         self.rankings = BatchDeltas(spark, os.path.join(root, "rankings"),
                                     "batch_id long, day date, area string, rank int, adid string, click_count long")
 
@@ -228,6 +235,7 @@ class RunningTopSink:
                 .join(counts.select("day", "area").distinct(), ["day", "area"], "left_semi"))
         self.rankings.write(rank_batches(counts, self.k, seed), epoch)
         self.increments.write(counts.select("batch_id", *self.KEYS, "click_count"), epoch)
+        self.increments.maybe_compact(self.KEYS, "click_count", epoch)
         counts.unpersist()
 
     def result(self) -> DataFrame:
@@ -251,14 +259,16 @@ class BoundedDailyCountSink:
 
     KEYS = ["day", "area", "city", "adid"]
 
-    def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = 7200):
+    def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = 7200,
+                 compact_every: int = COMPACT_EVERY):
         self.lateness = lateness_seconds
         self.counts = BatchDeltas(spark, os.path.join(root, "bounded_counts"),
                                   "batch_id long, day date, area string, city string, adid string, n long")
-        self.maxima = BatchDeltas(spark, os.path.join(root, "batch_maxima"), "batch_id long, max_ms long")
+        self.maxima = BatchDeltas(spark, os.path.join(root, "batch_maxima"), "batch_id long, max_ms long",
+                                  compact_every)
 
     def _prior_max(self, before: int | None = None):
-        return self.maxima.increments(before).agg(F.max("max_ms")).first()[0]
+        return self.maxima.totals([], "max_ms", before, how="max").first()[0]
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         from clickpath.plans.ads import bounded_batch_counts
@@ -266,6 +276,7 @@ class BoundedDailyCountSink:
         kept, latest = bounded_batch_counts(clicks, self.lateness, self._prior_max(before=epoch))
         self.counts.write(kept, epoch)
         self.maxima.write(latest, epoch)
+        self.maxima.maybe_compact([], "max_ms", epoch, how="max")
         clicks.unpersist()
 
     def result(self) -> DataFrame:

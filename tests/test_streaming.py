@@ -120,3 +120,23 @@ def test_bounded_lateness_stream_drops_closed_days(spark, scratch):
     want = {(r["day"].isoformat(), r["click_count"]) for r in ads.late_click_daily_counts_bounded(clicks).collect()}
     assert got == want == {("2018-01-01", 1), ("2018-01-02", 2)}
     assert {r["day"].isoformat() for r in sink.open_counts().collect()} == {"2018-01-02"}
+
+
+def test_compacted_stores_give_the_same_answers(spark, data_dir, scratch):
+    from clickpath.streaming.jobs import BlacklistGate, BoundedDailyCountSink, RunningTopSink
+    from clickpath.streaming.feed import dedupe_records, parsed_feed
+    from clickpath.streaming.runner import run_until_done
+    feed_dir = os.path.join(scratch, "feed")
+    clicks = _stage_table(spark, data_dir, feed_dir, chunks=5)
+    stream = parsed_feed(dedupe_records(read_feed_files(spark, os.path.join(feed_dir, "*"), 1)))
+    gate = BlacklistGate(spark, os.path.join(scratch, "gate"), threshold=3, compact_every=2)
+    top = RunningTopSink(spark, os.path.join(scratch, "top"), compact_every=1)
+    late = BoundedDailyCountSink(spark, os.path.join(scratch, "late"), compact_every=2)
+    for name, sink in (("gate", gate), ("top", top), ("late", late)):
+        run_until_done(stream, sink, os.path.join(scratch, "ckpt_" + name))
+    assert os.path.isdir(gate.deltas.snapshot_path)
+    assert normalize(gate.accepted_counts().collect()) == normalize(
+        ads.ad_blacklist_accepted_counts(clicks, 3).collect())
+    assert normalize(gate.blacklist().collect()) == normalize(ads.ad_blacklist(clicks, 3).collect())
+    assert normalize(top.result().collect()) == normalize(ads.ad_running_top3_per_batch(clicks).collect())
+    assert normalize(late.result().collect()) == normalize(ads.late_click_daily_counts_bounded(clicks).collect())
