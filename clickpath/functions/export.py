@@ -11,6 +11,16 @@ def percent(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(n.cast("double"), d.cast("double")) * F.lit(100.0)
 
 
+def with_task_id(df, task_id: str | None = None):
+    """Stamp every row of a run with one task id (a fresh UUID when none is given).
+
+    The id is a literal, so all rows carry the same value, unlike ``uuid()``
+    which differs per row.
+    """
+    import uuid
+    return df.withColumn("task_id", F.lit(task_id or str(uuid.uuid4())))
+
+
 def to_key_value(*fields: Column | str) -> Column:
     """Join fields with ``_`` into one export key.  Export only: names may
     themselves hold ``_``, so such keys are never split back for grouping."""

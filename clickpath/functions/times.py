@@ -65,6 +65,11 @@ def ntz_millis(col: Column | str) -> Column:
     return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), _c(col))
 
 
+def millis_between(start: Column | str, end: Column | str) -> Column:
+    """Milliseconds from ``start`` to ``end`` (zone-less or instant timestamps)."""
+    return F.timestamp_diff("MILLISECOND", _c(start), _c(end))
+
+
 def epoch_ms_to_ts(col: Column | str) -> Column:
     """UTC epoch milliseconds to a TIMESTAMP instant."""
     return F.timestamp_millis(_c(col))

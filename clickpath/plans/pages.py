@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import percent
+from clickpath.functions import millis_between, percent
 from clickpath.operators.actions import filter_pages, filter_time_range, parse_page_list
 from clickpath.operators.ranking import top_k
 from clickpath.operators.sessions import with_next_action, with_session_seq
@@ -53,7 +53,7 @@ def page_dwell_times(actions: DataFrame, profile: DataFrame | None = None,
     moved = with_next_action(actions, keys=(*by, "session_id"), profile=profile)
     return moved.filter(F.col("next_action_ts").isNotNull()).select(
         *by, "session_id", "page_id", "action_ts",
-        F.timestamp_diff("MILLISECOND", F.col("action_ts"), F.col("next_action_ts")).alias("dwell_ms"))
+        millis_between("action_ts", "next_action_ts").alias("dwell_ms"))
 
 
 def integer_mean(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
@@ -245,7 +245,7 @@ def session_summary(actions: DataFrame) -> DataFrame:
         F.count_if(kind == ORDER).alias("order_count"),
         F.count_if(kind == PAY).alias("pay_count"),
     ).select("session_id", "user_id", "first_ts", "last_ts",
-             F.timestamp_diff("MILLISECOND", F.col("first_ts"), F.col("last_ts")).alias("duration_ms"),
+             millis_between("first_ts", "last_ts").alias("duration_ms"),
              "actions", "distinct_pages", "click_count", "order_count", "pay_count")
 
 

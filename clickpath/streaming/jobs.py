@@ -114,6 +114,11 @@ def trend_stream(feed: DataFrame, length: str = "60 seconds", slide: str = "10 s
                     mmss_label(F.col("bucket_ms")).alias("label"), "click_count"))
 
 
+def sort_trend(trend: DataFrame) -> DataFrame:
+    """A batch of trend rows newest first: by window end, then bucket start, descending."""
+    return trend.orderBy(F.desc("window_end"), F.desc("bucket_start"))
+
+
 def processing_time_trend_stream(feed: DataFrame, bucket_ms: int = 10_000) -> DataFrame:
     """The trend as first written: every click of a batch lands in the bucket
     of the wall clock when the batch runs, not of its click time."""
@@ -165,7 +170,7 @@ class BlacklistGate:
         counts.unpersist()
 
     def blacklist(self) -> DataFrame:
-        return self.listed.members().select("userid").distinct()
+        return read_blacklist(self.listed)
 
     def accepted_counts(self) -> DataFrame:
         return self.deltas.totals(bl.KEY, "click_count")
@@ -292,6 +297,11 @@ class BoundedDailyCountSink:
         return self.result().filter(day_end > F.lit(watermark))
 
 
+def read_blacklist(store: MemberSet) -> DataFrame:
+    """The users currently on a stored blacklist."""
+    return store.members().select("userid").distinct()
+
+
 class ManualBlockFilter:
     """Drops clicks of users on the hand-kept list, re-reading the list every batch."""
 
