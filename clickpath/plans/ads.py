@@ -125,6 +125,24 @@ def ad_distinct_users_by_area_approx(clicks: DataFrame, rsd: float = 0.01) -> Da
     return clicks.groupBy("day", "area").agg(F.approx_count_distinct("userid", rsd).alias("distinct_users"))
 
 
+def ad_click_burst_peaks(clicks: DataFrame, window_minutes: int = 90) -> DataFrame:
+    """Per (user, ad), the most clicks in any window of ``window_minutes`` whole UTC
+    minutes, with the earliest such window; evidence for blacklist decisions.
+
+    Clicks are first counted per minute, so each (user, ad) window runs over
+    at most one row per minute of the feed's span, however many clicks it holds.
+    """
+    minute = F.floor(F.unix_millis("click_ts") / F.lit(60_000)).cast("long")
+    per_minute = clicks.groupBy("userid", "adid", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    span = Window.partitionBy("userid", "adid").orderBy("minute").rangeBetween(-(window_minutes - 1), 0)
+    rolling = per_minute.withColumn("peak_clicks", F.sum("n").over(span).cast("long"))
+    best = Window.partitionBy("userid", "adid").orderBy(F.desc("peak_clicks"), F.asc("minute"))
+    top = rolling.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1)
+    return top.select("userid", "adid", "peak_clicks",
+                      F.timestamp_millis((F.col("minute") - F.lit(window_minutes - 1)) * F.lit(60_000)).alias("window_start"),
+                      F.timestamp_millis((F.col("minute") + F.lit(1)) * F.lit(60_000)).alias("window_end"))
+
+
 # ---------------------------------------------------------------- blacklist
 
 def ad_blacklist(clicks: DataFrame, threshold: int = 100) -> DataFrame:
@@ -351,6 +369,10 @@ def ad_counter_deltas_job(spark: SparkSession, base: str, threshold: int = 100)
     return ad_counter_deltas(_clicks(spark, base), threshold)
 
 
+def ad_click_burst_peaks_job(spark: SparkSession, base: str, window_minutes: int = 90) -> DataFrame:
+    return ad_click_burst_peaks(_clicks(spark, base), window_minutes)
+
+
 def ad_blacklist_crossings_job(spark: SparkSession, base: str, threshold: int = 100) -> DataFrame:
     return ad_blacklist_crossings(_clicks(spark, base), threshold)
 

@@ -88,15 +88,17 @@ def flow_steps(spark: SparkSession, flow) -> DataFrame:
 
 
 def step_conversion(moved: DataFrame, steps: DataFrame, by: tuple[str, ...] = (),
-                    reverse: bool = False) -> DataFrame:
+                    reverse: bool = False, steps_by: tuple[str, ...] | None = None) -> DataFrame:
     """Transitions and visits of each step from actions that carry their next page.
 
     Every action emits a visit record for its page and, when it has a next
     action, one move record; a single small aggregate over (page, next page)
     then yields both counts, so the log is scanned, deduplicated and ordered
     once.  With ``reverse`` a move a -> b counts an action on a whose previous
-    action was on b, i.e. the forward move b -> a.
+    action was on b, i.e. the forward move b -> a.  ``steps_by`` names the
+    grouping columns the steps table carries (all of ``by`` by default).
     """
+    steps_by = by if steps_by is None else steps_by
     nxt = F.col("next_page_id")
     move = (F.struct(nxt.alias("a"), F.col("page_id").alias("b")) if reverse
             else F.struct(F.col("page_id").alias("a"), nxt.alias("b")))
@@ -109,7 +111,7 @@ def step_conversion(moved: DataFrame, steps: DataFrame, by: tuple[str, ...] = ()
     with_visits = counts.withColumn(
         "visits", F.max(F.when(F.col("to_page").isNull(), F.col("n"))).over(per_page))
     return (with_visits.filter(F.col("to_page").isNotNull())
-            .join(F.broadcast(steps), [*by, "from_page", "to_page"], "left_semi")
+            .join(F.broadcast(steps), [*steps_by, "from_page", "to_page"], "left_semi")
             .select(*by, "from_page", "to_page", F.col("n").alias("transitions"), "visits",
                     percent("n", "visits").alias("rate_pct")))
 
@@ -132,6 +134,19 @@ def page_flow_conversion(actions: DataFrame, flow="1,2,3,4,5,6,7", start: str |
     return out.select(F.lit(task_id).alias("task_id"), "from_page", "to_page", "transitions", "visits", "rate_pct")
 
 
+def page_flow_conversion_by_day(actions: DataFrame, flow="1,2,3,4,5,6,7",
+                                profile: DataFrame | None = None) -> DataFrame:
+    """Single-step conversion of each adjacent flow pair, per day of the earlier action.
+
+    Moves still follow sessions across midnight; a move and a visit count on
+    the day of the action they start from.
+    """
+    spark = actions.sparkSession
+    dated = actions.withColumn("day", F.to_date("action_ts"))
+    moved = with_next_action(dated, profile=profile)
+    return step_conversion(moved, flow_steps(spark, flow), by=("day",), steps_by=())
+
+
 def session_action_order(actions: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """1-based position of every action in its session."""
     return with_session_seq(actions, profile=profile).select(
@@ -214,6 +229,11 @@ def page_flow_conversion_reversed_job(spark: SparkSession, base: str, flow="1,2,
     return page_flow_conversion(actions, flow, start, end, True, task_id, profile)
 
 
+def page_flow_conversion_by_day_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7") -> DataFrame:
+    actions, profile = load_actions(spark, base)
+    return page_flow_conversion_by_day(actions, flow, profile)
+
+
 def session_action_order_job(spark: SparkSession, base: str) -> DataFrame:
     return session_action_order(*load_actions(spark, base))
 

@@ -59,5 +59,7 @@ JOBS = {
     "ad_blacklist_crossings": ads.ad_blacklist_crossings_job,
     "ad_counter_key_values": ads.ad_counter_key_values_job,
     "drop_manual_blocked_clicks": stream_jobs.drop_manual_blocked_clicks_stream_job,
+    "page_flow_conversion_by_day": pages.page_flow_conversion_by_day_job,
+    "ad_click_burst_peaks": ads.ad_click_burst_peaks_job,
     "late_click_daily_counts_bounded": ads.late_click_daily_counts_bounded_job,
 }
