@@ -1,7 +1,7 @@
 """Ad-click analyses over the stored feed (the table form of the live jobs).
 
 The streaming jobs in ``clickpath.streaming`` produce the same results
-batch by batch; these table forms are also their reference answers.
+batch by batch; these table forms are also their expected answers in tests.
 """
 
 from __future__ import annotations

@@ -88,7 +88,7 @@ def filter_time_range_job(spark: SparkSession, base: str, start: str | None = "2
     return filter_time_range(valid_actions(read_actions(spark, base)), start, end).drop("action_ts")
 
 
-def filter_time_range_reference_end_job(spark: SparkSession, base: str, start: str | None = "2026-03-08",
+def filter_time_range_exclusive_end_job(spark: SparkSession, base: str, start: str | None = "2026-03-08",
                                         end: str | None = "2026-03-14") -> DataFrame:
     from clickpath.operators.actions import filter_time_range
     return filter_time_range(valid_actions(read_actions(spark, base)), start, end,

@@ -5,7 +5,7 @@ from clickpath.streaming import jobs as stream_jobs
 
 JOBS = {
     "filter_time_range": ingest.filter_time_range_job,
-    "filter_time_range_reference_end": ingest.filter_time_range_reference_end_job,
+    "filter_time_range_exclusive_end": ingest.filter_time_range_exclusive_end_job,
     "classify_actions": categories.classify_actions_job,
     "explode_categories": categories.explode_categories_job,
     "filter_clicks": ingest.filter_clicks_job,
