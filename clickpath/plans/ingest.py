@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from clickpath.functions import nullif_sentinel, parse_strict_time, split_ids
 from clickpath.operators.actions import rejected_actions, valid_actions
 from clickpath.schemas import LIST_COLUMNS
-from clickpath.sinks import replace_table
+from clickpath.session import scratch_path
+from clickpath.sinks import ensure_database, replace_table
 from clickpath.sources import read_actions, read_cities, read_products, read_users
 
 DEFAULT_DATABASE = "clickpath"
@@ -56,8 +57,13 @@ def action_log_quality_by_day(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def _job_database(spark: SparkSession, database: str) -> str:
+    ensure_database(spark, database, scratch_path(spark, f"{database}-tables"))
+    return database
+
+
 def ingest_action_log_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return ingest_action_log(read_actions(spark, base), database).select(
+    return ingest_action_log(read_actions(spark, base), _job_database(spark, database)).select(
         "day", "user_id", "session_id", "page_id", "action_ts", "search_keyword", "click_category_id",
         "click_product_id", *LIST_COLUMNS, "city_id")
 
@@ -71,15 +77,15 @@ def action_log_quality_by_day_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replace_user_info_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return replace_table(read_users(spark, base).distinct(), "user_info", database)
+    return replace_table(read_users(spark, base).distinct(), "user_info", _job_database(spark, database))
 
 
 def replace_product_info_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return replace_table(read_products(spark, base).distinct(), "product_info", database)
+    return replace_table(read_products(spark, base).distinct(), "product_info", _job_database(spark, database))
 
 
 def replace_city_info_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return replace_table(read_cities(spark, base).distinct(), "city_info", database)
+    return replace_table(read_cities(spark, base).distinct(), "city_info", _job_database(spark, database))
 
 
 def filter_time_range_job(spark: SparkSession, base: str, start: str | None = "2026-03-08",

@@ -9,12 +9,25 @@ def _qualified(table: str, database: str | None) -> str:
     return f"{database}.{table}" if database else table
 
 
+def ensure_database(spark, database: str, location: str | None = None) -> None:
+    """Create ``database`` if the catalog lacks it, optionally at ``location``.
+
+    A session-scoped catalog forgets its databases when the session ends while
+    their files stay behind, so jobs give a database they create a fresh
+    location; its managed tables then never meet files of an earlier session.
+    """
+    if spark.catalog.databaseExists(database):
+        return
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+
+
 def replace_table(df: DataFrame, table: str, database: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Drop and rewrite a managed Parquet table; returns the stored table."""
     spark = df.sparkSession
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        ensure_database(spark, database)
     name = _qualified(table, database)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.mode("overwrite").format("parquet")
@@ -28,7 +41,7 @@ def append_table(df: DataFrame, table: str, database: str | None = None) -> Data
     """Append rows to a managed result table, creating it on first use."""
     spark = df.sparkSession
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        ensure_database(spark, database)
     name = _qualified(table, database)
     df.write.mode("append").format("parquet").saveAsTable(name)
     return spark.table(name)
