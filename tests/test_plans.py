@@ -40,3 +40,15 @@ def test_session_plans_stay_in_the_jvm(spark, data_dir):
                pages.page_flow_funnel_job(spark, base)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_split_sessions_join_their_piece_table_by_broadcast(spark, data_dir):
+    from clickpath.operators.actions import timed_actions, valid_actions
+    from clickpath.operators.sessions import with_next_action
+    from clickpath.sources import read_actions
+    raw = read_actions(spark, os.path.join(data_dir, "sf0.001"))
+    moved = with_next_action(valid_actions(raw), profile=timed_actions(raw), rows_per_piece=50)
+    moved.collect()
+    plan = _plan(moved)
+    assert "BroadcastHashJoin" in plan
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
