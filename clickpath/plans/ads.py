@@ -228,20 +228,23 @@ def _rank_batches(k: int):
         # previous top k plus the ads this batch touched.  Rows with a negative
         # batch id carry totals stored before this run: they seed, not emit.
         pdf = pdf.sort_values(["batch_id", "adid"], kind="stable")
+        batches = pdf["batch_id"].tolist()
+        ads_ = pdf["adid"].tolist()
+        counts = pdf["click_count"].tolist()
+        day, area = pdf["day"].iloc[0], pdf["area"].iloc[0]
         totals: dict[str, int] = {}
         top: list[str] = []
         out = []
-        day, area = pdf["day"].iloc[0], pdf["area"].iloc[0]
-        for batch_id, group in pdf.groupby("batch_id", sort=True):
-            touched = group["adid"].tolist()
-            for ad, n in zip(touched, group["click_count"].tolist()):
-                totals[ad] = totals.get(ad, 0) + int(n)
-            candidates = set(top) | set(touched)
-            top = sorted(candidates, key=lambda a: (-totals[a], a))[:k]
-            if batch_id < 0:
-                continue
-            for r, ad in enumerate(top, start=1):
-                out.append((int(batch_id), day, area, r, ad, totals[ad]))
+        i, n = 0, len(batches)
+        while i < n:
+            batch_id, touched = batches[i], []
+            while i < n and batches[i] == batch_id:
+                totals[ads_[i]] = totals.get(ads_[i], 0) + int(counts[i])
+                touched.append(ads_[i])
+                i += 1
+            top = sorted(set(top).union(touched), key=lambda a: (-totals[a], a))[:k]
+            if batch_id >= 0:
+                out.extend((int(batch_id), day, area, r, ad, totals[ad]) for r, ad in enumerate(top, start=1))
         return pd.DataFrame(out, columns=["batch_id", "day", "area", "rank", "adid", "click_count"])
     return rank
 
