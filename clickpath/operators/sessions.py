@@ -46,12 +46,16 @@ def large_sessions(profile: DataFrame, keys, ts: str, rows_per_piece: int) -> Da
 
 
 def session_pieces(actions: DataFrame, keys=("session_id",), ts: str = "action_ts",
-                   rows_per_piece: int | None = None, profile: DataFrame | None = None) -> tuple[DataFrame, bool]:
+                   rows_per_piece: int | None = None, profile: DataFrame | None = None,
+                   profile_keys=None) -> tuple[DataFrame, bool]:
     """Tag every action with its piece (``_piece``) and whether its session is split.
 
-    Returns the tagged frame and whether any session was split.
+    ``profile_keys`` (default ``keys``) are the columns sizes are profiled
+    on; a piece depends only on them and the time, so profiling sessions once
+    serves windows keyed by (task, session) as well.  Returns the tagged
+    frame and whether any session was split.
     """
-    keys = list(keys)
+    keys = list(profile_keys or keys)
     limit = _rows_per_piece(actions, rows_per_piece)
     source = profile if profile is not None else actions
     big = large_sessions(source.select(*keys, ts), keys, ts, limit)
@@ -71,11 +75,11 @@ def session_pieces(actions: DataFrame, keys=("session_id",), ts: str = "action_t
 
 def with_next_action(actions: DataFrame, keys=("session_id",), ts: str = "action_ts",
                      page: str = "page_id", rows_per_piece: int | None = None,
-                     profile: DataFrame | None = None) -> DataFrame:
+                     profile: DataFrame | None = None, profile_keys=None) -> DataFrame:
     """Adds ``next_page_id`` and ``next_action_ts``: the following action of the
     same session in (time, page) order; null on a session's last action."""
     keys = list(keys)
-    tagged, split = session_pieces(actions, keys, ts, rows_per_piece, profile)
+    tagged, split = session_pieces(actions, keys, ts, rows_per_piece, profile, profile_keys)
     w = Window.partitionBy(*keys, PIECE).orderBy(ts, page)
     out = (tagged.withColumn("next_page_id", F.lead(page).over(w))
            .withColumn("next_action_ts", F.lead(ts).over(w)))

@@ -26,7 +26,7 @@ def page_visits(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def page_transitions(actions: DataFrame, profile: DataFrame | None = None,
                      by: tuple[str, ...] = ()) -> DataFrame:
     """Each action that has a next action in its session, with both pages and times."""
-    moved = with_next_action(actions, keys=(*by, "session_id"), profile=profile)
+    moved = with_next_action(actions, keys=(*by, "session_id"), profile=profile, profile_keys=("session_id",))
     return moved.filter(F.col("next_page_id").isNotNull()).select(
         *by, "session_id",
         F.col("page_id").alias("from_page"), F.col("action_ts").alias("from_ts"),
@@ -50,7 +50,7 @@ def top_page_transitions(actions: DataFrame, profile: DataFrame | None = None, k
 def page_dwell_times(actions: DataFrame, profile: DataFrame | None = None,
                      by: tuple[str, ...] = ()) -> DataFrame:
     """Milliseconds from each action to its session's next one (none for the last)."""
-    moved = with_next_action(actions, keys=(*by, "session_id"), profile=profile)
+    moved = with_next_action(actions, keys=(*by, "session_id"), profile=profile, profile_keys=("session_id",))
     return moved.filter(F.col("next_action_ts").isNotNull()).select(
         *by, "session_id", "page_id", "action_ts",
         millis_between("action_ts", "next_action_ts").alias("dwell_ms"))

@@ -110,24 +110,18 @@ def category_top10_sessions_by_task(actions: DataFrame, tasks: DataFrame, k: int
     return ranked.select("task_id", "category_id", "rank", "session_id", "click_count")
 
 
-def _tagged_profile(profile: DataFrame, bounds: DataFrame) -> DataFrame:
-    b = F.broadcast(bounds.select("task_id", "low", "high", "high_inclusive"))
-    cond = in_time_range(F.col("action_ts"), F.col("low"), F.col("high"), F.col("high_inclusive"))
-    return profile.join(b, cond).select("task_id", "session_id", "action_ts")
-
-
 def page_flow_conversion_by_task(actions: DataFrame, tasks: DataFrame,
                                  profile: DataFrame | None = None) -> DataFrame:
     """Per valid task, single-step conversion of each adjacent pair of its own flow."""
     bounds = task_bounds(parse_analysis_tasks(tasks), need_flow=True)
     tagged = actions_per_task(actions, bounds)
-    prof = _tagged_profile(profile, bounds) if profile is not None else None
     pairs = bounds.select("task_id", F.arrays_zip(F.slice("flow", 1, F.size("flow") - 1),
                                                   F.slice("flow", 2, F.size("flow"))).alias("z"))
     steps = (pairs.select("task_id", F.explode("z").alias("p"))
              .select("task_id", F.col("p")["0"].alias("from_page"), F.col("p")["1"].alias("to_page"))
              .distinct())
-    moved = with_next_action(tagged, keys=("task_id", "session_id"), profile=prof)
+    moved = with_next_action(tagged, keys=("task_id", "session_id"), profile=profile,
+                             profile_keys=("session_id",))
     return step_conversion(moved, steps, by=("task_id",))
 
 
@@ -136,8 +130,7 @@ def page_avg_dwell_by_task(actions: DataFrame, tasks: DataFrame,
     """Per task with usable bounds, the mean page dwell over its range."""
     bounds = task_bounds(parse_analysis_tasks(tasks))
     tagged = actions_per_task(actions, bounds)
-    prof = _tagged_profile(profile, bounds) if profile is not None else None
-    dwell = page_dwell_times(tagged, prof, by=("task_id",))
+    dwell = page_dwell_times(tagged, profile, by=("task_id",))
     return integer_mean(dwell, ["task_id", "page_id"], "dwell_ms", "avg_dwell_ms").select(
         "task_id", "page_id", "avg_dwell_ms", "samples")
 

@@ -47,3 +47,19 @@ def test_funnel_never_rises(spark, data_dir):
     counts = [r["sessions"] for r in sorted(pages.page_flow_funnel(actions, profile=profile).collect(),
                                             key=lambda r: r["step"])]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_task_windows_same_when_split(spark, data_dir):
+    from clickpath.plans import tasks
+    from clickpath.sources import read_tasks
+    actions, profile = _load(spark, data_dir)
+    task_table = read_tasks(spark, os.path.join(data_dir, "sf0.001"))
+    whole = tasks.page_avg_dwell_by_task(actions, task_table, profile).collect()
+    spark.conf.set("spark.clickpath.session.rowsPerPiece", "25")
+    try:
+        split = tasks.page_avg_dwell_by_task(actions, task_table, profile).collect()
+        conv_split = tasks.page_flow_conversion_by_task(actions, task_table, profile).collect()
+    finally:
+        spark.conf.unset("spark.clickpath.session.rowsPerPiece")
+    assert normalize(whole) == normalize(split)
+    assert normalize(conv_split) == normalize(tasks.page_flow_conversion_by_task(actions, task_table, profile).collect())
