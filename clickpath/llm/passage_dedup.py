@@ -22,29 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.frames import read_table, stored
+from clickpath.llm.word_hashes import run_hashes, word_hashes, words_of
 
 #: Cells of each of the sketch's two rows; what is sent to all workers is a bit for each.
 CELL_BITS = 26
 STRIPES = 64
-_ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
-
-
-class _WordHashes(dict):
-    """64-bit hash of each word, remembered for the words met."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_WORD_HASHES = _WordHashes()
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """The text's words: runs without ASCII white space, as UTF-8."""
-    return (text or "").encode("utf-8", "replace").split()
 
 
 def version_of(text: str | None) -> int:
@@ -52,30 +34,6 @@ def version_of(text: str | None) -> int:
     return xxhash.xxh32_intdigest((text or "").encode("utf-8", "replace")) >> 1
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly over all bits."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def run_hashes(hashes: np.ndarray, length: int, which: int = 0) -> np.ndarray:
-    """One hash for each run of ``length`` consecutive word hashes."""
-    if len(hashes) < length:
-        return np.empty(0, np.uint64)
-    out, width = np.zeros(len(hashes) - length + 1, np.uint64), 1
-    part, at = hashes, 0  # part[i] covers width words from i; doubling builds any length in a few steps
-    base = _ODD[which]
-    power = base
-    while True:
-        if length & width:
-            out = out * power + part[at:at + len(out)]
-            at += width
-        if at == length:
-            return mixed(out)
-        part, width = part[:-width] * power + part[width:], width * 2
-        power = np.uint64(int(power) ** 2 % 2**64)
-
-
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` consecutive values."""
     reach, part = 1, values
@@ -106,7 +64,7 @@ def repeated_cells(docs: DataFrame, window: int, cell_bits: int) -> np.ndarray:
         rows: tuple[list, list] = ([], [])
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                found = np.unique(anchors(np.array([_WORD_HASHES[w] for w in words_of(text)], np.uint64), window))
+                found = np.unique(anchors(word_hashes(words_of(text)), window))
                 for row, cell in zip(rows, cells(found, cell_bits)):
                     row.append(cell)
         for number, row in enumerate(rows):
@@ -154,7 +112,7 @@ def repeated_windows(docs: DataFrame, window: int = 50, cell_bits: int = CELL_BI
             for at in range(0, batch.num_rows, 500):
                 part, found = batch.slice(at, 500), []
                 for doc, text in zip(part.column("doc").to_pylist(), part.column("text").to_pylist()):
-                    hashes = np.array([_WORD_HASHES[w] for w in words_of(text)], np.uint64)
+                    hashes = word_hashes(words_of(text))
                     first, second = cells(anchors(hashes, window), cell_bits)
                     pos = np.flatnonzero(_is_set(bits[0], first) & _is_set(bits[1], second))
                     if len(pos):

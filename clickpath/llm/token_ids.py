@@ -44,24 +44,14 @@ class TokenEncoder:
 
     def _join(self, group: list[list[str]]) -> list[bytes]:
         memo = self.memo
-        new = list({piece for pieces in group for piece in pieces}.difference(memo))
+        new = list(set().union(*group).difference(memo))
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {piece: array("I", e.ids).tobytes() for piece, e in zip(new, found, strict=True)}
-        if len(memo) + len(ids) <= _MEMO_PIECES:
-            memo.update(ids)
-            ids = memo
-        else:
-            ids = _Both(ids, memo)
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in group]
-
-
-class _Both(dict):
-    def __init__(self, first: dict, second: dict):
-        super().__init__(first)
-        self.second = second
-
-    def __missing__(self, key):
-        return self.second[key]
+        memo.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, found, strict=True))
+        ids = [b"".join(map(memo.__getitem__, pieces)) for pieces in group]
+        if len(memo) > _MEMO_PIECES:  # the early pieces are the frequent ones
+            for piece in new:
+                del memo[piece]
+        return ids
 
 
 _WORKER: dict[int, TokenEncoder] = {}

@@ -1,7 +1,8 @@
 import numpy as np
 
 import rows as made
-from clickpath.llm.passage_dedup import anchors, dedup_passages, run_hashes, sliding_min
+from clickpath.llm.passage_dedup import anchors, dedup_passages, sliding_min
+from clickpath.llm.word_hashes import run_hashes
 
 
 def by_hand(rows, window):
