@@ -8,7 +8,7 @@ def percent(num: Column | str, den: Column | str) -> Column:
     """100 * num / den as an unrounded double; null when den is 0 or null."""
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
-    return F.try_divide(n.cast("double"), d.cast("double")) * F.lit(100.0)
+    return F.try_divide(F.lit(100.0) * n.cast("double"), d.cast("double"))
 
 
 def with_task_id(df, task_id: str | None = None):

@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted layout of an action time: yyyy-MM-dd HH:mm:ss.
-DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
+DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _DAY_MS = 86_400_000
@@ -70,6 +70,10 @@ def millis_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MILLISECOND", _c(start), _c(end))
 
 
+# The largest epoch-millisecond value whose microseconds fit a timestamp.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
+
+
 def epoch_ms_to_ts(col: Column | str) -> Column:
     """UTC epoch milliseconds to a TIMESTAMP instant."""
     return F.timestamp_millis(_c(col))

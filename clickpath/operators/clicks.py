@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions import epoch_ms_to_ts, utc_day_of_ms
+from clickpath.functions.times import MAX_EPOCH_MS
 from clickpath.schemas import CLICK_COLUMNS
 
 FEED_KEYS = ["src_partition", "src_offset"]
@@ -24,20 +25,26 @@ def _fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"\s+$", ""), " ", -1)
 
 
+def _epoch_ms(digits: Column) -> Column:
+    """The number, or null when it lies outside the range of timestamps."""
+    ms = digits.try_cast("long")
+    return F.when(ms <= MAX_EPOCH_MS, ms)
+
+
 def reject_reason(line: Column) -> Column:
     """'fields' when fewer than five fields or an empty one among them,
-    'timestamp' when the first is not all digits, else null."""
+    'timestamp' when the first is not all digits or no timestamp can hold it, else null."""
     parts = _fields(line)
     short = (F.size(parts) < 5) | F.exists(F.slice(parts, 1, 5), lambda f: f == F.lit(""))
     first = F.get(parts, 0)
-    bad_ts = ~first.rlike(r"^\d+$") | first.try_cast("long").isNull()
+    bad_ts = ~first.rlike(r"^\d+\z") | _epoch_ms(first).isNull()
     return F.when(line.isNull() | short, F.lit("fields")).when(bad_ts, F.lit("timestamp"))
 
 
 def parse_fields(feed: DataFrame) -> DataFrame:
     """Adds ``reason`` and, for good lines, the typed click fields."""
     parts = _fields(F.col("line"))
-    ms = F.get(parts, 0).try_cast("long")
+    ms = F.when(F.get(parts, 0).rlike(r"^\d+\z"), _epoch_ms(F.get(parts, 0)))
     return feed.withColumns({
         "reason": reject_reason(F.col("line")),
         "epoch_ms": ms,

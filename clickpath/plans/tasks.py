@@ -42,7 +42,7 @@ def parse_analysis_tasks(tasks: DataFrame) -> DataFrame:
     order_bad = F.coalesce(
         F.when(date_only(end), start_ts >= end_high).otherwise(start_ts > end_high), F.lit(False))
     items = split_ids(cond["targetPageFlow"])
-    integral = F.forall(items, lambda x: x.rlike(r"^[+-]?\d+$") & x.try_cast("long").isNotNull())
+    integral = F.forall(items, lambda x: x.rlike(r"^[+-]?\d+\z") & x.try_cast("long").isNotNull())
     flow_bad = items.isNull() | (F.size(items) < 2) | ~integral
     problem = (F.when(cond.isNull(), F.lit("json")).when(bound_bad, F.lit("bound"))
                .when(order_bad, F.lit("order")).when(flow_bad, F.lit("flow")))

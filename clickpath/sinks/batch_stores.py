@@ -22,9 +22,8 @@ class _EpochStore:
         self.spark, self.path, self.schema = spark, path, schema
 
     def _write(self, df: DataFrame, epoch: int) -> None:
-        (df.withColumn(EPOCH, F.lit(int(epoch)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(EPOCH).parquet(self.path))
+        # The batch's own folder is written even without rows, so an empty replay leaves nothing of the first attempt.
+        df.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={int(epoch)}")
 
     def _read(self, before: int | None = None) -> DataFrame:
         try:

@@ -9,13 +9,10 @@ from clickpath.operators.clicks import FEED_KEYS, parse_fields
 from clickpath.schemas import AD_FEED
 
 
-def read_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                    file_glob: str | None = None) -> DataFrame:
-    """The feed as a stream over a folder of Parquet files holding (line,
-    arrival_ts, src_partition, src_offset); ``file_glob`` picks files by name."""
+def read_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream over Parquet files holding (line, arrival_ts,
+    src_partition, src_offset); ``path`` is a folder or a pattern of files or folders."""
     reader = spark.readStream.schema(AD_FEED)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -36,13 +33,14 @@ def read_feed_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                       F.col("offset").alias("src_offset"))
 
 
-def dedupe_records(feed: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def dedupe_records(feed: DataFrame) -> DataFrame:
     """Drop redelivered records (same partition and offset).
 
-    A redelivery is an exact copy, arrival time included, so state for a
-    position can be dropped once the arrival-time watermark passes it.
+    There is no watermark, because it would also drop the records of a feed
+    partition that lags behind the others.  The state keeps a position for each
+    record, on disk in the RocksDB store.
     """
-    return feed.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(FEED_KEYS)
+    return feed.dropDuplicates(FEED_KEYS)
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:

@@ -102,12 +102,11 @@ def distinct_user_stream(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def trend_stream(feed: DataFrame, length: str = "60 seconds", slide: str = "10 seconds",
-                 bucket_ms: int = 10_000, delay: str = "2 minutes") -> DataFrame:
-    """Clicks per bucket within each sliding window of click time."""
+                 bucket_ms: int = 10_000) -> DataFrame:
+    """Clicks per bucket within each sliding window of click time, however late they arrive."""
     clicks = _clicks_of(parsed_feed(dedupe_records(feed)))
     b = floor_ms(F.unix_millis("click_ts"), bucket_ms)
-    return (clicks.withWatermark("click_ts", delay)
-            .withColumn("bucket_ms", b)
+    return (clicks.withColumn("bucket_ms", b)
             .groupBy(F.window("click_ts", length, slide), "bucket_ms")
             .agg(F.count(F.lit(1)).alias("click_count"))
             .select(F.col("window.end").alias("window_end"), F.timestamp_millis("bucket_ms").alias("bucket_start"),
@@ -317,7 +316,8 @@ class ManualBlockFilter:
 # ---------------------------------------------------------------- jobs over a stored feed
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    return read_feed_files(spark, base, file_glob=os.path.basename(table_path(base, "ad_click_log")))
+    # A stream takes a folder or a pattern, not a file; this pattern fits the table in either form.
+    return read_feed_files(spark, table_path(base, "ad_click_log")[:-1] + "[t]")
 
 
 def parse_ad_clicks_job(spark: SparkSession, base: str) -> DataFrame:
