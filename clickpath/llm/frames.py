@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +31,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(id_col: str, modulus: int):
     """The remainder of crc32 over the id's decimal text, which deals rows to folds."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % modulus
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, so that a worker holds few texts and results at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import fold, read_table
+from clickpath.llm.frames import fold, read_table, slices
 
 #: Texts and bytes per language that a dictionary is made from at most.
 MAX_TEXTS = 200
@@ -87,7 +87,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], id_col: str =
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = CompressionClassifier(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             found = [classifier.classify(t) for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array([f[0] for f in found], pa.string()),
                                    pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], pa.bool_())],

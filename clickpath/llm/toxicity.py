@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import fold, read_table
+from clickpath.llm.frames import fold, read_table, slices
 
 BUCKETS = 1 << 18
 #: Labelled documents the model is fitted on at most.
@@ -36,7 +36,7 @@ class _Buckets(dict):
     """
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= 300_000:
+        if len(self) >= 100_000:
             self.clear()
         forms = {word, *(f"{word[:n]}-" for n in (4, 5) if len(word) > n)}
         self[word] = buckets = tuple(zlib.crc32(f.encode("utf-8", "replace")) % BUCKETS for f in forms)
@@ -137,7 +137,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROW
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(known, "doc")
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [terms(t) for t in batch.column("text").to_pylist()]
             yield pa.record_batch([pa.array([f.tobytes() for f in found], pa.binary()), batch.column("label").cast(pa.int32())],
                                   names=["terms", "label"])
@@ -157,7 +157,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, score_col: str
     @F.pandas_udf("double")
     def score(texts):
         import pandas as pd
-        return pd.Series(shared.value.scores([terms(t) for t in texts]), dtype="float64")
+        parts = [shared.value.scores([terms(t) for t in texts[i:i + 500]]) for i in range(0, len(texts), 500)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
     return docs.withColumn(score_col, score(F.col(text_col)))
 
