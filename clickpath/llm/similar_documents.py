@@ -31,8 +31,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import read_table, stored
-from clickpath.llm.word_hashes import run_hashes, word_hashes, words_of
+from clickpath.llm.frames import read_table, slices, stored
+from clickpath.llm.word_hashes import run_hashes, word_hashes
 
 ORDER_CELLS = 1 << 22
 STRIPES = 64
@@ -48,10 +48,15 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
 
     A text with fewer words counts as one n-gram, and one without words has none.
     """
-    hashes = word_hashes([w.lower() for w in words_of(text)])
+    hashes = word_hashes(text, lower=True)
     return np.unique(run_hashes(hashes, min(size, len(hashes)))) if len(hashes) else hashes
 
 
+def fingerprint(ngrams: np.ndarray) -> int:
+    """A 64-bit name for a set."""
+    return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63)
+
+
 def bit_sketch(ngrams: np.ndarray) -> np.ndarray:
     """Parities of the n-grams in each of 512 cells; two sets differ in at least as many n-grams as bits."""
     cells = np.bincount((ngrams >> np.uint64(8)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
@@ -62,17 +67,13 @@ def _profile(docs: DataFrame, size: int) -> DataFrame:
     """A row per document (doc, n, key, bits) and, in the same pass, each partition's counts of n-grams by cell."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, names = np.zeros(ORDER_CELLS, np.uint32), ["doc", "n", "key", "bits", "stripe", "counts"]
-        for batch in batches:
-            n, key, bits = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = ngram_set(text, size)
-                np.add.at(cells, (found % np.uint64(ORDER_CELLS)).astype(np.int64), 1)
-                n.append(len(found))
-                key.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63))
-                bits.append(bit_sketch(found))
-            none = pa.nulls(len(n), pa.int32())
-            yield pa.record_batch([batch.column("doc"), pa.array(n, pa.int32()), pa.array(key, pa.int64()),
-                                   pa.array(bits, pa.list_(pa.int64())), none, pa.nulls(len(n), pa.binary())], names=names)
+        for batch in slices(batches):
+            sets = [ngram_set(t, size) for t in batch.column("text").to_pylist()]
+            np.add.at(cells, (np.concatenate(sets) % np.uint64(ORDER_CELLS)).astype(np.int64), 1)
+            columns = [pa.array([len(s) for s in sets], pa.int32()), pa.array([fingerprint(s) for s in sets], pa.int64()),
+                       pa.array([bit_sketch(s) for s in sets], pa.list_(pa.int64())), pa.nulls(len(sets), pa.int32()),
+                       pa.nulls(len(sets), pa.binary())]
+            yield pa.record_batch([batch.column("doc"), *columns], names=names)
         pack = zstandard.ZstdCompressor(level=1)
         counts = [pack.compress(c.tobytes()) for c in np.split(cells, STRIPES)]
         empty = [pa.nulls(STRIPES, t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))]
@@ -112,7 +113,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, levels) -> DataFrame:
                     rank = (level[(found % np.uint64(ORDER_CELLS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
                     first = np.argpartition(rank, length - 1)[:length] if length < n else np.arange(n)
                     first = first[np.argsort(rank[first], kind="stable")]
-                    key = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
+                    key = fingerprint(found)
                     rows.append((found[first].view(np.int64), np.full(length, key), np.full(length, n, np.int32),
                                  np.arange(length, dtype=np.int32)))
                 if rows:
@@ -127,12 +128,18 @@ def _may_link(percent: int, a: str, b: str):
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.least(n - i, m - j) * (100 + percent) >= (n + m) * percent)
 
 
-def _measured(pairs: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _measured(pairs: DataFrame, rows: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:
     """Distinct pairs (a, b) with their distance, for those that their bit sketches let through."""
-    side = lambda c: bits.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
+    side = lambda c: known.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    close = (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-             .where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"))
+    close = stored(pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+                   .where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"), "close-pairs")
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [ngram_set(t, size) for t in batch.column("text").to_pylist()]
+            yield pa.record_batch([pa.array([fingerprint(s) for s in found], pa.int64()),
+                                   pa.array([s.tobytes() for s in found], pa.binary())], names=["key", "ngrams"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +153,13 @@ def _measured(pairs: DataFrame, bits: DataFrame, sets: DataFrame, percent: int)
             yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
                                   names=["a", "b", "distance", "linked"])
 
+    # Only texts in a close pair are read again: few beside the collection.
+    keys = close.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    needed = stored(known.join(keys, "key", "left_semi").select("doc").distinct(), "needed-texts")
+    sets = stored(rows.join(needed, "doc", "left_semi").select("text").mapInArrow(sets_of, "key long, ngrams binary"), "sets")
     whole = lambda c: sets.select(F.col("key").alias(c), F.col("ngrams").alias(f"set_{c}"))
-    return close.join(whole("a"), "a").join(whole("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(
-        measure, "a long, b long, distance double, linked boolean")
+    return stored(close.join(whole("a"), "a").join(whole("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(
+        measure, "a long, b long, distance double, linked boolean").distinct(), "distances")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -166,7 +177,7 @@ def connected(links: DataFrame) -> DataFrame:
         labels = new.select("key", "label")
 
 
-def _group_labels(members: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _group_labels(members: DataFrame, rows: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:
     """key and label of every linked set, found region by region."""
     reach = (100 - percent) / 100 + 1e-9
     place = F.struct("place", "key", "n", "label")
@@ -192,8 +203,7 @@ def _group_labels(members: DataFrame, bits: DataFrame, sets: DataFrame, percent:
             pivots = pivots.unionByName(picked)
         to_pivots = large.alias("a").join(pivots.alias("b"), apart & window)
         pairs = inside.select("a.key", "b.key").union(to_pivots.select("a.key", "b.key")).toDF("x", "y")
-        found = stored(_measured(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), bits, sets, percent),
-                       "distances")
+        found = _measured(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), rows, known, size, percent)
         labels = connected(found.where("linked").select("a", "b").union(labels))
         if not large.head(1):
             return labels
@@ -211,27 +221,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     Two documents link when 100 * |common n-grams| >= ``percent`` * |all their
     n-grams|; component_id is the smallest id reachable by links.  Defined cases: a
     document without words is linked with nothing and keeps its own id; rows that
-    share an id are one node of the graph each; a null id never names a group
-    with another member that has one.
+    share an id are one node of the graph each; rows with a
+    null id are only linked by equal sets, and never name a group that has another id.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     profile = stored(_profile(rows, size), "profiles")
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(profile))
-    known = profile.where("stripe IS NULL").select("doc", "n", "key", "bits")
-    keyed = _prefixes(rows, size, percent, levels).distinct()
-    shared = keyed.groupBy("region").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most")
-    members = stored(keyed.join(shared.select("region"), "region"), "shared-prefixes")
-
-    bits = known.groupBy("key").agg(F.first("n").alias("n"), F.first("bits").alias("bits"), F.min("doc").alias("doc"))
-    needed = bits.join(members.select("key").distinct(), "key", "left_semi").select("key", "doc")
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [ngram_set(t, size).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("key"), pa.array(found, pa.binary())], names=["key", "ngrams"])
-
-    sets = stored(rows.join(needed, "doc").select("key", "text").mapInArrow(sets_of, "key long, ngrams binary"), "sets")
-    labels = _group_labels(members, bits.select("key", "n", "bits"), sets, percent)
+    known = profile.where("stripe IS NULL").drop("stripe", "counts")
+    prefixes = stored(_prefixes(rows, size, percent, levels), "prefixes")
+    shared = prefixes.groupBy("region").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most")
+    members = stored(prefixes.join(shared.select("region"), "region").distinct(), "shared-prefixes")
+    one_each = known.groupBy("key").agg(F.min(F.struct(F.col("doc").isNull().alias("no_id"), "doc", "n", "bits")).alias("one")).select("key", "one.*")
+    labels = _group_labels(members, rows, one_each, size, percent)
     grouped = known.select("doc", "n", "key").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     names = grouped.where("n > 0").groupBy("label").agg(F.min("doc").alias("first"))
     return grouped.join(names, "label", "left").select(

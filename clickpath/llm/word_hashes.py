@@ -3,31 +3,54 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_BYTES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
+_LOWER_BYTES = _BYTES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 
 
-class _WordHashes(dict):
-    """64-bit hash of each word, remembered for the words met."""
+def words_of(text: str | None) -> list[bytes]:
+    """The text's words: runs without ASCII white space, as UTF-8."""
+    return (text or "").encode("utf-8", "replace").split()
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
-_WORD_HASHES = _WordHashes()
 
+class _Powers:
+    """Powers of an odd number and of its inverse modulo 2**64, for texts of any length met so far."""
+
+    def __init__(self):
+        self.count = 0
+
+    def upto(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if count > self.count:
+            self.count = max(1 << 16, 2 * count)
+            self.up, self.down = _powers(int(_ODD[0]), self.count), _powers(pow(int(_ODD[0]), -1, 2**64), self.count)
+        return self.up, self.down
+
+
+_POWERS = _Powers()
 
-def words_of(text: str | None) -> list[bytes]:
-    """The text's words: runs without ASCII white space, as UTF-8."""
-    return (text or "").encode("utf-8", "replace").split()
 
+def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash for each word of ``words_of``; with ``lower``, A-Z count as a-z.
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.array([_WORD_HASHES[w] for w in words], np.uint64)
+    All words are hashed at once: with running sums of each byte's random value
+    times a power of its place, a word's sum is the difference of two of them.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = _SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    up, down = _POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER_BYTES if lower else _BYTES)[data] * up[:len(data)], out=sums[1:])
+    return mixed((sums[edges[1::2]] - sums[edges[::2]]) * down[edges[::2]])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -42,8 +65,7 @@ def run_hashes(hashes: np.ndarray, length: int, which: int = 0) -> np.ndarray:
         return np.empty(0, np.uint64)
     out, width = np.zeros(len(hashes) - length + 1, np.uint64), 1
     part, at = hashes, 0  # part[i] covers width words from i; doubling builds any length in a few steps
-    base = _ODD[which]
-    power = base
+    power = _ODD[which]
     while True:
         if length & width:
             out = out * power + part[at:at + len(out)]
