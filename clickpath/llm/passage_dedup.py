@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import read_table, stored
+from clickpath.llm.frames import read_table, slices
 from clickpath.llm.word_hashes import run_hashes, word_hashes, words_of
 
 #: Cells of each of the sketch's two rows; what is sent to all workers is a bit for each.
@@ -62,9 +62,9 @@ def repeated_cells(docs: DataFrame, window: int, cell_bits: int) -> np.ndarray:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: tuple[list, list] = ([], [])
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column("text").to_pylist():
-                found = np.unique(anchors(word_hashes(words_of(text)), window))
+                found = np.unique(anchors(word_hashes(text), window))
                 for row, cell in zip(rows, cells(found, cell_bits)):
                     row.append(cell)
         for number, row in enumerate(rows):
@@ -108,23 +108,20 @@ def repeated_windows(docs: DataFrame, window: int = 50, cell_bits: int = CELL_BI
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, found = batch.slice(at, 500), []
-                for doc, text in zip(part.column("doc").to_pylist(), part.column("text").to_pylist()):
-                    hashes = word_hashes(words_of(text))
-                    first, second = cells(anchors(hashes, window), cell_bits)
-                    pos = np.flatnonzero(_is_set(bits[0], first) & _is_set(bits[1], second))
-                    if len(pos):
-                        keys = [run_hashes(hashes, window, which)[pos].view(np.int64) for which in (0, 1)]
-                        found.append((np.full(len(pos), doc), pos + (version_of(text) << 32), *keys))
-                if found:
-                    yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], names=["doc", "place", "h1", "h2"])
-
-    windows = docs.where(F.col("doc").isNotNull()).select("doc", "text").mapInArrow(candidates, "doc long, place long, h1 long, h2 long")
-    windows = stored(windows, "repeated-windows")
-    first = windows.groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.max("doc").alias("last")) \
-        .where(F.col("first") < F.col("last")).drop("last")
+        for part in slices(batches):
+            found = []
+            for doc, text in zip(part.column("doc").to_pylist(), part.column("text").to_pylist()):
+                hashes = word_hashes(text)
+                first, second = cells(anchors(hashes, window), cell_bits)
+                pos = np.flatnonzero(_is_set(bits[0], first) & _is_set(bits[1], second))
+                if len(pos):
+                    keys = run_hashes(hashes, window)[pos].view(np.int64), run_hashes(hashes, window, 1)[pos].astype(np.uint32).view(np.int32)
+                    found.append((np.full(len(pos), doc), pos + (version_of(text) << 32), *keys))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], names=["doc", "place", "h1", "h2"])
+
+    windows = docs.where(F.col("doc").isNotNull()).select("doc", "text").mapInArrow(candidates, "doc long, place long, h1 long, h2 int")
+    first = windows.groupBy("h1", "h2").agg(F.min("doc").alias("first"))
     return windows.join(first, ["h1", "h2"]).where(F.col("doc") > F.col("first")).select("doc", "place")
 
 
@@ -149,7 +146,7 @@ def dedup_passages(docs: DataFrame, window: int = 50, cell_bits: int = CELL_BITS
     starts = (repeated_windows(rows, window, cell_bits).groupBy("doc").agg(F.collect_set("place").alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             kept, totals, removed = [], [], []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places")):
                 words = words_of(text)
