@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 # else runs on to the next single space between two words.
 _PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[ .,;:!?\n]|\Z)|[.,;:!?]+(?=[ \n]|\Z)|\n(?=\S)"
                     r"|(?s:.+?)(?:(?<=\S)(?= \S)|\Z)")
-_GROUP_CHARS = 4_000_000
-_MEMO_PIECES = 1_000_000
+_GROUP_CHARS = 2_000_000
+_MEMO_PIECES = 800_000
+_ENCODE_PIECES = 10_000
 
 
 class TokenEncoder:
@@ -45,8 +46,10 @@ class TokenEncoder:
     def _join(self, group: list[list[str]]) -> list[bytes]:
         memo = self.memo
         new = list(set().union(*group).difference(memo))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        memo.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, found, strict=True))
+        for at in range(0, len(new), _ENCODE_PIECES):  # an encoding takes far more memory than its ids
+            part = new[at:at + _ENCODE_PIECES]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            memo.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(part, found, strict=True))
         ids = [b"".join(map(memo.__getitem__, pieces)) for pieces in group]
         if len(memo) > _MEMO_PIECES:  # the early pieces are the frequent ones
             for piece in new:
