@@ -18,8 +18,8 @@ from clickpath.schemas import ACTION_COLUMNS
 
 CLICK, ORDER, PAY, NONE = "click", "order", "pay", "none"
 
-_DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
-_DATETIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+_DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}\Z")
+_DATETIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\Z")
 
 
 def valid_actions(raw: DataFrame) -> DataFrame:
@@ -35,14 +35,6 @@ def valid_actions(raw: DataFrame) -> DataFrame:
             .distinct())
 
 
-def timed_actions(raw: DataFrame) -> DataFrame:
-    """Raw rows with a well-formed time, repeats included: a cheap profile of
-    session sizes and spans, used to plan how sessions are split."""
-    return (raw.select("session_id", "action_time")
-            .withColumn("action_ts", parse_strict_time("action_time"))
-            .filter(F.col("action_ts").isNotNull()))
-
-
 def rejected_actions(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose action time is not a valid ``yyyy-MM-dd HH:mm:ss`` time."""
     return (raw.select(*ACTION_COLUMNS)
@@ -153,27 +145,21 @@ def resolve_bounds(start: str | None, end: str | None, whole_end_day: bool = Tru
     return low, high, inclusive
 
 
-def in_time_range(ts: Column, low: Column, high: Column, high_inclusive: Column) -> Column:
-    """Bound test over columns; a null bound is open."""
-    lower = low.isNull() | (ts >= low)
-    upper = high.isNull() | (ts < high) | (high_inclusive & (ts == high))
-    return lower & upper
-
-
-def _ntz(text: str | None) -> Column:
-    if text is None:
-        return F.lit(None).cast("timestamp_ntz")
-    return F.expr(f"TIMESTAMP_NTZ'{text}'")
-
-
 def filter_time_range(actions: DataFrame, start: str | None = None, end: str | None = None,
                       whole_end_day: bool = True) -> DataFrame:
     """Valid actions within optional inclusive bounds (see ``resolve_bounds``).
 
-    The test is on the parsed action time only: the stored ``date`` text is
-    written by the logger and can disagree with the time, so it is not used
-    to prune.
+    A valid ``action_time`` sorts as text just as it does in time, so bounds test
+    the stored text and reach the Parquet scan; rows of the cleaned log have only
+    the parsed time.  The stored ``date`` text is written by the logger and can
+    disagree with the time, so it is not used to prune.
     """
     low, high, inclusive = resolve_bounds(start, end, whole_end_day)
-    cond = in_time_range(F.col("action_ts"), _ntz(low), _ntz(high), F.lit(inclusive))
-    return actions.filter(cond)
+    stored = "action_time" in actions.columns
+    time = F.col("action_time" if stored else "action_ts")
+    bound = lambda text: F.lit(text) if stored else F.lit(text).cast("timestamp_ntz")
+    if low is not None:
+        actions = actions.filter(time >= bound(low))
+    if high is not None:
+        actions = actions.filter(time <= bound(high) if inclusive else time < bound(high))
+    return actions

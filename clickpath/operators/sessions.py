@@ -1,16 +1,11 @@
 """Time order within sessions, safe against huge sessions.
 
-Session order is action time, then page id.  A plain window partitioned by
-session sends a whole session to one task, and the log holds crawler
-sessions with a large share of all rows.  So sessions with more than
-``rows_per_piece`` actions are cut into consecutive time slices ("pieces")
-of about that many rows each; windows run per (session, piece), and the
-few rows at piece edges are completed from a small table of piece heads.
-Ordinary sessions stay in one piece and take no extra work.
-
-Sizes are profiled on a cheap projection of the log; the table of split
-sessions holds at most (rows / rows_per_piece) entries and is broadcast
-only after its size is checked.
+Session order is action time, then page id.  Actions of one session at one
+time on one page are interchangeable, so they first collapse into a *moment*
+with a count, which takes the bulk out of a crawler's bursts.  Windows then run
+per session and day, never over a whole session: a task holds at most one row
+for each second and page of a day, however many actions there are.  A small
+table of each day's first moment and size joins the days.
 """
 
 from __future__ import annotations
@@ -18,98 +13,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import ntz_millis
-
-ROWS_PER_PIECE_CONF = "spark.clickpath.session.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 1_000_000
-MAX_BROADCAST_SESSIONS = 200_000
-
-PIECE, SPLIT = "_piece", "_split"
-
+_DAY = ["session_id", "day"]
 
-def _rows_per_piece(df: DataFrame, rows_per_piece: int | None) -> int:
-    if rows_per_piece:
-        return int(rows_per_piece)
-    return int(df.sparkSession.conf.get(ROWS_PER_PIECE_CONF, str(DEFAULT_ROWS_PER_PIECE)))
 
+def session_moments(actions: DataFrame) -> DataFrame:
+    """One row per session, time and page.
 
-def large_sessions(profile: DataFrame, keys, ts: str, rows_per_piece: int) -> DataFrame:
-    """Sessions holding more than ``rows_per_piece`` rows, with the time width
-    (ms) of the slices that cut them into pieces of about that size."""
-    ms = ntz_millis(ts)
-    stats = (profile.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ms).alias("_lo"), F.max(ms).alias("_hi"))
-             .filter(F.col("_n") > F.lit(rows_per_piece)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) * F.lit(rows_per_piece)
-                                        / F.col("_n"))).cast("long")
-    return stats.select(*keys, "_lo", width.alias("_width"))
-
-
-def session_pieces(actions: DataFrame, keys=("session_id",), ts: str = "action_ts",
-                   rows_per_piece: int | None = None, profile: DataFrame | None = None,
-                   profile_keys=None) -> tuple[DataFrame, bool]:
-    """Tag every action with its piece (``_piece``) and whether its session is split.
-
-    ``profile_keys`` (default ``keys``) are the columns sizes are profiled
-    on; a piece depends only on them and the time, so profiling sessions once
-    serves windows keyed by (task, session) as well.  Returns the tagged
-    frame and whether any session was split.
+    ``n`` actions share it, ``before`` actions of the session precede them, and
+    ``next_page_id`` and ``next_action_ts`` name the following moment (null at
+    the session's end).
+    """
+    moments = (actions.groupBy("session_id", "action_ts", "page_id").agg(F.count("*").alias("n"))
+               .withColumn("day", F.to_date("action_ts")))
+    # Both uses of the moments read the same columns, so Spark shuffles the log once for them.
+    days = moments.groupBy(*_DAY).agg(F.min(F.struct("action_ts", "page_id")).alias("head"), F.sum("n").alias("size")) \
+        .where("size > 0")
+    by_day = Window.partitionBy("session_id").orderBy("day")
+    edges = days.select(*_DAY, F.lead("head").over(by_day).alias("next_day"),
+                        (F.sum("size").over(by_day) - F.col("size")).alias("earlier"))
+    in_day = Window.partitionBy(*_DAY).orderBy("action_ts", "page_id")
+    placed = moments.select(
+        "*", F.lead(F.struct("action_ts", "page_id")).over(in_day).alias("next"),
+        (F.sum("n").over(in_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("in_day"))
+    following = F.coalesce("next", "next_day")
+    return placed.join(edges, _DAY).select(
+        "session_id", "action_ts", "page_id", "n", (F.col("earlier") + F.col("in_day")).alias("before"),
+        following["page_id"].alias("next_page_id"), following["action_ts"].alias("next_action_ts"))
+
+
+def session_moves(actions: DataFrame) -> DataFrame:
+    """Each action with its session's next one, equal rows as one with their number in ``times``.
+
+    Of the actions that share a moment, all but one are followed by another of
+    them.  The last action of a session has nulls for its next.
     """
-    keys = list(profile_keys or keys)
-    limit = _rows_per_piece(actions, rows_per_piece)
-    source = profile if profile is not None else actions
-    big = large_sessions(source.select(*keys, ts), keys, ts, limit)
-    n_big = big.count()
-    if n_big == 0:
-        return actions.withColumn(PIECE, F.lit(0).cast("long")).withColumn(SPLIT, F.lit(False)), False
-    if n_big <= MAX_BROADCAST_SESSIONS:
-        big = F.broadcast(big)
-    piece = F.when(F.col("_width").isNull(), F.lit(0).cast("long")) \
-        .otherwise(F.floor((ntz_millis(ts) - F.col("_lo")) / F.col("_width")).cast("long"))
-    tagged = (actions.join(big, keys, "left")
-              .withColumn(PIECE, piece)
-              .withColumn(SPLIT, F.col("_width").isNotNull())
-              .drop("_lo", "_width"))
-    return tagged, True
+    stay = F.struct((F.col("n") - 1).alias("times"), F.col("page_id").alias("next_page_id"),
+                    F.col("action_ts").alias("next_action_ts"))
+    leave = F.struct(F.lit(1).cast("long").alias("times"), "next_page_id", "next_action_ts")
+    moves = F.when(F.col("n") > 1, F.array(stay, leave)).otherwise(F.array(leave))
+    return session_moments(actions).select("session_id", "page_id", "action_ts", F.inline(moves))
 
 
-def with_next_action(actions: DataFrame, keys=("session_id",), ts: str = "action_ts",
-                     page: str = "page_id", rows_per_piece: int | None = None,
-                     profile: DataFrame | None = None, profile_keys=None) -> DataFrame:
-    """Adds ``next_page_id`` and ``next_action_ts``: the following action of the
-    same session in (time, page) order; null on a session's last action."""
-    keys = list(keys)
-    tagged, split = session_pieces(actions, keys, ts, rows_per_piece, profile, profile_keys)
-    w = Window.partitionBy(*keys, PIECE).orderBy(ts, page)
-    out = (tagged.withColumn("next_page_id", F.lead(page).over(w))
-           .withColumn("next_action_ts", F.lead(ts).over(w)))
-    if split:
-        out = out.withColumn("_rn", F.row_number().over(w))
-        heads = out.filter(F.col(SPLIT) & (F.col("_rn") == 1)).select(
-            *keys, PIECE, F.col(page).alias("_hp"), F.col(ts).alias("_hts"))
-        wp = Window.partitionBy(*keys).orderBy(PIECE)
-        following = heads.select(*keys, PIECE, F.lead("_hp").over(wp).alias("_np"),
-                                 F.lead("_hts").over(wp).alias("_nts"))
-        out = (out.join(following, [*keys, PIECE], "left")
-               .withColumn("next_page_id", F.coalesce("next_page_id", "_np"))
-               .withColumn("next_action_ts", F.coalesce("next_action_ts", "_nts"))
-               .drop("_np", "_nts", "_rn"))
-    return out.drop(PIECE, SPLIT)
+def repeated(rows: DataFrame, times: str = "times") -> DataFrame:
+    """Each row as often as its count says, without that column."""
+    columns = [c for c in rows.columns if c != times]
+    return rows.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int"))).alias(times)).drop(times)
 
 
-def with_session_seq(actions: DataFrame, keys=("session_id",), ts: str = "action_ts",
-                     page: str = "page_id", rows_per_piece: int | None = None,
-                     profile: DataFrame | None = None, name: str = "seq") -> DataFrame:
-    """Adds the 1-based position of each action in its session's (time, page) order."""
-    keys = list(keys)
-    tagged, split = session_pieces(actions, keys, ts, rows_per_piece, profile)
-    w = Window.partitionBy(*keys, PIECE).orderBy(ts, page)
-    out = tagged.withColumn(name, F.row_number().over(w).cast("long"))
-    if split:
-        sizes = out.filter(F.col(SPLIT)).groupBy(*keys, PIECE).agg(F.count(F.lit(1)).alias("_size"))
-        before = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(*keys, PIECE, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-        out = (out.join(offsets, [*keys, PIECE], "left")
-               .withColumn(name, F.col(name) + F.coalesce(F.col("_off"), F.lit(0)))
-               .drop("_off"))
-    return out.drop(PIECE, SPLIT)
+def with_session_seq(actions: DataFrame) -> DataFrame:
+    """session_id, seq (from 1 in the session's order), action_ts and page_id of every action."""
+    first, last = F.col("before") + 1, F.col("before") + F.col("n")
+    return session_moments(actions).select(
+        "session_id", F.explode(F.sequence(first, last)).alias("seq"), "action_ts", "page_id")

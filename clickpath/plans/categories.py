@@ -177,63 +177,63 @@ def area_product_top3(actions: DataFrame, cities: DataFrame, products: DataFrame
 
 def category_top10_job(spark: SparkSession, base: str, start: str | None = None,
                        end: str | None = None, k: int = 10, task_id: str = UNNAMED_TASK) -> DataFrame:
-    actions, _ = load_actions(spark, base)
+    actions = load_actions(spark, base)
     return category_top10(actions, start, end, k, task_id)
 
 
 def category_top10_sessions_job(spark: SparkSession, base: str, start: str | None = None,
                                 end: str | None = None, k: int = 10, n: int = 10,
                                 task_id: str = UNNAMED_TASK) -> DataFrame:
-    actions, _ = load_actions(spark, base)
+    actions = load_actions(spark, base)
     return category_top10_sessions(actions, start, end, k, n, task_id)
 
 
 def category_action_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_action_counts(load_actions(spark, base)[0])
+    return category_action_counts(load_actions(spark, base))
 
 
 def category_funnel_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_funnel_counts(load_actions(spark, base)[0])
+    return category_funnel_counts(load_actions(spark, base))
 
 
 def category_session_clicks_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_session_clicks(load_actions(spark, base)[0])
+    return category_session_clicks(load_actions(spark, base))
 
 
 def category_conversion_rates_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_conversion_rates(load_actions(spark, base)[0])
+    return category_conversion_rates(load_actions(spark, base))
 
 
 def top_category_click_total_job(spark: SparkSession, base: str, start: str | None = None,
                                  end: str | None = None) -> DataFrame:
-    return top_category_click_total(load_actions(spark, base)[0], start, end)
+    return top_category_click_total(load_actions(spark, base), start, end)
 
 
 def daily_category_top10_job(spark: SparkSession, base: str) -> DataFrame:
-    return daily_category_top10(load_actions(spark, base)[0])
+    return daily_category_top10(load_actions(spark, base))
 
 
 def product_action_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return product_action_counts(load_actions(spark, base)[0])
+    return product_action_counts(load_actions(spark, base))
 
 
 def category_distinct_users_approx_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_distinct_users_approx(load_actions(spark, base)[0])
+    return category_distinct_users_approx(load_actions(spark, base))
 
 
 def category_clicks_by_age_band_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_clicks_by_age_band(load_actions(spark, base)[0], read_users(spark, base))
+    return category_clicks_by_age_band(load_actions(spark, base), read_users(spark, base))
 
 
 def area_product_top3_job(spark: SparkSession, base: str) -> DataFrame:
-    return area_product_top3(load_actions(spark, base)[0], read_cities(spark, base),
+    return area_product_top3(load_actions(spark, base), read_cities(spark, base),
                              read_products(spark, base))
 
 
 def classify_actions_job(spark: SparkSession, base: str) -> DataFrame:
-    actions, _ = load_actions(spark, base)
+    actions = load_actions(spark, base)
     return classify_actions(actions).drop("action_ts")
 
 
 def explode_categories_job(spark: SparkSession, base: str) -> DataFrame:
-    return explode_categories(load_actions(spark, base)[0])
+    return explode_categories(load_actions(spark, base))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators.actions import timed_actions, valid_actions
+from clickpath.operators.actions import valid_actions
 from clickpath.sources import read_actions
 
 # Task id stamped on results of a run that was not given one.
 UNNAMED_TASK = "00000000-0000-0000-0000-000000000000"
 
 
-def load_actions(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Valid actions of the stored log, and a cheap profile of session sizes."""
-    raw = read_actions(spark, base)
-    return valid_actions(raw), timed_actions(raw)
+def load_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Valid actions of the stored log."""
+    return valid_actions(read_actions(spark, base))

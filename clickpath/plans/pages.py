@@ -12,70 +12,60 @@ from pyspark.sql import functions as F
 from clickpath.functions import millis_between, percent
 from clickpath.operators.actions import filter_pages, filter_time_range, parse_page_list
 from clickpath.operators.ranking import top_k
-from clickpath.operators.sessions import with_next_action, with_session_seq
+from clickpath.operators.sessions import repeated, session_moves, with_session_seq
 from clickpath.plans.common import UNNAMED_TASK, load_actions
 
-MAX_FUNNEL_STEPS = 62
-
-
 def page_visits(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Actions of every kind per page, including each session's last."""
     return actions.groupBy(*by, "page_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def page_transitions(actions: DataFrame, profile: DataFrame | None = None,
-                     by: tuple[str, ...] = ()) -> DataFrame:
+def page_transitions(actions: DataFrame) -> DataFrame:
     """Each action that has a next action in its session, with both pages and times."""
-    moved = with_next_action(actions, keys=(*by, "session_id"), profile=profile, profile_keys=("session_id",))
-    return moved.filter(F.col("next_page_id").isNotNull()).select(
-        *by, "session_id",
-        F.col("page_id").alias("from_page"), F.col("action_ts").alias("from_ts"),
-        F.col("next_page_id").alias("to_page"), F.col("next_action_ts").alias("to_ts"))
+    moves = repeated(session_moves(actions).filter(F.col("next_page_id").isNotNull()))
+    return moves.select("session_id", F.col("page_id").alias("from_page"), F.col("action_ts").alias("from_ts"),
+                        F.col("next_page_id").alias("to_page"), F.col("next_action_ts").alias("to_ts"))
 
 
-def page_transition_counts(actions: DataFrame, profile: DataFrame | None = None,
-                           by: tuple[str, ...] = ()) -> DataFrame:
+def page_transition_counts(actions: DataFrame) -> DataFrame:
     """Moves per (from page, to page); self-moves count, a detour breaks a pair."""
-    return (page_transitions(actions, profile, by)
-            .groupBy(*by, "from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
+    return (session_moves(actions).filter(F.col("next_page_id").isNotNull())
+            .groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
+            .agg(F.sum("times").alias("transitions")))
 
 
-def top_page_transitions(actions: DataFrame, profile: DataFrame | None = None, k: int = 20) -> DataFrame:
+def top_page_transitions(actions: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent moves, ties by from page then to page."""
-    counts = page_transition_counts(actions, profile)
-    ranked = top_k(counts, [F.desc("transitions"), F.asc("from_page"), F.asc("to_page")], k)
+    ranked = top_k(page_transition_counts(actions), [F.desc("transitions"), F.asc("from_page"), F.asc("to_page")], k)
     return ranked.select("rank", "from_page", "to_page", "transitions")
 
 
-def page_dwell_times(actions: DataFrame, profile: DataFrame | None = None,
-                     by: tuple[str, ...] = ()) -> DataFrame:
-    """Milliseconds from each action to its session's next one (none for the last)."""
-    moved = with_next_action(actions, keys=(*by, "session_id"), profile=profile, profile_keys=("session_id",))
-    return moved.filter(F.col("next_action_ts").isNotNull()).select(
-        *by, "session_id", "page_id", "action_ts",
-        millis_between("action_ts", "next_action_ts").alias("dwell_ms"))
+def dwell_times(actions: DataFrame) -> DataFrame:
+    """Milliseconds from each action to its session's next one; equal rows as one, with their number in ``times``."""
+    return session_moves(actions).filter(F.col("next_action_ts").isNotNull()).select(
+        "session_id", "page_id", "action_ts", "next_action_ts",
+        millis_between("action_ts", "next_action_ts").alias("dwell_ms"), "times")
+
+
+def page_dwell_times(actions: DataFrame) -> DataFrame:
+    """Milliseconds from each action to its session's next one (no row for the last)."""
+    return repeated(dwell_times(actions).drop("next_action_ts"))
 
 
-def integer_mean(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
-    """Sum divided by count per key, truncated to an integer, plus the count."""
-    return df.groupBy(*keys).agg(
-        F.expr(f"sum({col}) div count({col})").cast("long").alias(name),
-        F.count(col).alias("samples"))
+def integer_mean(df: DataFrame, keys: list[str], col: str, name: str, times: str = "times") -> DataFrame:
+    """The mean per key, truncated to an integer, and the number of samples; each row counts ``times``."""
+    return df.groupBy(*keys).agg(F.expr(f"sum({col} * {times}) div sum({times})").cast("long").alias(name),
+                                 F.sum(times).alias("samples"))
 
 
-def page_avg_dwell(actions: DataFrame, start: str | None = None, end: str | None = None,
-                   profile: DataFrame | None = None) -> DataFrame:
+def page_avg_dwell(actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Mean dwell per page in whole milliseconds, over a time range cut first."""
-    dwell = page_dwell_times(filter_time_range(actions, start, end), profile)
-    return integer_mean(dwell, ["page_id"], "dwell_ms", "avg_dwell_ms").select(
-        "page_id", "avg_dwell_ms", "samples")
+    return integer_mean(dwell_times(filter_time_range(actions, start, end)), ["page_id"], "dwell_ms", "avg_dwell_ms")
 
 
-def page_dwell_median_approx(actions: DataFrame, profile: DataFrame | None = None,
-                             accuracy: int = 10_000) -> DataFrame:
+def page_dwell_median_approx(actions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median dwell per page; rank error at most samples / accuracy."""
-    dwell = page_dwell_times(actions, profile)
-    return dwell.groupBy("page_id").agg(
+    return page_dwell_times(actions).groupBy("page_id").agg(
         F.count(F.lit(1)).alias("samples"),
         F.percentile_approx("dwell_ms", 0.5, accuracy).cast("long").alias("median_dwell_ms"))
 
@@ -87,38 +77,29 @@ def flow_steps(spark: SparkSession, flow) -> DataFrame:
     return spark.createDataFrame(pairs, "from_page bigint, to_page bigint")
 
 
-def step_conversion(moved: DataFrame, steps: DataFrame, by: tuple[str, ...] = (),
-                    reverse: bool = False, steps_by: tuple[str, ...] | None = None) -> DataFrame:
-    """Transitions and visits of each step from actions that carry their next page.
+def step_conversion(moves: DataFrame, steps: DataFrame, by: tuple[str, ...] = (), reverse: bool = False) -> DataFrame:
+    """Transitions and visits of each step, from actions that carry their next page.
 
-    Every action emits a visit record for its page and, when it has a next
-    action, one move record; a single small aggregate over (page, next page)
-    then yields both counts, so the log is scanned, deduplicated and ordered
-    once.  With ``reverse`` a move a -> b counts an action on a whose previous
-    action was on b, i.e. the forward move b -> a.  ``steps_by`` names the
-    grouping columns the steps table carries (all of ``by`` by default).
+    One aggregate over (page, next page) yields both counts, so the log is
+    scanned, deduplicated and ordered once.  With ``reverse`` a move a -> b
+    counts an action on a whose previous action was on b, i.e. the forward
+    move b -> a.
     """
-    steps_by = by if steps_by is None else steps_by
-    nxt = F.col("next_page_id")
-    move = (F.struct(nxt.alias("a"), F.col("page_id").alias("b")) if reverse
-            else F.struct(F.col("page_id").alias("a"), nxt.alias("b")))
-    visit = F.struct(F.col("page_id").alias("a"), F.lit(None).cast("long").alias("b"))
-    records = F.when(nxt.isNull(), F.array(visit)).otherwise(F.array(visit, move))
-    counts = (moved.select(*by, F.explode(records).alias("r"))
-              .groupBy(*by, F.col("r.a").alias("from_page"), F.col("r.b").alias("to_page"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    per_page = Window.partitionBy(*by, "from_page")
-    with_visits = counts.withColumn(
-        "visits", F.max(F.when(F.col("to_page").isNull(), F.col("n"))).over(per_page))
-    return (with_visits.filter(F.col("to_page").isNotNull())
-            .join(F.broadcast(steps), [*steps_by, "from_page", "to_page"], "left_semi")
+    counts = moves.groupBy(*by, "page_id", "next_page_id").agg(F.sum("times").alias("n"))
+    page, after = F.col("page_id"), F.col("next_page_id")
+    visit = F.struct(page.alias("from_page"), F.lit(None).cast("long").alias("to_page"), "n")
+    move = F.struct((after if reverse else page).alias("from_page"), (page if reverse else after).alias("to_page"), "n")
+    records = F.when(after.isNull(), F.array(visit)).otherwise(F.array(visit, move))
+    totals = counts.select(*by, F.inline(records)).groupBy(*by, "from_page", "to_page").agg(F.sum("n").alias("n"))
+    visits = F.max(F.when(F.col("to_page").isNull(), F.col("n"))).over(Window.partitionBy(*by, "from_page"))
+    return (totals.withColumn("visits", visits).filter(F.col("to_page").isNotNull())
+            .join(F.broadcast(steps), ["from_page", "to_page"], "left_semi")
             .select(*by, "from_page", "to_page", F.col("n").alias("transitions"), "visits",
                     percent("n", "visits").alias("rate_pct")))
 
 
 def page_flow_conversion(actions: DataFrame, flow="1,2,3,4,5,6,7", start: str | None = None,
-                         end: str | None = None, reverse: bool = False,
-                         task_id: str = UNNAMED_TASK, profile: DataFrame | None = None) -> DataFrame:
+                         end: str | None = None, reverse: bool = False, task_id: str = UNNAMED_TASK) -> DataFrame:
     """Single-step conversion of each adjacent flow pair (a, b).
 
     transitions: actions on a whose next action in the session is on b;
@@ -127,124 +108,105 @@ def page_flow_conversion(actions: DataFrame, flow="1,2,3,4,5,6,7", start: str |
     a -> b counts actions on a preceded (in time order) by an action on b;
     that is the forward count of b -> a and needs no second sort.
     """
-    spark = actions.sparkSession
-    in_range = filter_time_range(actions, start, end)
-    moved = with_next_action(in_range, profile=profile)
-    out = step_conversion(moved, flow_steps(spark, flow), reverse=reverse)
+    moves = session_moves(filter_time_range(actions, start, end))
+    out = step_conversion(moves, flow_steps(actions.sparkSession, flow), reverse=reverse)
     return out.select(F.lit(task_id).alias("task_id"), "from_page", "to_page", "transitions", "visits", "rate_pct")
 
 
-def page_flow_conversion_by_day(actions: DataFrame, flow="1,2,3,4,5,6,7",
-                                profile: DataFrame | None = None) -> DataFrame:
+def page_flow_conversion_by_day(actions: DataFrame, flow="1,2,3,4,5,6,7") -> DataFrame:
     """Single-step conversion of each adjacent flow pair, per day of the earlier action.
 
     Moves still follow sessions across midnight; a move and a visit count on
     the day of the action they start from.
     """
-    spark = actions.sparkSession
-    dated = actions.withColumn("day", F.to_date("action_ts"))
-    moved = with_next_action(dated, profile=profile)
-    return step_conversion(moved, flow_steps(spark, flow), by=("day",), steps_by=())
+    moves = session_moves(actions).withColumn("day", F.to_date("action_ts"))
+    return step_conversion(moves, flow_steps(actions.sparkSession, flow), by=("day",))
 
 
-def session_action_order(actions: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def session_action_order(actions: DataFrame) -> DataFrame:
     """1-based position of every action in its session."""
-    return with_session_seq(actions, profile=profile).select(
-        "session_id", F.col("seq").cast("int").alias("seq"), "action_ts", "page_id")
+    return with_session_seq(actions).withColumn("seq", F.col("seq").cast("int"))
 
 
-def page_flow_funnel(actions: DataFrame, flow="1,2,3,4,5,6,7", profile: DataFrame | None = None) -> DataFrame:
+def page_flow_funnel(actions: DataFrame, flow="1,2,3,4,5,6,7") -> DataFrame:
     """Sessions whose page sequence holds the flow's first k pages as k consecutive actions.
 
-    Each action on the flow's i-th page votes for a walk starting i positions
-    earlier; a walk's votes form a bit mask whose run of low one-bits is how
-    far it follows the flow.  Votes group by (session, start), so no group
-    exceeds the flow length, however long the session.
+    Each action on the flow's i-th page votes for a walk that starts i positions
+    earlier; a walk follows the flow as far as its votes run from 0 without a gap.
+    Votes group by (session, start), so no group exceeds the flow's length,
+    however long the session.
     """
     spark = actions.sparkSession
-    pages = parse_page_list(flow)
-    if not pages or len(pages) > MAX_FUNNEL_STEPS:
-        raise ValueError(f"flow must have 1 to {MAX_FUNNEL_STEPS} pages")
-    positions = F.array(*[F.struct(F.lit(p).cast("long").alias("page"), F.lit(i).alias("i"))
-                          for i, p in enumerate(pages)])
-    ordered = with_session_seq(actions, profile=profile)
-    votes = ordered.select(
-        "session_id", "seq",
-        F.explode(F.filter(positions, lambda s: s["page"] == F.col("page_id"))).alias("m"))
-    walks = (votes.select("session_id", (F.col("seq") - F.col("m.i")).alias("start"),
-                          F.expr("shiftleft(cast(1 as bigint), m.i)").alias("bit"))
-             .groupBy("session_id", "start").agg(F.bit_or("bit").alias("mask")))
-    depth = F.bit_count(F.col("mask").bitwiseXOR(F.col("mask") + 1)) - 1
-    best = walks.groupBy("session_id").agg(F.max(depth).alias("depth")).filter(F.col("depth") > 0)
-    reached = (best.select(F.explode(F.sequence(F.lit(1), F.col("depth").cast("int"))).alias("step"))
-               .groupBy("step").agg(F.count(F.lit(1)).alias("sessions")))
-    steps = spark.createDataFrame([(i + 1, p) for i, p in enumerate(pages)], "step int, page_id bigint")
-    return (steps.join(reached, "step", "left")
-            .select("step", "page_id", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions")))
+    pages = list(enumerate(parse_page_list(flow)))
+    if not pages:
+        raise ValueError("the flow names no page")
+    places = spark.createDataFrame(pages, "i int, page_id bigint")
+    votes = with_session_seq(actions).join(F.broadcast(places), "page_id")
+    walks = (votes.groupBy("session_id", (F.col("seq") - F.col("i")).alias("start"))
+             .agg(F.sort_array(F.collect_set("i")).alias("found")))
+    depth = F.size(F.filter("found", lambda i, at: i == at))
+    best = walks.groupBy("session_id").agg(F.max(depth).alias("depth")).groupBy("depth").agg(F.count("*").alias("sessions"))
+    return (places.join(F.broadcast(best), F.col("depth") > F.col("i"), "left").groupBy((F.col("i") + 1).alias("step"), "page_id")
+            .agg(F.coalesce(F.sum("sessions"), F.lit(0)).alias("sessions")))
 
 
 # ---------------------------------------------------------------- jobs
 
 def page_visits_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_visits(load_actions(spark, base)[0])
+    return page_visits(load_actions(spark, base))
 
 
 def page_transitions_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_transitions(*load_actions(spark, base))
+    return page_transitions(load_actions(spark, base))
 
 
 def page_transition_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_transition_counts(*load_actions(spark, base))
+    return page_transition_counts(load_actions(spark, base))
 
 
 def top_page_transitions_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_page_transitions(*load_actions(spark, base))
+    return top_page_transitions(load_actions(spark, base))
 
 
 def page_dwell_times_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_dwell_times(*load_actions(spark, base))
+    return page_dwell_times(load_actions(spark, base))
 
 
 def page_avg_dwell_job(spark: SparkSession, base: str, start: str | None = None,
                        end: str | None = None) -> DataFrame:
-    actions, profile = load_actions(spark, base)
-    return page_avg_dwell(actions, start, end, profile)
+    return page_avg_dwell(load_actions(spark, base), start, end)
 
 
 def page_dwell_median_approx_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_dwell_median_approx(*load_actions(spark, base))
+    return page_dwell_median_approx(load_actions(spark, base))
 
 
 def page_flow_conversion_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7",
                              start: str | None = None, end: str | None = None,
                              task_id: str = UNNAMED_TASK) -> DataFrame:
-    actions, profile = load_actions(spark, base)
-    return page_flow_conversion(actions, flow, start, end, False, task_id, profile)
+    return page_flow_conversion(load_actions(spark, base), flow, start, end, False, task_id)
 
 
 def page_flow_conversion_reversed_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7",
                                       start: str | None = None, end: str | None = None,
                                       task_id: str = UNNAMED_TASK) -> DataFrame:
-    actions, profile = load_actions(spark, base)
-    return page_flow_conversion(actions, flow, start, end, True, task_id, profile)
+    return page_flow_conversion(load_actions(spark, base), flow, start, end, True, task_id)
 
 
 def page_flow_conversion_by_day_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7") -> DataFrame:
-    actions, profile = load_actions(spark, base)
-    return page_flow_conversion_by_day(actions, flow, profile)
+    return page_flow_conversion_by_day(load_actions(spark, base), flow)
 
 
 def session_action_order_job(spark: SparkSession, base: str) -> DataFrame:
-    return session_action_order(*load_actions(spark, base))
+    return session_action_order(load_actions(spark, base))
 
 
 def page_flow_funnel_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7") -> DataFrame:
-    actions, profile = load_actions(spark, base)
-    return page_flow_funnel(actions, flow, profile)
+    return page_flow_funnel(load_actions(spark, base), flow)
 
 
 def filter_pages_job(spark: SparkSession, base: str, pages="1,2,3,4,5,6,7") -> DataFrame:
-    return filter_pages(load_actions(spark, base)[0], pages).drop("action_ts")
+    return filter_pages(load_actions(spark, base), pages).drop("action_ts")
 
 
 def session_summary(actions: DataFrame) -> DataFrame:
@@ -270,4 +232,4 @@ def session_summary(actions: DataFrame) -> DataFrame:
 
 
 def session_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    return session_summary(load_actions(spark, base)[0])
+    return session_summary(load_actions(spark, base))

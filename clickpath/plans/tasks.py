@@ -3,26 +3,26 @@ points that run an analysis once per task.
 
 A task's condition is JSON text with ``startDate``, ``endDate`` (date or
 date-time text; blank means no bound) and ``targetPageFlow`` (a comma list
-of pages).  All tasks of a run are evaluated in one plan: the small table of
-task bounds is broadcast and joined to the log on the time range, and every
-later grouping carries ``task_id``.
+of pages).  No action is copied for a task: the bounds of all tasks cut time
+into slices, the log is counted once per slice, and each task adds up the small
+counts of the slices it covers.  Within a time range, an action's next action is
+its overall next one if that lies in the range too, so sessions are ordered once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import date_only, parse_bound, split_ids
-from clickpath.operators.actions import in_time_range
+from clickpath.functions import date_only, parse_bound, percent, split_ids
 from clickpath.operators.ranking import top_n_per_group
-from clickpath.plans.categories import hot_category_order, category_funnel_counts
+from clickpath.operators.sessions import session_moves
+from clickpath.plans.categories import category_funnel_counts, category_session_clicks, hot_category_order
 from clickpath.plans.common import load_actions
-from clickpath.operators.sessions import with_next_action
-from clickpath.plans.pages import integer_mean, page_dwell_times, step_conversion
+from clickpath.plans.pages import dwell_times
 from clickpath.sources import read_tasks
 
-MAX_TASKS_PER_PLAN = 1_000
+BEGINNING, END_OF_TIME = "0001-01-01 00:00:00", "9999-12-31 23:59:59.999999"
 
 
 def parse_analysis_tasks(tasks: DataFrame) -> DataFrame:
@@ -59,80 +59,93 @@ def parse_analysis_tasks(tasks: DataFrame) -> DataFrame:
 
 
 def task_bounds(parsed: DataFrame, need_flow: bool = False) -> DataFrame:
-    """Runnable tasks with typed bounds: low (inclusive), high and whether high is inclusive."""
+    """Runnable tasks with their range: from ``low`` on and before ``high``.
+
+    Action times are whole seconds, so a date-time end includes its second by
+    ending one later.
+    """
     ok = F.col("problem").isNull() if need_flow else \
         F.coalesce(~F.col("problem").isin("json", "bound", "order"), F.lit(True))
-    start_ts, end_ts = parse_bound(F.col("start_bound")), parse_bound(F.col("end_bound"))
-    whole_day = date_only(F.col("end_bound"))
+    end = F.col("end_bound")
+    high = parse_bound(end) + F.when(date_only(end), F.expr("INTERVAL '1' DAY")).otherwise(F.expr("INTERVAL '1' SECOND"))
     return parsed.filter(ok).select(
-        "task_id", "flow",
-        start_ts.alias("low"),
-        F.when(whole_day, end_ts + F.expr("INTERVAL 1 DAY")).otherwise(end_ts).alias("high"),
-        F.coalesce(~whole_day, F.lit(False)).alias("high_inclusive"),
-    )
+        "task_id", "flow", F.coalesce(parse_bound(F.col("start_bound")), _time(BEGINNING)).alias("low"),
+        F.coalesce(high, _time(END_OF_TIME)).alias("high"))
 
 
-def actions_per_task(actions: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Each valid action once for every task whose range holds it, tagged with ``task_id``.
+def _time(text: str):
+    return F.lit(text).cast("timestamp_ntz")
 
-    The task table is small and bounded (checked), so it is broadcast and
-    the range test runs beside the scan.
+
+def with_slice(rows: DataFrame, bounds: DataFrame, ts: str = "action_ts", name: str = "slice") -> DataFrame:
+    """Adds the start of the time slice that holds ``ts``; slices begin at every bound of every task.
+
+    Slices are listed by day, so each row looks only at those of its own day.
     """
-    n = bounds.count()
-    if n > MAX_TASKS_PER_PLAN:
-        raise ValueError(f"{n} tasks exceed {MAX_TASKS_PER_PLAN} per plan; submit them in smaller runs")
-    b = F.broadcast(bounds.select("task_id", "low", "high", "high_inclusive"))
-    cond = in_time_range(F.col("action_ts"), F.col("low"), F.col("high"), F.col("high_inclusive"))
-    return actions.join(b, cond).drop("low", "high", "high_inclusive")
+    cuts = (bounds.select(F.explode(F.array("low", "high")).alias("cut"))
+            .filter((F.col("cut") > _time(BEGINNING)) & (F.col("cut") < _time(END_OF_TIME))).distinct())
+    last = cuts.agg(F.max("cut").cast("string")).first()[0] or END_OF_TIME
+    closed = cuts.select("cut", F.lead("cut").over(Window.orderBy("cut")).alias("until")).filter("until IS NOT NULL")
+    by_day = closed.select("cut", "until", F.explode(F.sequence(F.to_date("cut"), F.to_date("until"))).alias("_day"))
+    time = F.col(ts)
+    outside = F.when(time >= _time(last), _time(last)).when(time.isNotNull(), _time(BEGINNING))
+    return (rows.join(by_day, (F.to_date(time) == F.col("_day")) & (time >= F.col("cut")) & (time < F.col("until")), "left")
+            .withColumn(name, F.coalesce("cut", outside)).drop("cut", "until", "_day"))
+
+
+def _covers(slice_name: str = "slice"):
+    return (F.col(slice_name) >= F.col("low")) & (F.col(slice_name) < F.col("high"))
+
+
+def _top_categories(actions: DataFrame, bounds: DataFrame, k: int) -> DataFrame:
+    """The k hottest categories of every task; ``actions`` carry their slice."""
+    kinds = ("click_count", "order_count", "pay_count")
+    counts = (category_funnel_counts(actions, by=("slice",)).join(bounds, _covers())
+              .groupBy("task_id", "category_id").agg(*[F.sum(c).alias(c) for c in kinds]))
+    return top_n_per_group(counts, ["task_id"], hot_category_order(), k)
 
 
 def category_top10_by_task(actions: DataFrame, tasks: DataFrame, k: int = 10) -> DataFrame:
     """The top-k category ranking for every task with usable bounds."""
-    tagged = actions_per_task(actions, task_bounds(parse_analysis_tasks(tasks)))
-    counts = category_funnel_counts(tagged, by=("task_id",))
-    ranked = top_n_per_group(counts, ["task_id"], hot_category_order(), k)
-    return ranked.select("task_id", "rank", "category_id", "click_count", "order_count", "pay_count")
+    bounds = task_bounds(parse_analysis_tasks(tasks))
+    return _top_categories(with_slice(actions, bounds), bounds, k).select(
+        "task_id", "rank", "category_id", "click_count", "order_count", "pay_count")
 
 
-def category_top10_sessions_by_task(actions: DataFrame, tasks: DataFrame, k: int = 10,
-                                    n: int = 10) -> DataFrame:
+def category_top10_sessions_by_task(actions: DataFrame, tasks: DataFrame, k: int = 10, n: int = 10) -> DataFrame:
     """Per task, the n top sessions of each of its k top categories."""
-    tagged = actions_per_task(actions, task_bounds(parse_analysis_tasks(tasks)))
-    counts = category_funnel_counts(tagged, by=("task_id",))
-    top = top_n_per_group(counts, ["task_id"], hot_category_order(), k).select("task_id", "category_id")
-    clicks = (tagged.filter(F.coalesce(F.col("click_category_id"), F.lit(-1)) != F.lit(-1))
-              .select("task_id", F.col("click_category_id").cast("string").alias("category_id"), "session_id")
-              .join(top, ["task_id", "category_id"], "left_semi"))
-    per_session = clicks.groupBy("task_id", "category_id", "session_id").agg(
-        F.count(F.lit(1)).alias("click_count"))
-    ranked = top_n_per_group(per_session, ["task_id", "category_id"],
-                             [F.desc("click_count"), F.asc("session_id")], n)
+    bounds = task_bounds(parse_analysis_tasks(tasks))
+    sliced = with_slice(actions, bounds)
+    top = _top_categories(sliced, bounds, k).select("task_id", "category_id").join(bounds, "task_id")
+    clicks = (category_session_clicks(sliced, by=("slice",)).join(top.drop("flow"), "category_id").filter(_covers())
+              .groupBy("task_id", "category_id", "session_id").agg(F.sum("click_count").alias("click_count")))
+    ranked = top_n_per_group(clicks, ["task_id", "category_id"], [F.desc("click_count"), F.asc("session_id")], n)
     return ranked.select("task_id", "category_id", "rank", "session_id", "click_count")
 
 
-def page_flow_conversion_by_task(actions: DataFrame, tasks: DataFrame,
-                                 profile: DataFrame | None = None) -> DataFrame:
+def page_flow_conversion_by_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per valid task, single-step conversion of each adjacent pair of its own flow."""
     bounds = task_bounds(parse_analysis_tasks(tasks), need_flow=True)
-    tagged = actions_per_task(actions, bounds)
-    pairs = bounds.select("task_id", F.arrays_zip(F.slice("flow", 1, F.size("flow") - 1),
-                                                  F.slice("flow", 2, F.size("flow"))).alias("z"))
-    steps = (pairs.select("task_id", F.explode("z").alias("p"))
-             .select("task_id", F.col("p")["0"].alias("from_page"), F.col("p")["1"].alias("to_page"))
-             .distinct())
-    moved = with_next_action(tagged, keys=("task_id", "session_id"), profile=profile,
-                             profile_keys=("session_id",))
-    return step_conversion(moved, steps, by=("task_id",))
-
-
-def page_avg_dwell_by_task(actions: DataFrame, tasks: DataFrame,
-                           profile: DataFrame | None = None) -> DataFrame:
+    moves = with_slice(with_slice(session_moves(actions), bounds), bounds, "next_action_ts", "next_slice")
+    counts = moves.groupBy("slice", "next_slice", "page_id", "next_page_id").agg(F.sum("times").alias("n"))
+    pairs = F.arrays_zip(F.slice("flow", 1, F.size("flow") - 1).alias("from_page"),
+                         F.slice("flow", 2, F.size("flow")).alias("to_page"))
+    steps = bounds.select("task_id", "low", "high", F.inline(pairs)).distinct()
+    moved = (F.col("next_page_id") == F.col("to_page")) & (F.col("next_slice") < F.col("high"))
+    totals = (counts.join(steps, (F.col("page_id") == F.col("from_page")) & _covers())
+              .groupBy("task_id", "from_page", "to_page")
+              .agg(F.sum(F.when(moved, F.col("n"))).alias("transitions"), F.sum("n").alias("visits")))
+    return totals.filter("transitions > 0").withColumn("rate_pct", percent("transitions", "visits"))
+
+
+def page_avg_dwell_by_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per task with usable bounds, the mean page dwell over its range."""
     bounds = task_bounds(parse_analysis_tasks(tasks))
-    tagged = actions_per_task(actions, bounds)
-    dwell = page_dwell_times(tagged, profile, by=("task_id",))
-    return integer_mean(dwell, ["task_id", "page_id"], "dwell_ms", "avg_dwell_ms").select(
-        "task_id", "page_id", "avg_dwell_ms", "samples")
+    sliced = with_slice(with_slice(dwell_times(actions), bounds), bounds, "next_action_ts", "next_slice")
+    sums = sliced.groupBy("slice", "next_slice", "page_id").agg(
+        F.sum(F.col("dwell_ms") * F.col("times")).alias("ms"), F.sum("times").alias("times"))
+    return (sums.join(bounds, _covers() & (F.col("next_slice") < F.col("high"))).groupBy("task_id", "page_id")
+            .agg(F.expr("sum(ms) div sum(times)").alias("avg_dwell_ms"), F.sum("times").alias("samples")))
 
 
 # ---------------------------------------------------------------- jobs
@@ -142,18 +155,16 @@ def parse_analysis_tasks_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_top10_by_task_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_top10_by_task(load_actions(spark, base)[0], read_tasks(spark, base))
+    return category_top10_by_task(load_actions(spark, base), read_tasks(spark, base))
 
 
 def category_top10_sessions_by_task_job(spark: SparkSession, base: str) -> DataFrame:
-    return category_top10_sessions_by_task(load_actions(spark, base)[0], read_tasks(spark, base))
+    return category_top10_sessions_by_task(load_actions(spark, base), read_tasks(spark, base))
 
 
 def page_flow_conversion_by_task_job(spark: SparkSession, base: str) -> DataFrame:
-    actions, profile = load_actions(spark, base)
-    return page_flow_conversion_by_task(actions, read_tasks(spark, base), profile)
+    return page_flow_conversion_by_task(load_actions(spark, base), read_tasks(spark, base))
 
 
 def page_avg_dwell_by_task_job(spark: SparkSession, base: str) -> DataFrame:
-    actions, profile = load_actions(spark, base)
-    return page_avg_dwell_by_task(actions, read_tasks(spark, base), profile)
+    return page_avg_dwell_by_task(load_actions(spark, base), read_tasks(spark, base))

@@ -14,7 +14,7 @@ from clickpath.sources import read_ad_feed
 
 def test_category_distinct_users_within_five_percent(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    actions, _ = load_actions(spark, base)
+    actions = load_actions(spark, base)
     approx = {r["category_id"]: r["distinct_users"] for r in categories.category_distinct_users_approx(actions).collect()}
     exact = {r[0]: r[1] for r in filter_clicks(actions).groupBy(F.col("click_category_id").cast("string"))
              .agg(F.countDistinct("user_id")).collect()}
@@ -34,11 +34,11 @@ def test_area_distinct_users_within_five_percent(spark, data_dir):
 
 def test_median_dwell_rank_within_one_percent(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    actions, profile = load_actions(spark, base)
+    actions = load_actions(spark, base)
     medians = {r["page_id"]: (r["samples"], r["median_dwell_ms"])
-               for r in pages.page_dwell_median_approx(actions, profile).collect()}
+               for r in pages.page_dwell_median_approx(actions).collect()}
     samples = {}
-    for r in pages.page_dwell_times(actions, profile).select("page_id", "dwell_ms").collect():
+    for r in pages.page_dwell_times(actions).select("page_id", "dwell_ms").collect():
         samples.setdefault(r[0], []).append(r[1])
     assert medians.keys() == samples.keys()
     for page, values in samples.items():

@@ -27,11 +27,9 @@ def test_feed_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<line:string,src_partition:int,src_offset:bigint>" in plan
 
 
-def test_action_profile_scan_is_narrow(spark, data_dir):
-    from clickpath.operators.actions import timed_actions
-    from clickpath.sources import read_actions
-    df = timed_actions(read_actions(spark, os.path.join(data_dir, "sf0.001")))
-    assert "ReadSchema: struct<session_id:string,action_time:string>" in _plan(df)
+def test_time_bounds_reach_the_scan(spark, data_dir):
+    df = pages.page_avg_dwell_job(spark, os.path.join(data_dir, "sf0.001"), "2026-03-08", "2026-03-14")
+    assert "GreaterThanOrEqual(action_time,2026-03-08 00:00:00)" in _plan(df)
 
 
 def test_session_plans_stay_in_the_jvm(spark, data_dir):
@@ -40,15 +38,3 @@ def test_session_plans_stay_in_the_jvm(spark, data_dir):
                pages.page_flow_funnel_job(spark, base)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-
-
-def test_split_sessions_join_their_piece_table_by_broadcast(spark, data_dir):
-    from clickpath.operators.actions import timed_actions, valid_actions
-    from clickpath.operators.sessions import with_next_action
-    from clickpath.sources import read_actions
-    raw = read_actions(spark, os.path.join(data_dir, "sf0.001"))
-    moved = with_next_action(valid_actions(raw), profile=timed_actions(raw), rows_per_piece=50)
-    moved.collect()
-    plan = _plan(moved)
-    assert "BroadcastHashJoin" in plan
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan

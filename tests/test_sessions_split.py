@@ -1,65 +1,48 @@
-"""Cutting large sessions into pieces must not change any session-ordered result."""
+"""Session order with repeated moments, over midnight, and through long flows."""
 
+import datetime as dt
 import os
 
-from clickpath.operators.actions import timed_actions, valid_actions
-from clickpath.operators.sessions import with_next_action, with_session_seq
+from clickpath.operators.sessions import session_moments, session_moves, with_session_seq
 from clickpath.plans import pages
-from clickpath.sources import read_actions
-from oracle_compare import normalize
+from clickpath.plans.common import load_actions
 
+# Made-up actions: a burst on one page, midnight, and a day without actions.
+ROWS = [("s", "2026-01-01 23:59:58", 5)] * 3 + [
+    ("s", "2026-01-01 23:59:58", 6), ("s", "2026-01-02 00:00:01", 5), ("s", "2026-01-04 10:00:00", 7), ("t", "2026-01-02 08:00:00", 1)]
 
-def _load(spark, data_dir):
-    raw = read_actions(spark, os.path.join(data_dir, "sf0.001"))
-    return valid_actions(raw), timed_actions(raw)
 
+def _frame(spark, rows=ROWS):
+    return spark.createDataFrame([(s, dt.datetime.fromisoformat(t), p) for s, t, p in rows],
+                                 "session_id string, action_ts timestamp_ntz, page_id bigint")
 
-def test_next_action_same_when_split(spark, data_dir):
-    actions, profile = _load(spark, data_dir)
-    cols = ["session_id", "page_id", "action_ts", "next_page_id", "next_action_ts"]
-    whole = with_next_action(actions, profile=profile).select(*cols).collect()
-    split = with_next_action(actions, profile=profile, rows_per_piece=20).select(*cols).collect()
-    assert normalize(whole) == normalize(split)
 
+def test_moves(spark):
+    got = {(r["session_id"], r["page_id"], r["action_ts"].day, r["next_page_id"], r["times"]) for r in session_moves(_frame(spark)).collect()}
+    assert got == {("s", 5, 1, 5, 2), ("s", 5, 1, 6, 1), ("s", 6, 1, 5, 1), ("s", 5, 2, 7, 1), ("s", 7, 4, None, 1), ("t", 1, 2, None, 1)}
 
-def test_sequence_same_when_split(spark, data_dir):
-    actions, profile = _load(spark, data_dir)
-    cols = ["session_id", "seq", "action_ts", "page_id"]
-    whole = with_session_seq(actions, profile=profile).select(*cols).collect()
-    split = with_session_seq(actions, profile=profile, rows_per_piece=15).select(*cols).collect()
-    assert normalize(whole) == normalize(split)
 
+def test_sequence_runs_over_days(spark):
+    got = sorted((r["session_id"], r["seq"], r["page_id"]) for r in with_session_seq(_frame(spark)).collect())
+    assert got == [("s", 1, 5), ("s", 2, 5), ("s", 3, 5), ("s", 4, 6), ("s", 5, 5), ("s", 6, 7), ("t", 1, 1)]
 
-def test_funnel_and_dwell_same_when_split(spark, data_dir):
-    actions, profile = _load(spark, data_dir)
-    spark.conf.set("spark.clickpath.session.rowsPerPiece", "25")
-    try:
-        funnel_split = pages.page_flow_funnel(actions, profile=profile).collect()
-        dwell_split = pages.page_avg_dwell(actions, profile=profile).collect()
-    finally:
-        spark.conf.unset("spark.clickpath.session.rowsPerPiece")
-    assert normalize(funnel_split) == normalize(pages.page_flow_funnel(actions, profile=profile).collect())
-    assert normalize(dwell_split) == normalize(pages.page_avg_dwell(actions, profile=profile).collect())
 
+def test_a_burst_is_one_row(spark):
+    """9,000 actions of a made-up crawler in one second."""
+    burst = spark.range(9000).selectExpr("'c' session_id", "timestamp_ntz'2026-01-01 00:00:00' action_ts", "id % 3 page_id")
+    assert session_moments(burst).count() == 3
+    assert {r["page_id"]: (r["samples"], r["avg_dwell_ms"]) for r in pages.page_avg_dwell(burst).collect()} == {0: (3000, 0), 1: (3000, 0), 2: (2999, 0)}
 
-def test_funnel_never_rises(spark, data_dir):
-    actions, profile = _load(spark, data_dir)
-    counts = [r["sessions"] for r in sorted(pages.page_flow_funnel(actions, profile=profile).collect(),
-                                            key=lambda r: r["step"])]
-    assert counts == sorted(counts, reverse=True)
+
+def test_funnel_follows_a_long_flow(spark):
+    """One made-up session walks 70 pages, another leaves after 2."""
+    walk = [("a", f"2026-01-01 10:{i // 60:02}:{i % 60:02}", i % 35) for i in range(70)]
+    out = pages.page_flow_funnel(_frame(spark, walk + [("b", "2026-01-01 10:00:00", 0), ("b", "2026-01-01 10:00:01", 1)]),
+                                 [i % 35 for i in range(70)])
+    assert [r["sessions"] for r in out.orderBy("step").collect()] == [2, 2] + [1] * 68
 
 
-def test_task_windows_same_when_split(spark, data_dir):
-    from clickpath.plans import tasks
-    from clickpath.sources import read_tasks
-    actions, profile = _load(spark, data_dir)
-    task_table = read_tasks(spark, os.path.join(data_dir, "sf0.001"))
-    whole = tasks.page_avg_dwell_by_task(actions, task_table, profile).collect()
-    spark.conf.set("spark.clickpath.session.rowsPerPiece", "25")
-    try:
-        split = tasks.page_avg_dwell_by_task(actions, task_table, profile).collect()
-        conv_split = tasks.page_flow_conversion_by_task(actions, task_table, profile).collect()
-    finally:
-        spark.conf.unset("spark.clickpath.session.rowsPerPiece")
-    assert normalize(whole) == normalize(split)
-    assert normalize(conv_split) == normalize(tasks.page_flow_conversion_by_task(actions, task_table, profile).collect())
+def test_funnel_never_rises(spark, data_dir):
+    actions = load_actions(spark, os.path.join(data_dir, "sf0.001"))
+    counts = [r["sessions"] for r in pages.page_flow_funnel(actions).orderBy("step").collect()]
+    assert counts == sorted(counts, reverse=True)
