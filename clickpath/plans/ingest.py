@@ -57,13 +57,13 @@ def action_log_quality_by_day(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _job_database(spark: SparkSession, database: str) -> str:
+def job_database(spark: SparkSession, database: str) -> str:
     ensure_database(spark, database, scratch_path(spark, f"{database}-tables"))
     return database
 
 
 def ingest_action_log_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return ingest_action_log(read_actions(spark, base), _job_database(spark, database)).select(
+    return ingest_action_log(read_actions(spark, base), job_database(spark, database)).select(
         "day", "user_id", "session_id", "page_id", "action_ts", "search_keyword", "click_category_id",
         "click_product_id", *LIST_COLUMNS, "city_id")
 
@@ -77,15 +77,15 @@ def action_log_quality_by_day_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replace_user_info_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return replace_table(read_users(spark, base).distinct(), "user_info", _job_database(spark, database))
+    return replace_table(read_users(spark, base).distinct(), "user_info", job_database(spark, database))
 
 
 def replace_product_info_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return replace_table(read_products(spark, base).distinct(), "product_info", _job_database(spark, database))
+    return replace_table(read_products(spark, base).distinct(), "product_info", job_database(spark, database))
 
 
 def replace_city_info_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return replace_table(read_cities(spark, base).distinct(), "city_info", _job_database(spark, database))
+    return replace_table(read_cities(spark, base).distinct(), "city_info", job_database(spark, database))
 
 
 def filter_time_range_job(spark: SparkSession, base: str, start: str | None = "2026-03-08",

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpath import schemas
 
@@ -53,7 +54,7 @@ def read_tasks(spark: SparkSession, base: str, name: str = "analysis_tasks") ->
 
 
 def scan_actions(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
-    """The action log from a catalog table, bound to the declared columns and types."""
-    name = f"{database}.{table}" if database else table
-    df = spark.table(name)
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.ACTIONS.fields])
+    """Valid actions from the cleaned log in the catalog, in the form that every analysis takes."""
+    lists = [F.array_join(c, ",").alias(c) for c in schemas.LIST_COLUMNS]
+    return spark.table(f"{database}.{table}" if database else table).select(
+        "session_id", "user_id", "page_id", "action_ts", "search_keyword", "click_category_id", "click_product_id", *lists, "city_id")

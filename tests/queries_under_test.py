@@ -1,6 +1,6 @@
 """The jobs whose results DuckDB SQL states, by query name."""
 
-from clickpath.plans import ads, categories, ingest, pages, tasks
+from clickpath.plans import ads, attribution, categories, ingest, pages, tasks, visitors
 from clickpath.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -63,4 +63,8 @@ JOBS = {
     "ad_click_burst_peaks": ads.ad_click_burst_peaks_job,
     "ad_running_top3_per_batch": ads.ad_running_top3_per_batch_job,
     "late_click_daily_counts_bounded": ads.late_click_daily_counts_bounded_job,
+    "user_retention_by_cohort": visitors.user_retention_by_cohort_job,
+    "also_viewed_products": visitors.also_viewed_products_job,
+    "session_gap_split": visitors.session_gap_split_job,
+    "ad_order_attribution": attribution.ad_order_attribution_job,
 }
