@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickpath.functions import floor_ms, mmss_label, ranking_to_json, to_key_value
 from clickpath.operators import blacklist as bl
 from clickpath.operators.clicks import (
+    BATCH_MS,
     ad_click_rejects,
     distinct_records,
     to_feed_lines,
@@ -268,22 +269,34 @@ def ad_running_top3_per_batch(clicks: DataFrame, k: int = 3) -> DataFrame:
     return rank_batches(bl.batch_counts(clicks, ["day", "area", "adid"]), k)
 
 
+def earlier_maxima(maxima: DataFrame) -> DataFrame:
+    """Per feed batch, the latest click time of all smaller batches (null for the first).
+
+    Batches are ordered within a day; only one row per day meets in one task.
+    """
+    dated = maxima.withColumn("on", F.floor(F.col("batch_id") * BATCH_MS / DAY_MS))
+    before = (Window.unboundedPreceding, -1)
+    days = dated.groupBy("on").agg(F.max("max_ms").alias("day_max")).select(
+        "on", F.max("day_max").over(Window.orderBy("on").rowsBetween(*before)).alias("earlier_days"))
+    in_day = F.max("max_ms").over(Window.partitionBy("on").orderBy("batch_id").rowsBetween(*before))
+    return dated.withColumn("in_day", in_day).join(days, "on").select(
+        "batch_id", F.greatest("in_day", "earlier_days").alias("seen_ms"))
+
+
 def bounded_batch_counts(clicks: DataFrame, lateness_seconds: int = 7200,
-                         prior_max_ms: int | None = None) -> tuple[DataFrame, DataFrame]:
+                         stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-batch (day, area, city, ad) counts of the clicks a bounded-lateness job keeps.
 
-    The watermark of a batch is the latest click time of all earlier batches
-    (and ``prior_max_ms``, the latest before these batches) minus the
-    lateness; a click is dropped when its day ends at or before it.  Returns
-    the kept counts and the latest click time per batch, one small row each.
+    The watermark of a batch is the latest click time of all smaller batches,
+    those in ``stored`` (batch_id, max_ms) included, minus the lateness; a click
+    is dropped when its day ends at or before it.  A batch that arrives in parts
+    never meets its own maximum.  Returns the kept counts and the latest click
+    time per batch, one small row each.
     """
     batched = with_batch_id(clicks).withColumn("ms", F.unix_millis("click_ts"))
     latest = batched.groupBy("batch_id").agg(F.max("ms").alias("max_ms"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("max_ms").over(earlier)
-    if prior_max_ms is not None:
-        seen = F.greatest(F.coalesce(seen, F.lit(prior_max_ms)), F.lit(prior_max_ms))
-    marks = latest.select("batch_id", (seen - F.lit(lateness_seconds * SECOND_MS)).alias("watermark_ms"))
+    known = latest if stored is None else latest.unionByName(stored).groupBy("batch_id").agg(F.max("max_ms").alias("max_ms"))
+    marks = earlier_maxima(known).select("batch_id", (F.col("seen_ms") - lateness_seconds * SECOND_MS).alias("watermark_ms"))
     counts = batched.groupBy("batch_id", "day", "area", "city", "adid").agg(F.count(F.lit(1)).alias("n"))
     day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MS)
     kept = counts.join(marks, "batch_id", "left").filter(
@@ -292,16 +305,28 @@ def bounded_batch_counts(clicks: DataFrame, lateness_seconds: int = 7200,
 
 
 def late_click_daily_counts_bounded(clicks: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
-    """Daily area-city-ad counts that drop clicks for days the watermark has closed.
-
-    The per-batch maxima form one small row per batch; their running maximum
-    is the only unpartitioned window, over at most one row per 5 seconds.
-    """
+    """Daily area-city-ad counts that drop clicks for days the watermark has closed."""
     kept, _ = bounded_batch_counts(clicks, lateness_seconds)
     return (kept.groupBy("day", "area", "city", "adid")
             .agg(F.sum("n").cast("long").alias("click_count")))
 
 
+def arrival_counts(clicks: DataFrame, slide_ms: int = 10_000) -> DataFrame:
+    """Clicks per slide of arrival time and bucket of click time, both of ``slide_ms``."""
+    return _count(clicks.select(floor_ms(F.unix_millis("arrival_ts"), slide_ms).alias("arrival_ms"),
+                                floor_ms(F.unix_millis("click_ts"), slide_ms).alias("bucket_ms")), ["arrival_ms", "bucket_ms"])
+
+
+def live_trend(arrivals: DataFrame, slide_ms: int = 10_000, slides: int = 6) -> DataFrame:
+    """For every slide, the clicks that arrived in the last ``slides`` of them, per bucket of click time, newest first."""
+    ends = F.sequence(F.col("arrival_ms") + slide_ms, F.col("arrival_ms") + slides * slide_ms, F.lit(slide_ms))
+    counts = (arrivals.select(F.explode(ends).alias("end_ms"), "bucket_ms", "click_count")
+              .groupBy("end_ms", "bucket_ms").agg(F.sum("click_count").alias("click_count")))
+    newest = Window.partitionBy("end_ms").orderBy(F.desc("bucket_ms"))
+    return counts.select(F.timestamp_millis("end_ms").alias("slide_end"), F.row_number().over(newest).alias("rank"),
+                         F.timestamp_millis("bucket_ms").alias("bucket_start"), mmss_label("bucket_ms").alias("label"), "click_count")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _clicks(spark: SparkSession, base: str, keep_epoch: bool = False) -> DataFrame:

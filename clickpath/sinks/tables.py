@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _qualified(table: str, database: str | None) -> str:
@@ -30,6 +31,8 @@ def replace_table(df: DataFrame, table: str, database: str | None = None,
         ensure_database(spark, database)
     name = _qualified(table, database)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if partition_by:  # few files for each value, and several tasks for a large one
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions import floor_ms, mmss_label
@@ -246,7 +246,6 @@ class RunningTopSink:
         # A feed batch split over two micro-batches is ranked again by the
         # later one, whose totals include the earlier part; keep that ranking.
         latest = self.rankings.increments()
-        from pyspark.sql import Window
         w = Window.partitionBy("batch_id", "day", "area")
         return (latest.withColumn("_last", F.max("epoch").over(w)).filter(F.col("epoch") == F.col("_last"))
                 .select("batch_id", "day", "area", "rank", "adid", "click_count"))
@@ -271,16 +270,14 @@ class BoundedDailyCountSink:
         self.maxima = BatchDeltas(spark, os.path.join(root, "batch_maxima"), "batch_id long, max_ms long",
                                   compact_every)
 
-    def _prior_max(self, before: int | None = None):
-        return self.maxima.totals([], "max_ms", before, how="max").first()[0]
-
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         from clickpath.plans.ads import bounded_batch_counts
         clicks = _clicks_of(batch).persist()
-        kept, latest = bounded_batch_counts(clicks, self.lateness, self._prior_max(before=epoch))
+        kept, latest = bounded_batch_counts(clicks, self.lateness, 
+                                            self.maxima.totals(["batch_id"], "max_ms", epoch, how="max"))
         self.counts.write(kept, epoch)
         self.maxima.write(latest, epoch)
-        self.maxima.maybe_compact([], "max_ms", epoch, how="max")
+        self.maxima.maybe_compact(["batch_id"], "max_ms", epoch, how="max")
         clicks.unpersist()
 
     def result(self) -> DataFrame:
@@ -288,7 +285,7 @@ class BoundedDailyCountSink:
                 .agg(F.sum("n").cast("long").alias("click_count")))
 
     def open_counts(self) -> DataFrame:
-        top = self._prior_max()
+        top = self.maxima.totals(["batch_id"], "max_ms", how="max").agg(F.max("max_ms")).first()[0]
         if top is None:
             return self.result().limit(0)
         watermark = top - self.lateness * 1_000
@@ -296,6 +293,32 @@ class BoundedDailyCountSink:
         return self.result().filter(day_end > F.lit(watermark))
 
 
+class LiveTrendSink:
+    """After every micro-batch, publishes the whole trend of each slide that the batch adds to."""
+
+    KEYS = ["arrival_ms", "bucket_ms"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.arrivals = BatchDeltas(spark, os.path.join(root, "arrivals"), "arrival_ms long, bucket_ms long, click_count long")
+        self.published = BatchDeltas(spark, os.path.join(root, "trend"), "slide_end timestamp, rank int, "
+                                     "bucket_start timestamp, label string, click_count long")
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        from clickpath.plans.ads import arrival_counts, live_trend
+        self.arrivals.write(arrival_counts(_clicks_of(batch)), epoch)
+        new = self.arrivals.increments(before=epoch + 1).filter(F.col("epoch") == epoch)
+        first = new.agg(F.min("arrival_ms")).first()[0]
+        # A slide covers a minute, so nothing that arrived a minute before this batch can share one with it.
+        recent = self.arrivals.totals(self.KEYS, "click_count", before=epoch + 1).filter(F.col("arrival_ms") > (first or 0) - 60_000)
+        touched = live_trend(new).select("slide_end").distinct()
+        self.published.write(live_trend(recent).join(touched, "slide_end", "left_semi").orderBy("slide_end", "rank"), epoch)
+
+    def result(self) -> DataFrame:
+        """Each slide as last published."""
+        latest = F.max("epoch").over(Window.partitionBy("slide_end"))
+        return self.published.increments().withColumn("latest", latest).filter("epoch = latest").drop("epoch", "latest")
+
+
 def read_blacklist(store: MemberSet) -> DataFrame:
     """The users currently on a stored blacklist."""
     return store.members().select("userid").distinct()
@@ -395,3 +418,10 @@ def drop_manual_blocked_clicks_stream_job(spark: SparkSession, base: str) -> Dat
     filt = ManualBlockFilter(spark, root, lambda: read_blocklist(spark, base))
     run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), filt, os.path.join(root, "_checkpoint"))
     return filt.kept.increments().drop("epoch")
+
+
+def ad_click_trend_live_job(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "ad_click_trend_live")
+    sink = LiveTrendSink(spark, root)
+    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    return sink.result()

@@ -67,4 +67,5 @@ JOBS = {
     "also_viewed_products": visitors.also_viewed_products_job,
     "session_gap_split": visitors.session_gap_split_job,
     "ad_order_attribution": attribution.ad_order_attribution_job,
+    "ad_click_trend_live": stream_jobs.ad_click_trend_live_job,
 }

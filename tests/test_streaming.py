@@ -140,3 +140,16 @@ def test_compacted_stores_give_the_same_answers(spark, data_dir, scratch):
     assert normalize(gate.blacklist().collect()) == normalize(ads.ad_blacklist(clicks, 3).collect())
     assert normalize(top.result().collect()) == normalize(ads.ad_running_top3_per_batch(clicks).collect())
     assert normalize(late.result().collect()) == normalize(ads.late_click_daily_counts_bounded(clicks).collect())
+
+
+def test_a_feed_batch_in_two_parts_has_one_watermark(spark, scratch):
+    """Made-up clicks: both arrive within five seconds, the first two days ahead of the second."""
+    from clickpath.streaming.jobs import BoundedDailyCountSink
+    arrival = "timestamp_millis(1514900000000)"
+    parts = [spark.sql(f"SELECT {arrival} arrival_ts, timestamp_millis({ms}) click_ts, date'{day}' day, 'a' area, 'c' city, '1' adid, "
+                       "'u' userid, 0 src_partition, 0L src_offset, string(null) reason")
+             for ms, day in ((1514900000000, "2018-01-02"), (1514700000000, "2017-12-31"))]
+    sink = BoundedDailyCountSink(spark, os.path.join(scratch, "parts"))
+    for epoch, part in enumerate(parts):
+        sink(part, epoch)
+    assert sink.result().count() == 2
