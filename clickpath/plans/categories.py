@@ -21,7 +21,7 @@ from clickpath.operators.actions import (
     touched_products,
 )
 from clickpath.operators.ranking import top_k, top_n_per_group
-from clickpath.plans.common import UNNAMED_TASK, load_actions
+from clickpath.plans.common import DEFAULT_DATABASE, UNNAMED_TASK, job_database, keep_result, load_actions
 from clickpath.sources import read_cities, read_products, read_users
 
 
@@ -176,16 +176,19 @@ def area_product_top3(actions: DataFrame, cities: DataFrame, products: DataFrame
 # ---------------------------------------------------------------- jobs
 
 def category_top10_job(spark: SparkSession, base: str, start: str | None = None,
-                       end: str | None = None, k: int = 10, task_id: str = UNNAMED_TASK) -> DataFrame:
-    actions = load_actions(spark, base)
-    return category_top10(actions, start, end, k, task_id)
+                       end: str | None = None, k: int = 10, task_id: str = UNNAMED_TASK,
+                       database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Rank the categories and append the run's rows to ``category_top10``."""
+    result = category_top10(load_actions(spark, base), start, end, k, task_id)
+    return keep_result(result, "category_top10", job_database(spark, database))
 
 
 def category_top10_sessions_job(spark: SparkSession, base: str, start: str | None = None,
                                 end: str | None = None, k: int = 10, n: int = 10,
-                                task_id: str = UNNAMED_TASK) -> DataFrame:
-    actions = load_actions(spark, base)
-    return category_top10_sessions(actions, start, end, k, n, task_id)
+                                task_id: str = UNNAMED_TASK, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Rank the sessions and append the run's rows to ``category_top10_session_count``."""
+    result = category_top10_sessions(load_actions(spark, base), start, end, k, n, task_id)
+    return keep_result(result, "category_top10_session_count", job_database(spark, database))
 
 
 def category_action_counts_job(spark: SparkSession, base: str) -> DataFrame:

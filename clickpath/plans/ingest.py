@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from clickpath.functions import nullif_sentinel, parse_strict_time, split_ids
 from clickpath.operators.actions import rejected_actions, valid_actions
+from clickpath.plans.common import DEFAULT_DATABASE, job_database
 from clickpath.schemas import LIST_COLUMNS
-from clickpath.session import scratch_path
-from clickpath.sinks import ensure_database, replace_table
+from clickpath.sinks import replace_table
 from clickpath.sources import read_actions, read_cities, read_products, read_users
 
-DEFAULT_DATABASE = "clickpath"
-
 
 def clean_actions(raw: DataFrame) -> DataFrame:
     """Valid actions typed for analysis: day as a date, parsed time, -1 ids as
@@ -57,11 +55,6 @@ def action_log_quality_by_day(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def job_database(spark: SparkSession, database: str) -> str:
-    ensure_database(spark, database, scratch_path(spark, f"{database}-tables"))
-    return database
-
-
 def ingest_action_log_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     return ingest_action_log(read_actions(spark, base), job_database(spark, database)).select(
         "day", "user_id", "session_id", "page_id", "action_ts", "search_keyword", "click_category_id",

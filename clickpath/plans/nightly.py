@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.plans import tasks as by_task
-from clickpath.plans.ingest import DEFAULT_DATABASE, ingest_action_log, job_database
-from clickpath.session import scratch_path
-from clickpath.sinks import append_table
+from clickpath.plans.common import DEFAULT_DATABASE, job_database, keep_result
+from clickpath.plans.ingest import ingest_action_log
 from clickpath.sources import read_actions, read_tasks, scan_actions
 
 #: Each analysis with the table its rows are appended to.
@@ -33,10 +32,7 @@ def nightly_analysis_run(raw: DataFrame, tasks: DataFrame, database: str = DEFAU
     parsed = by_task.parse_analysis_tasks(tasks)
     reports = []
     for name, (analysis, table) in ANALYSES.items():
-        path = scratch_path(spark, f"nightly-{name}")
-        analysis(actions, tasks).write.parquet(path)
-        rows = spark.read.parquet(path)
-        append_table(rows, table, database)
+        rows = keep_result(analysis(actions, tasks), table, database)
         runnable = by_task.task_bounds(parsed, need_flow=name == "page_flow_conversion").select("task_id", F.lit("done").alias("status"))
         written = rows.groupBy("task_id").agg(F.count("*").alias("rows_written"))
         reports.append(tasks.select("task_id").join(runnable, "task_id", "left").join(written, "task_id", "left").select(

@@ -13,7 +13,7 @@ from clickpath.functions import millis_between, percent
 from clickpath.operators.actions import filter_pages, filter_time_range, parse_page_list
 from clickpath.operators.ranking import top_k
 from clickpath.operators.sessions import repeated, session_moves, with_session_seq
-from clickpath.plans.common import UNNAMED_TASK, load_actions
+from clickpath.plans.common import DEFAULT_DATABASE, UNNAMED_TASK, job_database, keep_result, load_actions
 
 def page_visits(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Actions of every kind per page, including each session's last."""
@@ -183,8 +183,10 @@ def page_dwell_median_approx_job(spark: SparkSession, base: str) -> DataFrame:
 
 def page_flow_conversion_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7",
                              start: str | None = None, end: str | None = None,
-                             task_id: str = UNNAMED_TASK) -> DataFrame:
-    return page_flow_conversion(load_actions(spark, base), flow, start, end, False, task_id)
+                             task_id: str = UNNAMED_TASK, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Measure the flow and append the run's rows to ``page_flow_conversion``."""
+    result = page_flow_conversion(load_actions(spark, base), flow, start, end, False, task_id)
+    return keep_result(result, "page_flow_conversion", job_database(spark, database))
 
 
 def page_flow_conversion_reversed_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7",

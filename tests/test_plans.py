@@ -3,6 +3,7 @@
 import os
 
 from clickpath.plans import ads, categories, pages
+from clickpath.plans.common import load_actions
 
 
 def _plan(df):
@@ -14,7 +15,7 @@ def _optimized(df):
 
 
 def test_top_sessions_uses_group_limit_and_broadcast(spark, data_dir):
-    df = categories.category_top10_sessions_job(spark, os.path.join(data_dir, "sf0.001"))
+    df = categories.category_top10_sessions(load_actions(spark, os.path.join(data_dir, "sf0.001")))
     plan = _plan(df)
     assert "WindowGroupLimit" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
@@ -34,7 +35,7 @@ def test_time_bounds_reach_the_scan(spark, data_dir):
 
 def test_session_plans_stay_in_the_jvm(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
-    for df in (pages.page_avg_dwell_job(spark, base), pages.page_flow_conversion_job(spark, base),
+    for df in (pages.page_avg_dwell_job(spark, base), pages.page_flow_conversion(load_actions(spark, base)),
                pages.page_flow_funnel_job(spark, base)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan

@@ -2,7 +2,7 @@
 
 import os
 
-from clickpath.plans import nightly, tasks, visitors
+from clickpath.plans import categories, nightly, visitors
 from clickpath.plans.common import load_actions
 from clickpath.sources import read_tasks, scan_actions
 from oracle_compare import normalize
@@ -34,3 +34,10 @@ def test_nightly_run_appends_and_reports(spark, data_dir):
     for name in ("category_top10", "page_flow_conversion"):
         analysis = nightly.ANALYSES[name][0]
         assert normalize(analysis(clean, task_table).collect()) == normalize(analysis(load_actions(spark, base), task_table).collect())
+
+
+def test_each_run_adds_its_rows_to_the_result_table(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    runs = [categories.category_top10_job(spark, base, k=k, task_id=f"run-{k}", database="runs_test") for k in (3, 5)]
+    assert [r.count() for r in runs] == [3, 5]
+    assert spark.table("runs_test.category_top10").groupBy("task_id").count().count() == 2
