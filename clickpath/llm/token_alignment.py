@@ -1,9 +1,9 @@
 """Align the tokens of two tokenizers over the same text.
 
 One tokenizer is byte-level BPE (A), the other a sentencepiece model (B).  Both report
-which characters a token covers.  Where a token ends between two characters, that is its
-end in bytes too.  A character of several bytes can be split over tokens, whose ends then
-follow from the bytes that the vocabulary gives them.  Wherever both tokenizers end a
+which characters a token covers, and where all tokens end between two characters, that
+settles which of them overlap.  Where a character of several bytes is split over tokens, their
+ends follow from the bytes that the vocabulary gives them.  Wherever both tokenizers end a
 token at the same byte, a group of tokens closes; within it, tokens that share bytes are linked.
 
 Neither tokenizer joins characters across a single space between two words, so a text
@@ -19,7 +19,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from clickpath.llm.frames import read_table, slices, stored
 from clickpath.llm.token_ids import shared_definition
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_MEMO_PIECES = 100_000
+_MEMO_PIECES = 120_000
 _ALIGN_PIECES = 5_000
 #: At most this many id pairs, 17 bytes each, are sent to all workers with their counts.
 SHARED_PAIRS = 1_000_000
@@ -45,31 +47,41 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def token_ends(text: str, spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """The byte at which each token ends, from the characters that it covers and, inside a character, from its own bytes."""
-    places, at = [0], 0
-    for char in text:
-        at += len(char.encode())
-        places.append(at)
-    ends, last = [], 0
-    for i, ((start, end), token) in enumerate(zip(spans, tokens)):
-        between = end > start and (i + 1 == len(spans) or spans[i + 1][0] >= end)
-        last = places[end] if between else last + len(token)
-        ends.append(last)
-    return ends
+def token_ends(a_spans: list[tuple[int, int]], a_tokens: list[bytes], b_spans: list[tuple[int, int]], b_tokens: list[bytes]):
+    """Where the tokens of either side end: in characters, or in bytes if one ends inside a character.
+
+    A's tokens name every character they touch; B's only the one that they complete.
+    """
+    a_ends, b_ends = [end for _, end in a_spans], [end for _, end in b_spans]
+    if len(set(b_ends)) == len(b_ends) and a_ends[:-1] == [start for start, _ in a_spans[1:]]:
+        return a_ends, b_ends
+    return list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
 
 
 def aligned_groups(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
-    """Each group as ``a1,a2|b1`` and every link as ``a << 32 | b``, for two covers of the same bytes."""
-    groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    while i < len(a_ids):
-        links.append(a_ids[i] << 32 | b_ids[j])
+    """Each group as ``a1,a2|b1`` and every link as ``a << 32 | b``, for two covers of the same text."""
+    if a_ends == b_ends:
+        return [f"{a}|{b}" for a, b in zip(a_ids, b_ids)], [a << 32 | b for a, b in zip(a_ids, b_ids)]
+    groups, links, i, j, n, a, b = [], [], 0, 0, len(a_ids), a_ids[0], b_ids[0]
+    own, other = str(a), str(b)
+    while True:
+        links.append(a << 32 | b)
         a_end, b_end = a_ends[i], b_ends[j]
-        i, j = i + (a_end <= b_end), j + (b_end <= a_end)
         if a_end == b_end:
-            groups.append(",".join(map(str, a_ids[first_i:i])) + "|" + ",".join(map(str, b_ids[first_j:j])))
-            first_i, first_j = i, j
-    return groups, links
+            groups.append(own + "|" + other)
+            i, j = i + 1, j + 1
+            if i == n:
+                return groups, links
+            a, b = a_ids[i], b_ids[j]
+            own, other = str(a), str(b)
+        elif a_end < b_end:
+            i += 1
+            a = a_ids[i]
+            own += f",{a}"
+        else:
+            j += 1
+            b = b_ids[j]
+            other += f",{b}"
 
 
 class TokenAligner:
@@ -78,12 +90,14 @@ class TokenAligner:
     def __init__(self, definition: str, model: bytes):
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True  # their strings in a text are plain text
+        self.a_is_exact = self.a.normalizer is None  # byte-level tokens then hold the text's own bytes
         alphabet = byte_level_alphabet()
         self.a_bytes = {i: bytes(map(alphabet.get, token)) for token, i in self.a.get_vocab(with_added_tokens=False).items()
                         if all(c in alphabet for c in token)}
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.memo: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
 
     def _align(self, pieces: list[str]) -> list[tuple | None]:
         """n_a, n_b, n_groups, groups and links of each piece, which starts with a space; None if bytes are lost."""
@@ -92,21 +106,27 @@ class TokenAligner:
             part = pieces[at:at + _ALIGN_PIECES]
             theirs = self.b.encode([p[1:] for p in part], return_type="offset_mapping", num_threads=1)
             for text, a, b in zip(part, self.a.encode_batch(part, add_special_tokens=False), theirs, strict=True):
-                a_tokens, b_tokens, whole = [self.a_bytes[i] for i in a.ids], [self.b_bytes[i] for i in b["ids"]], text.encode()
-                if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-                    out.append(None)
-                    continue
-                # B adds the first space itself, and does not count it as a character.
-                b_spans = [(0 if i == 0 else start + 1, end + 1) for i, (start, end) in enumerate(b["offsets"])]
-                b_spans = [(start, start) if self.b.is_byte(i) else (start, end) for (start, end), i in zip(b_spans, b["ids"])]
-                groups, links = aligned_groups(a.ids, token_ends(text, a.offsets, a_tokens), b["ids"], token_ends(text, b_spans, b_tokens))
-                out.append((len(a.ids), len(b["ids"]), len(groups), ";".join(groups), np.array(links, np.int64).tobytes()))
+                a_ids, spans = a.ids, b["offsets"]
+                if self.a_is_exact and text.isascii() and "".join(b["pieces"]) == text.replace(" ", "▁"):
+                    a_ends, b_ends = [end for _, end in a.offsets], [end for _, end in spans]
+                else:
+                    a_tokens, b_tokens, whole = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b["ids"]], text.encode()
+                    if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
+                        out.append(None)
+                        continue
+                    a_ends, b_ends = token_ends(a.offsets, a_tokens, spans, b_tokens)
+                if b_ends[-1] < a_ends[-1]:  # B adds the first space itself, and does not count it as a character
+                    b_ends = [end + 1 for end in b_ends]
+                groups, links = aligned_groups(a_ids, a_ends, b["ids"], b_ends)
+                out.append((len(a_ids), len(b["ids"]), len(groups), ";".join(groups), array("q", links).tobytes()))
         return out
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """n_a, n_b, n_groups, groups and links of each text; zeros and nothing if it is empty or a tokenizer changes its bytes."""
         cut, memo = [_CUT.split(" " + t) if t else [] for t in texts], self.memo
-        new = list(set().union(*cut).difference(memo))
+        wanted = set().union(*cut).difference(memo)
+        new = list(wanted.difference(self.older))
+        memo.update((p, self.older[p]) for p in wanted.difference(new))
         memo.update(zip(new, self._align(new)))
         out = []
         for text, pieces in zip(texts, cut):
@@ -118,9 +138,8 @@ class TokenAligner:
             else:
                 a, b, n, groups, links = zip(*found)
                 out.append((sum(a), sum(b), sum(n), ";".join(groups), b"".join(links)))
-        if len(memo) > _MEMO_PIECES:  # the early pieces are the frequent ones
-            for piece in new:
-                del memo[piece]
+        if len(memo) > _MEMO_PIECES:  # a piece that is not met again until the next time goes
+            self.memo, self.older = {}, memo
         return out
 
 
