@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,3 +38,22 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+_HELD: dict = {}
+
+
+def held(key: Hashable, build: Callable):
+    """What ``build`` makes, kept in this Python worker for later tasks that ask for the same key.
+
+    A worker serves many operators in turn and holds one such object at a time.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = build()
+    return _HELD[key]
+
+
+def free_held() -> None:
+    """Give back what an earlier operator keeps in this worker; for tasks that need the memory themselves."""
+    _HELD.clear()

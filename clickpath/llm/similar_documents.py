@@ -31,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import read_table, slices, stored
+from clickpath.llm.frames import free_held, read_table, slices, stored
 from clickpath.llm.word_hashes import run_hashes, word_hashes
 
 ORDER_CELLS = 1 << 22
@@ -66,6 +66,7 @@ def bit_sketch(ngrams: np.ndarray) -> np.ndarray:
 def _profile(docs: DataFrame, size: int) -> DataFrame:
     """A row per document (doc, n, key, bits) and, in the same pass, each partition's counts of n-grams by cell."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_held()
         cells, names = np.zeros(ORDER_CELLS, np.uint32), ["doc", "n", "key", "bits", "stripe", "counts"]
         for batch in slices(batches):
             sets = [ngram_set(t, size) for t in batch.column("text").to_pylist()]
@@ -100,6 +101,7 @@ def _frequency_levels(profile: DataFrame) -> np.ndarray:
 def _prefixes(docs: DataFrame, size: int, percent: int, levels) -> DataFrame:
     """region (an n-gram), key, n and place of every n-gram in a set's prefix."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_held()
         level = levels.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

@@ -16,7 +16,6 @@ to all workers, and only links beyond those are joined with their counts.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from array import array
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clickpath.llm.frames import read_table, slices, stored
+from clickpath.llm.frames import held, read_table, slices, stored
 from clickpath.llm.token_ids import shared_definition
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -143,17 +142,6 @@ class TokenAligner:
         return out
 
 
-_WORKER: dict[str, TokenAligner] = {}
-
-
-def _worker_aligner(definition: str, model: bytes) -> TokenAligner:
-    key = hashlib.sha256(definition.encode() + model).hexdigest()
-    if key not in _WORKER:
-        _WORKER.clear()
-        _WORKER[key] = TokenAligner(definition, model)
-    return _WORKER[key]
-
-
 def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_a, n_b, n_groups, n_links, groups, pairs and times for every row.
 
@@ -168,7 +156,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
         model = spark.sparkContext.broadcast(f.read())
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _worker_aligner(definition.value, model.value)
+        aligner = held(("aligner", hash(definition.value), hash(model.value)), lambda: TokenAligner(definition.value, model.value))
         for batch in slices(batches, 200):
             found = aligner.align(batch.column(1).to_pylist())
             pairs = [np.unique(np.frombuffer(f[4], np.int64), return_counts=True) for f in found]

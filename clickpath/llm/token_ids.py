@@ -13,6 +13,8 @@ from array import array
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from clickpath.llm.frames import held
+
 # A Latin word with the space before it (but for the dotted capital I, which lower-cases
 # to two characters); stops; a single line break.  Anything
 # else runs on to the next single space between two words.
@@ -57,16 +59,9 @@ class TokenEncoder:
         return ids
 
 
-_WORKER: dict[int, TokenEncoder] = {}
-
-
 def worker_encoder(definition: str) -> TokenEncoder:
     """This Python worker's encoder for a tokenizer definition; later tasks reuse what it remembers."""
-    key = hash(definition)
-    if key not in _WORKER:
-        _WORKER.clear()
-        _WORKER[key] = TokenEncoder(definition)
-    return _WORKER[key]
+    return held(("encoder", hash(definition)), lambda: TokenEncoder(definition))
 
 
 def shared_definition(spark: SparkSession, tokenizer_file: str):

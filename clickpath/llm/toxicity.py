@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import fold, read_table, slices
+from clickpath.llm.frames import fold, free_held, read_table, slices
 
 BUCKETS = 1 << 18
 #: Labelled documents the model is fitted on at most.
@@ -137,6 +137,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROW
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(known, "doc")
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_held()
         for batch in slices(batches):
             found = [terms(t) for t in batch.column("text").to_pylist()]
             yield pa.record_batch([pa.array([f.tobytes() for f in found], pa.binary()), batch.column("label").cast(pa.int32())],
