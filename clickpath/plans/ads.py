@@ -50,21 +50,33 @@ def ad_daily_area_counts(city_counts: DataFrame) -> DataFrame:
             .agg(F.sum("click_count").cast("long").alias("click_count")))
 
 
+def rank_areas(area_counts: DataFrame, k: int = 3) -> DataFrame:
+    """Per (day, area) the k ads with the most clicks, ties by ad id as text."""
+    ranked = top_n_per_group(area_counts, ["day", "area"], [F.desc("click_count"), F.asc("adid")], k)
+    return ranked.select("day", "area", "rank", "adid", "click_count")
+
+
 def ad_area_top3(clicks: DataFrame, k: int = 3) -> DataFrame:
     """Per (day, area) the k most-clicked ads, ties by ad id as text."""
-    area = ad_daily_area_counts(ad_daily_city_counts(clicks))
-    ranked = top_n_per_group(area, ["day", "area"], [F.desc("click_count"), F.asc("adid")], k)
-    return ranked.select("day", "area", "rank", "adid", "click_count")
+    return rank_areas(ad_daily_area_counts(ad_daily_city_counts(clicks)), k)
 
 
-def ad_area_top3_json(clicks: DataFrame, k: int = 3) -> DataFrame:
+def top_hash_key():
+    """The key under which a day's rankings are published."""
+    return F.concat(F.lit("top3_ads_per_day:"), F.col("day").cast("string")).alias("hash_key")
+
+
+def rankings_json(ranked: DataFrame) -> DataFrame:
     """Each (day, area) ranking as one compact JSON object of ad to clicks."""
-    ranked = ad_area_top3(clicks, k)
     grouped = ranked.groupBy("day", "area").agg(
         F.collect_list(F.struct("rank", F.col("adid").alias("key"), F.col("click_count").alias("value")))
         .alias("ranked"))
-    return grouped.select(F.concat(F.lit("top3_ads_per_day:"), F.col("day").cast("string")).alias("hash_key"),
-                          "day", "area", ranking_to_json(F.col("ranked")).alias("ads_json"))
+    return grouped.select(top_hash_key(), "day", "area", ranking_to_json(F.col("ranked")).alias("ads_json"))
+
+
+def ad_area_top3_json(clicks: DataFrame, k: int = 3) -> DataFrame:
+    """The k most-clicked ads of each (day, area) as JSON."""
+    return rankings_json(ad_area_top3(clicks, k))
 
 
 def ad_bucket_counts(clicks: DataFrame, bucket_seconds: int = 10) -> DataFrame:
@@ -121,9 +133,20 @@ def ad_click_trend(clicks: DataFrame, length_seconds: int = 60, slide_seconds: i
                        mmss_label(F.col("b")).alias("label"), "click_count")
 
 
-def ad_distinct_users_by_area_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def user_sketches(clicks: DataFrame) -> DataFrame:
+    """A sketch of the distinct users of each (day, area), with a standard error of 0.6 %."""
+    return clicks.groupBy("day", "area").agg(F.hll_sketch_agg("userid", F.lit(15)).alias("users"))
+
+
+def merged_user_sketches(rows: DataFrame) -> DataFrame:
+    """One sketch for each (day, area) from those of several batches."""
+    return rows.groupBy("day", "area").agg(F.hll_union_agg("users").alias("users"), F.max("epoch").alias("epoch"))
+
+
+def ad_distinct_users_by_area_approx(clicks: DataFrame) -> DataFrame:
     """Approximate distinct clicking users per (day, area)."""
-    return clicks.groupBy("day", "area").agg(F.approx_count_distinct("userid", rsd).alias("distinct_users"))
+    merged = merged_user_sketches(user_sketches(clicks).withColumn("epoch", F.lit(0)))
+    return merged.select("day", "area", F.hll_sketch_estimate("users").alias("distinct_users"))
 
 
 def ad_click_burst_peaks(clicks: DataFrame, window_minutes: int = 90) -> DataFrame:
@@ -252,19 +275,29 @@ def _rank_batches(k: int):
 
 def rank_batches(counts: DataFrame, k: int = 3, seed: DataFrame | None = None) -> DataFrame:
     """Top k ads per (day, area) after each batch, from (batch_id, day, area, adid,
-    click_count) increments; ``seed`` holds totals stored before these batches."""
+    click_count) increments; ``seed`` holds totals stored before these batches.
+
+    Every hour of batches is ranked on its own, from each ad's total before it.
+    """
+    hourly = counts.withColumn("hour", F.floor(F.col("batch_id") * BATCH_MS / HOUR_MS))
+    totals = hourly.groupBy("day", "area", "adid", "hour").agg(F.sum("click_count").alias("click_count"))
     if seed is not None:
-        counts = counts.unionByName(seed.select(F.lit(-1).cast("long").alias("batch_id"), "day", "area",
-                                                "adid", "click_count"))
-    return counts.groupBy("day", "area").applyInPandas(_rank_batches(k), TOP_PER_BATCH_SCHEMA)
+        totals = totals.unionByName(seed.select("day", "area", "adid", F.lit(-1).cast("long").alias("hour"), "click_count"))
+    hours = hourly.groupBy("day", "area").agg(F.collect_set("hour").alias("hours"))
+    before = (totals.join(hours, ["day", "area"])
+              .select("day", "area", "adid", "click_count", F.explode(F.filter("hours", lambda h: h > F.col("hour"))).alias("later"))
+              .groupBy("day", "area", "adid", F.col("later").alias("hour")).agg(F.sum("click_count").cast("long").alias("click_count"))
+              .withColumn("batch_id", F.lit(-1).cast("long")))
+    rows = hourly.select("batch_id", "day", "area", "hour", "adid", "click_count").unionByName(before)
+    return rows.groupBy("day", "area", "hour").applyInPandas(_rank_batches(k), TOP_PER_BATCH_SCHEMA)
 
 
 def ad_running_top3_per_batch(clicks: DataFrame, k: int = 3) -> DataFrame:
     """After each batch, the top k ads by running totals of every (day, area) it touched.
 
-    Clicks are pre-aggregated to (batch, day, area, ad) counts; each (day,
+    Clicks are pre-aggregated to (batch, day, area, ad) counts; each hour of a (day,
     area) is then ranked batch after batch.  A group holds at most one row
-    per batch of one day and ad, whatever the click volume.
+    per batch of that hour and ad, whatever the click volume.
     """
     return rank_batches(bl.batch_counts(clicks, ["day", "area", "adid"]), k)
 

@@ -10,6 +10,7 @@ from clickpath.sinks.tables import (
     replace_table,
 )
 from clickpath.sinks.batch_stores import BatchDeltas, KeyedSnapshots, MemberSet
+from clickpath.sinks.day_store import DayStore
 
 __all__ = ["ensure_database", "replace_table", "append_table", "append_jdbc", "publish_lines", "preview",
-           "BatchDeltas", "KeyedSnapshots", "MemberSet"]
+           "BatchDeltas", "KeyedSnapshots", "MemberSet", "DayStore"]

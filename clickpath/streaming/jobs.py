@@ -10,6 +10,7 @@ the final stored result.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,18 +20,20 @@ from clickpath.functions import floor_ms, mmss_label
 from clickpath.operators import blacklist as bl
 from clickpath.schemas import CLICK_COLUMNS
 from clickpath.session import scratch_path
-from clickpath.sinks import BatchDeltas, KeyedSnapshots, MemberSet
+from clickpath.sinks import BatchDeltas, DayStore
+from clickpath.sinks.day_store import MERGE_EVERY, days_of, replaced, summed
 from clickpath.sources import read_blocklist, table_path
 from clickpath.streaming.feed import dedupe_records, parsed_feed, read_feed_files
+from clickpath.streaming.positions import OncePerRecord
 from clickpath.streaming.runner import run_until_done, start_stream
 
 CLICK_SCHEMA = ("src_partition int, src_offset long, arrival_ts timestamp, click_ts timestamp, day date, "
                 "area string, city string, userid string, adid string")
-# Live stores snapshot their totals every this many micro-batches.
+# The feed batches' latest click times are summed up every this many micro-batches.
 COMPACT_EVERY = 50
 REJECT_SCHEMA = "src_partition int, src_offset long, arrival_ts timestamp, line string, reason string"
 DELTA_SCHEMA = "batch_id long, day date, userid string, adid string, click_count long"
-LISTED_SCHEMA = "userid string, listed_batch long"
+LISTED_SCHEMA = "day date, userid string, listed_batch long"
 CITY_COUNT_SCHEMA = "day date, area string, city string, adid string, click_count long"
 
 
@@ -45,6 +48,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, outpu
     return start_stream(stream, handler, checkpoint, output_mode=output_mode)
 
 
+def run_on_feed(spark: SparkSession, feed: DataFrame, handler, root: str, checkpoint: str, available_now: bool = True):
+    """Hand every record of the feed, parsed, to ``handler`` once, however often it is delivered."""
+    return _run(parsed_feed(feed), OncePerRecord(spark, os.path.join(root, "positions"), handler), checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- parsing
 
 class ClickParser:
@@ -64,41 +72,71 @@ class ClickParser:
 
 def run_click_parser(spark, feed: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     parser = ClickParser(spark, root)
-    return _run(parsed_feed(dedupe_records(feed)), parser, checkpoint, available_now), parser
+    return run_on_feed(spark, feed, parser, root, checkpoint, available_now), parser
 
 
 # ---------------------------------------------------------------- running counts
 
 class CityCountSink:
-    """Keeps the running (day, area, city, ad) totals as a keyed snapshot store."""
+    """Keeps the running (day, area, city, ad) totals."""
 
     KEYS = ["day", "area", "city", "adid"]
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = KeyedSnapshots(spark, os.path.join(root, "city_counts"), CITY_COUNT_SCHEMA)
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = MERGE_EVERY):
+        self.store = DayStore(spark, os.path.join(root, "city_counts"), CITY_COUNT_SCHEMA, summed(self.KEYS, "click_count"), merge_every)
 
-    def __call__(self, updates: DataFrame, epoch: int) -> None:
-        self.store.write(updates.select(*self.KEYS, F.col("click_count").cast("long")), epoch)
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        self.store.write(_clicks_of(batch).groupBy(*self.KEYS).agg(F.count(F.lit(1)).alias("click_count")), epoch)
 
     def current(self) -> DataFrame:
-        return self.store.current(self.KEYS)
-
-
-def daily_city_count_stream(feed: DataFrame) -> DataFrame:
-    """Running clicks per (day, area, city, ad); emits changed keys in update mode."""
-    clicks = _clicks_of(parsed_feed(dedupe_records(feed)))
-    return clicks.groupBy("day", "area", "city", "adid").agg(F.count(F.lit(1)).alias("click_count"))
+        return self.store.state()
 
 
 def run_daily_city_counts(spark, feed: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     sink = CityCountSink(spark, root)
-    return _run(daily_city_count_stream(feed), sink, checkpoint, available_now, "update"), sink
+    return run_on_feed(spark, feed, sink, root, checkpoint, available_now), sink
 
 
-def distinct_user_stream(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct clicking users per (day, area)."""
-    clicks = _clicks_of(parsed_feed(dedupe_records(feed)))
-    return clicks.groupBy("day", "area").agg(F.approx_count_distinct("userid", rsd).alias("distinct_users"))
+class AreaTopJsonSink:
+    """After every micro-batch, replaces the JSON ranking of each (day, area) that it touched."""
+
+    KEYS = ["day", "area", "adid"]
+
+    def __init__(self, spark: SparkSession, root: str, k: int = 3, merge_every: int = MERGE_EVERY):
+        self.k = k
+        self.counts = DayStore(spark, os.path.join(root, "area_counts"), "day date, area string, adid string, click_count long",
+                               summed(self.KEYS, "click_count"), merge_every)
+        self.fields = DayStore(spark, os.path.join(root, "area_json"), "day date, area string, ads_json string",
+                               replaced(["day", "area"], "ads_json"), merge_every)
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        from clickpath.plans.ads import rank_areas, rankings_json
+        new = _clicks_of(batch).groupBy(*self.KEYS).agg(F.count(F.lit(1)).alias("click_count")).persist()
+        self.counts.write(new, epoch)
+        touched = new.select("day", "area").distinct()
+        totals = self.counts.state(days_of(new), before=epoch + 1).join(touched, ["day", "area"], "left_semi")
+        self.fields.write(rankings_json(rank_areas(totals, self.k)).select("day", "area", "ads_json"), epoch)
+        new.unpersist()
+
+    def current(self) -> DataFrame:
+        """hash_key, day, area and ads_json of every (day, area) so far."""
+        from clickpath.plans.ads import top_hash_key
+        return self.fields.state().select(top_hash_key(), "day", "area", "ads_json")
+
+
+class DistinctUserSink:
+    """Keeps a sketch of the clicking users of every (day, area)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        from clickpath.plans.ads import merged_user_sketches
+        self.store = DayStore(spark, os.path.join(root, "user_sketches"), "day date, area string, users binary", merged_user_sketches)
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        from clickpath.plans.ads import user_sketches
+        self.store.write(user_sketches(_clicks_of(batch)), epoch)
+
+    def current(self) -> DataFrame:
+        return self.store.state().select("day", "area", F.hll_sketch_estimate("users").alias("distinct_users"))
 
 
 def trend_stream(feed: DataFrame, length: str = "60 seconds", slide: str = "10 seconds",
@@ -118,41 +156,51 @@ def sort_trend(trend: DataFrame) -> DataFrame:
     return trend.orderBy(F.desc("window_end"), F.desc("bucket_start"))
 
 
-def processing_time_trend_stream(feed: DataFrame, bucket_ms: int = 10_000) -> DataFrame:
+class ProcessingTimeTrendSink:
     """The trend as first written: every click of a batch lands in the bucket
     of the wall clock when the batch runs, not of its click time."""
-    clicks = _clicks_of(parsed_feed(dedupe_records(feed)))
-    now = floor_ms(F.unix_millis(F.current_timestamp()), bucket_ms)
-    return (clicks.select(now.alias("bucket_ms"))
-            .groupBy("bucket_ms").agg(F.count(F.lit(1)).alias("click_count"))
-            .select(F.timestamp_millis(F.col("bucket_ms") + F.lit(bucket_ms)).alias("window_end"),
-                    F.timestamp_millis("bucket_ms").alias("bucket_start"),
-                    mmss_label(F.col("bucket_ms")).alias("label"), "click_count"))
+
+    def __init__(self, spark: SparkSession, root: str, bucket_ms: int = 10_000):
+        self.bucket_ms, self.counts = bucket_ms, BatchDeltas(spark, os.path.join(root, "trend"), "bucket_ms long, click_count long")
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        now = floor_ms(F.unix_millis(F.current_timestamp()), self.bucket_ms)
+        self.counts.write(_clicks_of(batch).groupBy(now.alias("bucket_ms")).agg(F.count(F.lit(1)).alias("click_count")), epoch)
+
+    def result(self) -> DataFrame:
+        total = self.counts.increments().groupBy("bucket_ms").agg(F.sum("click_count").cast("long").alias("click_count"))
+        return total.select(F.timestamp_millis(F.col("bucket_ms") + F.lit(self.bucket_ms)).alias("window_end"),
+                            F.timestamp_millis("bucket_ms").alias("bucket_start"), mmss_label(F.col("bucket_ms")).alias("label"), "click_count")
 
 
 # ---------------------------------------------------------------- blacklist gate
 
+def first_listed(rows: DataFrame) -> DataFrame:
+    """Merges listed users: each once, with the feed batch that listed them first."""
+    return rows.groupBy("day", "userid").agg(F.min("listed_batch").alias("listed_batch"), F.max("epoch").alias("epoch"))
+
+
 class BlacklistGate:
     """The feedback blacklist, one micro-batch at a time.
 
-    State lives in two replay-safe stores: accepted click increments per
+    State lives in two replay-safe stores by day: accepted click increments per
     (batch, day, user, ad), and listed users with the feed batch that listed
-    them.  A micro-batch reads both as they stood before it, counts its
+    them.  A micro-batch reads its own days' totals as they stood before it, counts its
     clicks per feed batch, drops clicks of users listed in an earlier feed
     batch, and lists users whose totals reach the threshold; a feed batch
     split over two micro-batches still counts in full for the user it lists.
     """
 
     def __init__(self, spark: SparkSession, root: str, threshold: int = 100, batch_ms: int = 5_000,
-                 compact_every: int = COMPACT_EVERY):
+                 merge_every: int = MERGE_EVERY):
         self.threshold, self.batch_ms = threshold, batch_ms
-        self.deltas = BatchDeltas(spark, os.path.join(root, "counter_deltas"), DELTA_SCHEMA, compact_every)
-        self.listed = MemberSet(spark, os.path.join(root, "blacklist"), LISTED_SCHEMA)
+        self.deltas = DayStore(spark, os.path.join(root, "counter_deltas"), DELTA_SCHEMA, summed(bl.KEY, "click_count"), merge_every)
+        self.listed = DayStore(spark, os.path.join(root, "blacklist"), LISTED_SCHEMA, first_listed, merge_every)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         counts = bl.batch_counts(_clicks_of(batch), bl.KEY, self.batch_ms).persist()
-        listed = self.listed.members(before=epoch)
-        prior = self.deltas.totals(bl.KEY, "click_count", before=epoch).withColumnRenamed("click_count", "prior")
+        listed = self.listed.state(before=epoch).drop("day")
+        prior = self.deltas.state(days_of(counts), before=epoch).withColumnRenamed("click_count", "prior")
         tagged = counts.join(listed, "userid", "left")
         kept_old = (tagged.filter(F.col("listed_batch").isNotNull()
                                   & (F.col("batch_id") <= F.col("listed_batch")))
@@ -163,8 +211,8 @@ class BlacklistGate:
         crossings = bl.first_crossings(running, self.threshold).persist()
         accepted = kept_old.unionByName(bl.accepted_batch_counts(fresh, crossings))
         self.deltas.write(accepted.select("batch_id", "day", "userid", "adid", "click_count"), epoch)
-        self.listed.add(crossings, "userid", epoch)
-        self.deltas.maybe_compact(bl.KEY, "click_count", epoch)
+        on = F.timestamp_millis(F.col("listed_batch") * self.batch_ms).cast("date")
+        self.listed.write(crossings.select(on.alias("day"), "userid", "listed_batch"), epoch)
         crossings.unpersist()
         counts.unpersist()
 
@@ -172,17 +220,17 @@ class BlacklistGate:
         return read_blacklist(self.listed)
 
     def accepted_counts(self) -> DataFrame:
-        return self.deltas.totals(bl.KEY, "click_count")
+        return self.deltas.state()
 
     def increments(self) -> DataFrame:
-        return (self.deltas.increments().groupBy("batch_id", *bl.KEY)
+        return (self.deltas.changes().groupBy("batch_id", *bl.KEY)
                 .agg(F.sum("click_count").cast("long").alias("click_count")))
 
 
 def run_blacklist(spark, feed: DataFrame, root: str, checkpoint: str, threshold: int = 100,
                   available_now: bool = True):
     gate = BlacklistGate(spark, root, threshold)
-    return _run(parsed_feed(dedupe_records(feed)), gate, checkpoint, available_now), gate
+    return run_on_feed(spark, feed, gate, root, checkpoint, available_now), gate
 
 
 class RunningCountSink:
@@ -192,15 +240,15 @@ class RunningCountSink:
     own cumulative counts per feed batch plus the totals stored before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, batch_ms: int = 5_000, compact_every: int = COMPACT_EVERY):
+    def __init__(self, spark: SparkSession, root: str, batch_ms: int = 5_000, merge_every: int = MERGE_EVERY):
         self.batch_ms = batch_ms
-        self.increments = BatchDeltas(spark, os.path.join(root, "increments"), DELTA_SCHEMA, compact_every)
+        self.increments = DayStore(spark, os.path.join(root, "increments"), DELTA_SCHEMA, summed(bl.KEY, "click_count"), merge_every)
         self.updates = BatchDeltas(spark, os.path.join(root, "updates"),
                                    "batch_id long, day date, userid string, adid string, running_count long")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         counts = bl.batch_counts(_clicks_of(batch), bl.KEY, self.batch_ms).persist()
-        prior = (self.increments.totals(bl.KEY, "click_count", before=epoch)
+        prior = (self.increments.state(days_of(counts), before=epoch)
                  .join(counts.select(*bl.KEY).distinct(), bl.KEY, "left_semi")
                  .withColumnRenamed("click_count", "prior"))
         running = (bl.running_counts(counts).join(prior, bl.KEY, "left")
@@ -208,7 +256,6 @@ class RunningCountSink:
                            (F.col("running_count") + F.coalesce("prior", F.lit(0))).alias("running_count")))
         self.updates.write(running, epoch)
         self.increments.write(counts.select("batch_id", *bl.KEY, "click_count"), epoch)
-        self.increments.maybe_compact(bl.KEY, "click_count", epoch)
         counts.unpersist()
 
     def result(self) -> DataFrame:
@@ -224,22 +271,21 @@ class RunningTopSink:
     KEYS = ["day", "area", "adid"]
 
     def __init__(self, spark: SparkSession, root: str, k: int = 3, batch_ms: int = 5_000,
-                 compact_every: int = COMPACT_EVERY):
+                 merge_every: int = MERGE_EVERY):
         self.k, self.batch_ms = k, batch_ms
-        self.increments = BatchDeltas(spark, os.path.join(root, "area_increments"),
-                                      "batch_id long, day date, area string, adid string, click_count long",
-                                      compact_every)
+        self.increments = DayStore(spark, os.path.join(root, "area_increments"),
+                                   "batch_id long, day date, area string, adid string, click_count long",
+                                   summed(self.KEYS, "click_count"), merge_every)
         self.rankings = BatchDeltas(spark, os.path.join(root, "rankings"),
                                     "batch_id long, day date, area string, rank int, adid string, click_count long")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         from clickpath.plans.ads import rank_batches
         counts = bl.batch_counts(_clicks_of(batch), self.KEYS, self.batch_ms).persist()
-        seed = (self.increments.totals(self.KEYS, "click_count", before=epoch)
+        seed = (self.increments.state(days_of(counts), before=epoch)
                 .join(counts.select("day", "area").distinct(), ["day", "area"], "left_semi"))
         self.rankings.write(rank_batches(counts, self.k, seed), epoch)
         self.increments.write(counts.select("batch_id", *self.KEYS, "click_count"), epoch)
-        self.increments.maybe_compact(self.KEYS, "click_count", epoch)
         counts.unpersist()
 
     def result(self) -> DataFrame:
@@ -255,42 +301,41 @@ class BoundedDailyCountSink:
     """Daily (day, area, city, ad) counts that refuse clicks of days the
     watermark has closed, applied per feed batch and seeded from the stores.
 
-    Days whose end is at or before the watermark are closed: their stored
-    counts are final, and ``open_counts`` returns only the days still open,
-    which is all the job needs to keep as live state.
+    Days whose end is at or before the watermark are closed: their counts are final
+    and leave the state, which holds only the days still open.
     """
 
     KEYS = ["day", "area", "city", "adid"]
 
     def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = 7200,
-                 compact_every: int = COMPACT_EVERY):
+                 compact_every: int = COMPACT_EVERY, merge_every: int = MERGE_EVERY):
         self.lateness = lateness_seconds
-        self.counts = BatchDeltas(spark, os.path.join(root, "bounded_counts"),
-                                  "batch_id long, day date, area string, city string, adid string, n long")
+        self.counts = DayStore(spark, os.path.join(root, "bounded_counts"), "day date, area string, city string, adid string, click_count long",
+                               summed(self.KEYS, "click_count"), merge_every)
         self.maxima = BatchDeltas(spark, os.path.join(root, "batch_maxima"), "batch_id long, max_ms long",
                                   compact_every)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         from clickpath.plans.ads import bounded_batch_counts
         clicks = _clicks_of(batch).persist()
-        kept, latest = bounded_batch_counts(clicks, self.lateness, 
+        kept, latest = bounded_batch_counts(clicks, self.lateness,
                                             self.maxima.totals(["batch_id"], "max_ms", epoch, how="max"))
-        self.counts.write(kept, epoch)
         self.maxima.write(latest, epoch)
         self.maxima.maybe_compact(["batch_id"], "max_ms", epoch, how="max")
+        self.counts.write(kept.groupBy(*self.KEYS).agg(F.sum("n").alias("click_count")), epoch, closed_before=self.first_open_day(epoch + 1))
         clicks.unpersist()
 
+    def first_open_day(self, before: int | None = None) -> datetime.date | None:
+        """The day in which the watermark lies: all days before it are closed."""
+        top = self.maxima.totals(["batch_id"], "max_ms", before, how="max").agg(F.max("max_ms")).first()[0]
+        return None if top is None else (datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=top // 1_000 - self.lateness)).date()
+
     def result(self) -> DataFrame:
-        return (self.counts.increments().groupBy(*self.KEYS)
-                .agg(F.sum("n").cast("long").alias("click_count")))
+        return self.counts.state(closed=True)
 
     def open_counts(self) -> DataFrame:
-        top = self.maxima.totals(["batch_id"], "max_ms", how="max").agg(F.max("max_ms")).first()[0]
-        if top is None:
-            return self.result().limit(0)
-        watermark = top - self.lateness * 1_000
-        day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(86_400_000)
-        return self.result().filter(day_end > F.lit(watermark))
+        """The counts of the days still open."""
+        return self.counts.state().filter(F.col("day") >= F.lit(self.first_open_day()))
 
 
 class LiveTrendSink:
@@ -299,19 +344,22 @@ class LiveTrendSink:
     KEYS = ["arrival_ms", "bucket_ms"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.arrivals = BatchDeltas(spark, os.path.join(root, "arrivals"), "arrival_ms long, bucket_ms long, click_count long")
+        self.arrivals = DayStore(spark, os.path.join(root, "arrivals"), "day date, arrival_ms long, bucket_ms long, click_count long",
+                                 summed(["day", *self.KEYS], "click_count"))
         self.published = BatchDeltas(spark, os.path.join(root, "trend"), "slide_end timestamp, rank int, "
                                      "bucket_start timestamp, label string, click_count long")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         from clickpath.plans.ads import arrival_counts, live_trend
-        self.arrivals.write(arrival_counts(_clicks_of(batch)), epoch)
-        new = self.arrivals.increments(before=epoch + 1).filter(F.col("epoch") == epoch)
+        new = arrival_counts(_clicks_of(batch)).withColumn("day", F.timestamp_millis("arrival_ms").cast("date")).persist()
+        self.arrivals.write(new, epoch)
         first = new.agg(F.min("arrival_ms")).first()[0]
         # A slide covers a minute, so nothing that arrived a minute before this batch can share one with it.
-        recent = self.arrivals.totals(self.KEYS, "click_count", before=epoch + 1).filter(F.col("arrival_ms") > (first or 0) - 60_000)
+        days = {day + datetime.timedelta(days=n) for day in days_of(new) for n in (-1, 0, 1)}
+        recent = self.arrivals.state(days, before=epoch + 1).filter(F.col("arrival_ms") > (first or 0) - 60_000)
         touched = live_trend(new).select("slide_end").distinct()
         self.published.write(live_trend(recent).join(touched, "slide_end", "left_semi").orderBy("slide_end", "rank"), epoch)
+        new.unpersist()
 
     def result(self) -> DataFrame:
         """Each slide as last published."""
@@ -319,9 +367,9 @@ class LiveTrendSink:
         return self.published.increments().withColumn("latest", latest).filter("epoch = latest").drop("epoch", "latest")
 
 
-def read_blacklist(store: MemberSet) -> DataFrame:
+def read_blacklist(store: DayStore) -> DataFrame:
     """The users currently on a stored blacklist."""
-    return store.members().select("userid").distinct()
+    return store.state().select("userid").distinct()
 
 
 class ManualBlockFilter:
@@ -375,33 +423,36 @@ def ad_counter_deltas_stream_job(spark: SparkSession, base: str, threshold: int
 
 def ad_distinct_users_by_area_approx_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "ad_distinct_users")
-    store = KeyedSnapshots(spark, os.path.join(root, "distinct_users"),
-                           "day date, area string, distinct_users long")
-    run_until_done(distinct_user_stream(_feed(spark, base)), lambda df, e: store.write(df, e),
-                   os.path.join(root, "_checkpoint"), "update")
-    return store.current(["day", "area"])
+    sink = DistinctUserSink(spark, root)
+    run_on_feed(spark, _feed(spark, base), sink, root, os.path.join(root, "_checkpoint"))
+    return sink.current()
+
+
+def ad_area_top3_json_stream_job(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    root = scratch_path(spark, "ad_area_top3_json")
+    sink = AreaTopJsonSink(spark, root, k)
+    run_on_feed(spark, _feed(spark, base), sink, root, os.path.join(root, "_checkpoint"))
+    return sink.current()
 
 
 def ad_click_trend_processing_time_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "ad_click_trend_processing_time")
-    store = BatchDeltas(spark, os.path.join(root, "trend"),
-                        "window_end timestamp, bucket_start timestamp, label string, click_count long")
-    run_until_done(processing_time_trend_stream(_feed(spark, base)), lambda df, e: store.write(df, e),
-                   os.path.join(root, "_checkpoint"), "update")
-    return store.increments().drop("epoch")
+    sink = ProcessingTimeTrendSink(spark, root)
+    run_on_feed(spark, _feed(spark, base), sink, root, os.path.join(root, "_checkpoint"))
+    return sink.result()
 
 
 def ad_running_counts_updates_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "ad_running_counts_updates")
     sink = RunningCountSink(spark, root)
-    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    run_on_feed(spark, _feed(spark, base), sink, root, os.path.join(root, "_checkpoint"))
     return sink.result()
 
 
 def ad_running_top3_per_batch_stream_job(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     root = scratch_path(spark, "ad_running_top3_per_batch")
     sink = RunningTopSink(spark, root, k)
-    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    run_on_feed(spark, _feed(spark, base), sink, root, os.path.join(root, "_checkpoint"))
     return sink.result()
 
 
@@ -409,19 +460,19 @@ def late_click_daily_counts_bounded_stream_job(spark: SparkSession, base: str,
                                                lateness_seconds: int = 7200) -> DataFrame:
     root = scratch_path(spark, "late_click_daily_counts_bounded")
     sink = BoundedDailyCountSink(spark, root, lateness_seconds)
-    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    run_on_feed(spark, _feed(spark, base), sink, root, os.path.join(root, "_checkpoint"))
     return sink.result()
 
 
 def drop_manual_blocked_clicks_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "drop_manual_blocked_clicks")
     filt = ManualBlockFilter(spark, root, lambda: read_blocklist(spark, base))
-    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), filt, os.path.join(root, "_checkpoint"))
+    run_on_feed(spark, _feed(spark, base), filt, root, os.path.join(root, "_checkpoint"))
     return filt.kept.increments().drop("epoch")
 
 
 def ad_click_trend_live_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "ad_click_trend_live")
     sink = LiveTrendSink(spark, root)
-    run_until_done(parsed_feed(dedupe_records(_feed(spark, base))), sink, os.path.join(root, "_checkpoint"))
+    run_on_feed(spark, _feed(spark, base), sink, root, os.path.join(root, "_checkpoint"))
     return sink.result()

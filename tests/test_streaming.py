@@ -129,12 +129,12 @@ def test_compacted_stores_give_the_same_answers(spark, data_dir, scratch):
     feed_dir = os.path.join(scratch, "feed")
     clicks = _stage_table(spark, data_dir, feed_dir, chunks=5)
     stream = parsed_feed(dedupe_records(read_feed_files(spark, os.path.join(feed_dir, "*"), 1)))
-    gate = BlacklistGate(spark, os.path.join(scratch, "gate"), threshold=3, compact_every=2)
-    top = RunningTopSink(spark, os.path.join(scratch, "top"), compact_every=1)
-    late = BoundedDailyCountSink(spark, os.path.join(scratch, "late"), compact_every=2)
+    gate = BlacklistGate(spark, os.path.join(scratch, "gate"), threshold=3, merge_every=2)
+    top = RunningTopSink(spark, os.path.join(scratch, "top"), merge_every=1)
+    late = BoundedDailyCountSink(spark, os.path.join(scratch, "late"), compact_every=2, merge_every=2)
     for name, sink in (("gate", gate), ("top", top), ("late", late)):
         run_until_done(stream, sink, os.path.join(scratch, "ckpt_" + name))
-    assert os.path.isdir(gate.deltas.snapshot_path)
+    assert os.path.isdir(f"{gate.deltas.path}/merged/through=3")
     assert normalize(gate.accepted_counts().collect()) == normalize(
         ads.ad_blacklist_accepted_counts(clicks, 3).collect())
     assert normalize(gate.blacklist().collect()) == normalize(ads.ad_blacklist(clicks, 3).collect())
