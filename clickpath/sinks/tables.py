@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +25,42 @@ def ensure_database(spark, database: str, location: str | None = None) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
 
 
+def _rename_table(spark, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {to}")
+    if any(column.isPartition for column in spark.catalog.listColumns(to)):
+        # Not every catalog moves the partitions' paths with the table.
+        spark.sql(f"MSCK REPAIR TABLE {to} SYNC PARTITIONS")
+
+
 def replace_table(df: DataFrame, table: str, database: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
-    """Drop and rewrite a managed Parquet table; returns the stored table."""
+    """Put ``df`` in place of a managed Parquet table; returns the stored table.
+
+    The rows are written to a table of their own first.  Only when that is complete does it
+    take the old one's name, so a failed write leaves the old table as it was.
+    """
     spark = df.sparkSession
     if database:
         ensure_database(spark, database)
-    name = _qualified(table, database)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    name, run = _qualified(table, database), uuid.uuid4().hex[:12]
+    new, old = (_qualified(f"{table}_{kind}_{run}", database) for kind in ("new", "old"))
     if partition_by:  # few files for each value, and several tasks for a large one
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    try:
+        writer.saveAsTable(new)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    replaces = spark.catalog.tableExists(name)
+    if replaces:
+        _rename_table(spark, name, old)
+    _rename_table(spark, new, name)
+    if replaces:
+        spark.sql(f"DROP TABLE {old}")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

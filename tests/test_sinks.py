@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from clickpath.functions import with_task_id
 from clickpath.sinks import append_jdbc, append_table, publish_lines, replace_table
 from clickpath.sinks.batch_stores import MemberSet
@@ -14,6 +16,16 @@ def test_replace_and_append_tables(spark):
     assert append_table(df, "sink_test", "clickpath_test").count() == 3
 
 
+def test_failed_replace_leaves_the_old_table(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "id long, v string")
+    replace_table(df, "kept", "clickpath_test", ["v"])
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(df.selectExpr("id", "IF(id = 3, raise_error('made to fail'), v) AS v"), "kept", "clickpath_test")
+    assert sorted(map(tuple, spark.table("clickpath_test.kept").select("id", "v").collect())) == [(1, "a"), (2, "b"), (3, "b")]
+    assert replace_table(df.where("id = 2"), "kept", "clickpath_test", ["v"]).collect() == [(2, "b")]
+    assert [t.name for t in spark.catalog.listTables("clickpath_test") if "kept" in t.name] == ["kept"]
+
+
 def test_jdbc_append_round_trip(spark, scratch):
     # An in-process Derby database that only this JVM sees.
     url = f"jdbc:derby:{os.path.join(scratch, 'derby')};create=true"
