@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.operators.clicks import BATCH_MS, with_batch_id
+from clickpath.operators.clicks import BATCH_MS, with_batch_id, with_period
 
 KEY = ["day", "userid", "adid"]
 
@@ -58,9 +58,9 @@ def blacklist_tables(clicks: DataFrame, threshold: int = 100, batch_ms: int = BA
     return running, crossings, accepted
 
 
-def running_blacklist(clicks: DataFrame, threshold: int = 100) -> DataFrame:
-    """Users with some (day, ad) count strictly above ``threshold``, with no feedback."""
-    counts = clicks.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+def running_blacklist(clicks: DataFrame, threshold: int = 100, grain: str = "day") -> DataFrame:
+    """Users with some count per day (or 'second') and ad strictly above ``threshold``, with no feedback."""
+    counts = with_period(clicks, grain).groupBy(grain, "userid", "adid").agg(F.count(F.lit(1)).alias("n"))
     return counts.filter(F.col("n") > F.lit(threshold)).select("userid").distinct()
 
 

@@ -61,12 +61,15 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(FEED_KEYS)
 
 
-def parse_ad_clicks(feed: DataFrame, keep_epoch: bool = False) -> DataFrame:
+def parse_ad_clicks(feed: DataFrame, keep_epoch: bool = False, strict: bool = False) -> DataFrame:
     """Valid clicks with ``click_ts`` (UTC instant) and ``day`` (UTC date).
 
     ``keep_epoch`` also keeps ``epoch_ms`` and the original digits ``ms_text``.
+    With ``strict``, a line that is no click fails the job instead of being left out.
     """
-    parsed = parse_fields(feed).filter(F.col("reason").isNull())
+    fails = F.raise_error(F.concat(F.lit("not a click: "), F.coalesce("line", F.lit("null")))).cast("boolean")
+    is_click = F.col("reason").isNull()
+    parsed = parse_fields(feed).filter(F.when(is_click, F.lit(True)).otherwise(fails) if strict else is_click)
     out = parsed.withColumns({
         "click_ts": epoch_ms_to_ts(F.col("epoch_ms")),
         "day": utc_day_of_ms(F.col("epoch_ms")),
@@ -91,6 +94,13 @@ def with_batch_id(clicks: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
     return clicks.withColumn("batch_id", F.floor(F.unix_millis("arrival_ts") / F.lit(batch_ms)).cast("long"))
 
 
+def with_period(clicks: DataFrame, grain: str) -> DataFrame:
+    """Clicks with a column named ``grain``: their 'day', which they have, or the 'second' of the click."""
+    if grain not in ("day", "second"):
+        raise ValueError(f"grain must be 'day' or 'second', not {grain!r}")
+    return clicks if grain == "day" else clicks.withColumn("second", F.date_trunc("second", "click_ts"))
+
+
 def to_feed_lines(clicks: DataFrame) -> DataFrame:
     """Clicks back in feed form: epoch digits, area, city, userid, adid joined by single spaces."""
     digits = F.col("ms_text") if "ms_text" in clicks.columns else F.col("epoch_ms").cast("string")

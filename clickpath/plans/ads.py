@@ -21,8 +21,9 @@ from clickpath.operators.clicks import (
     to_feed_lines,
     valid_clicks,
     with_batch_id,
+    with_period,
 )
-from clickpath.operators.ranking import top_n_per_group
+from clickpath.operators.ranking import count_by_key, top_n_per_group
 from clickpath.sources import read_ad_feed, read_blocklist
 
 SECOND_MS = 1_000
@@ -30,18 +31,17 @@ HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
 
-def _count(df: DataFrame, keys) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
-
-
 def ad_daily_user_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (UTC day, user, ad), no blacklist."""
-    return _count(clicks, ["day", "userid", "adid"])
+    return count_by_key(clicks, ["day", "userid", "adid"], "click_count")
 
 
-def ad_daily_city_counts(clicks: DataFrame) -> DataFrame:
-    """Clicks per (UTC day, area, city, ad); late clicks count in their own day."""
-    return _count(clicks, ["day", "area", "city", "adid"])
+def ad_daily_city_counts(clicks: DataFrame, grain: str = "day") -> DataFrame:
+    """Clicks per (UTC day, area, city, ad); late clicks count in their own day.
+
+    With grain 'second', a ``second`` of click time takes the day's place.
+    """
+    return count_by_key(with_period(clicks, grain), [grain, "area", "city", "adid"], "click_count")
 
 
 def ad_daily_area_counts(city_counts: DataFrame) -> DataFrame:
@@ -83,18 +83,18 @@ def ad_bucket_counts(clicks: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """Clicks per tumbling bucket of click time, aligned to UTC multiples of the width."""
     width = bucket_seconds * SECOND_MS
     start = F.timestamp_millis(floor_ms(F.unix_millis("click_ts"), width))
-    return _count(clicks.select(start.alias("bucket_start")), ["bucket_start"])
+    return count_by_key(clicks.select(start.alias("bucket_start")), ["bucket_start"], "click_count")
 
 
 def ad_hourly_counts_by_ad(clicks: DataFrame) -> DataFrame:
     """Clicks per UTC hour and ad."""
     hour = F.timestamp_millis(floor_ms(F.unix_millis("click_ts"), HOUR_MS))
-    return _count(clicks.select(hour.alias("hour_start"), "adid"), ["hour_start", "adid"])
+    return count_by_key(clicks.select(hour.alias("hour_start"), "adid"), ["hour_start", "adid"], "click_count")
 
 
 def _bucket_ms_counts(clicks: DataFrame, width_ms: int) -> DataFrame:
     b = floor_ms(F.unix_millis("click_ts"), width_ms)
-    return _count(clicks.select(b.alias("b")), ["b"])
+    return count_by_key(clicks.select(b.alias("b")), ["b"], "click_count")
 
 
 def ad_sliding_window_counts(clicks: DataFrame, length_seconds: int = 60,
@@ -196,9 +196,9 @@ def ad_blacklist_crossings(clicks: DataFrame, threshold: int = 100) -> DataFrame
     return hits.select("userid", "day", "adid", "batch_id", F.col("running_count").alias("click_count"))
 
 
-def ad_blacklist_running(clicks: DataFrame, threshold: int = 100) -> DataFrame:
-    """Users with some (day, ad) count strictly above the threshold; nothing dropped."""
-    return bl.running_blacklist(clicks, threshold)
+def ad_blacklist_running(clicks: DataFrame, threshold: int = 100, grain: str = "day") -> DataFrame:
+    """Users with some count per day (or second) and ad strictly above the threshold; nothing dropped."""
+    return bl.running_blacklist(clicks, threshold, grain)
 
 
 def ad_running_counts_updates(clicks: DataFrame) -> DataFrame:
@@ -346,8 +346,8 @@ def late_click_daily_counts_bounded(clicks: DataFrame, lateness_seconds: int = 7
 
 def arrival_counts(clicks: DataFrame, slide_ms: int = 10_000) -> DataFrame:
     """Clicks per slide of arrival time and bucket of click time, both of ``slide_ms``."""
-    return _count(clicks.select(floor_ms(F.unix_millis("arrival_ts"), slide_ms).alias("arrival_ms"),
-                                floor_ms(F.unix_millis("click_ts"), slide_ms).alias("bucket_ms")), ["arrival_ms", "bucket_ms"])
+    return count_by_key(clicks.select(floor_ms(F.unix_millis("arrival_ts"), slide_ms).alias("arrival_ms"),
+                                floor_ms(F.unix_millis("click_ts"), slide_ms).alias("bucket_ms")), ["arrival_ms", "bucket_ms"], "click_count")
 
 
 def live_trend(arrivals: DataFrame, slide_ms: int = 10_000, slides: int = 6) -> DataFrame:
@@ -366,7 +366,7 @@ def _clicks(spark: SparkSession, base: str, keep_epoch: bool = False) -> DataFra
     return valid_clicks(read_ad_feed(spark, base), keep_epoch)
 
 
-def ad_click_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+def ad_click_rejects_table_job(spark: SparkSession, base: str) -> DataFrame:
     return ad_click_rejects(distinct_records(read_ad_feed(spark, base)))
 
 

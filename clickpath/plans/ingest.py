@@ -61,8 +61,11 @@ def ingest_action_log_job(spark: SparkSession, base: str, database: str = DEFAUL
         "click_product_id", *LIST_COLUMNS, "city_id")
 
 
-def action_log_rejects_job(spark: SparkSession, base: str) -> DataFrame:
-    return rejected_actions(read_actions(spark, base))
+def action_log_rejects_job(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The rows that ingestion wrote beside the clean log."""
+    database = job_database(spark, database)
+    ingest_action_log(read_actions(spark, base), database)
+    return spark.table(f"{database}.user_visit_action_rejects")
 
 
 def action_log_quality_by_day_job(spark: SparkSession, base: str) -> DataFrame:

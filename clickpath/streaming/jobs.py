@@ -397,6 +397,13 @@ def parse_ad_clicks_job(spark: SparkSession, base: str) -> DataFrame:
     return parser.clicks.increments().drop("epoch")
 
 
+def ad_click_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    """The records that the click parser wrote beside the clicks."""
+    root = scratch_path(spark, "ad_click_rejects")
+    _, parser = run_click_parser(spark, _feed(spark, base), root, os.path.join(root, "_checkpoint"))
+    return parser.rejects.increments().drop("epoch")
+
+
 def ad_daily_city_counts_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "ad_daily_city_counts")
     _, sink = run_daily_city_counts(spark, _feed(spark, base), root, os.path.join(root, "_checkpoint"))

@@ -39,13 +39,13 @@ JOBS = {
     "action_log_quality_by_day": ingest.action_log_quality_by_day_job,
     "parse_analysis_tasks": tasks.parse_analysis_tasks_job,
     "parse_ad_clicks": stream_jobs.parse_ad_clicks_job,
-    "ad_click_rejects": ads.ad_click_rejects_job,
+    "ad_click_rejects": stream_jobs.ad_click_rejects_job,
     "publish_ad_clicks": ads.publish_ad_clicks_job,
     "ad_daily_user_counts": ads.ad_daily_user_counts_job,
     "ad_daily_city_counts": stream_jobs.ad_daily_city_counts_job,
     "ad_daily_area_counts": ads.ad_daily_area_counts_job,
     "ad_area_top3": ads.ad_area_top3_job,
-    "ad_area_top3_json": ads.ad_area_top3_json_job,
+    "ad_area_top3_json": stream_jobs.ad_area_top3_json_stream_job,
     "ad_bucket_counts": ads.ad_bucket_counts_job,
     "ad_hourly_counts_by_ad": ads.ad_hourly_counts_by_ad_job,
     "ad_sliding_window_counts": ads.ad_sliding_window_counts_job,
