@@ -54,7 +54,7 @@ class CompressionClassifier:
         for any text when no language was learned.
         """
         data = letters(text or "")
-        if not data.strip() or not self.languages:
+        if not data.strip() or not self.languages or not any(map(str.isalpha, text)):  # signs like ½ are words, but no letters
             return UNKNOWN, 0.0, False
         pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
         sizes = sorted((sum(len(c.compress(p)) for p in pieces), name) for c, name in zip(self.compressors, self.languages))
@@ -68,6 +68,7 @@ def language_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                      max_texts: int = MAX_TEXTS, max_bytes: int = MAX_BYTES) -> dict[str, bytes]:
     """Raw text of each language from a bounded sample of its documents, picked by a hash of their id.
 
+    A text longer than its share gives a stretch of it, which may lie anywhere in the text.
     Rows with a null or empty text or language are left out.
     """
     known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
@@ -76,7 +77,8 @@ def language_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         .where(F.col("n") <= max_texts)
     share = max_bytes // max_texts * 4
     samples: dict[str, list[bytes]] = {}
-    for row in picked.select("lang", F.substring("text", 1, share).alias("text")).orderBy("lang", "n").collect():
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - share)) + 1
+    for row in picked.select("lang", F.substring("text", start.cast("int"), F.lit(share)).alias("text")).orderBy("lang", "n").collect():
         samples.setdefault(row["lang"], []).append(letters(row["text"]))
     return {lang: b"\n".join(texts)[-max_bytes:] for lang, texts in samples.items()}
 

@@ -64,23 +64,24 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17, id_col: str =
 
     ``rates`` has a ``source`` and a ``rate`` column.  ``copy_col`` adds the
     copy's number, from 1.  Defined cases: a source without a rate yields no
-    rows; rows with equal ids draw alike; a null id draws like any other value.
+    rows; rows with equal ids draw alike; a row without an id draws by all its values.
     """
+    values = F.when(F.col(id_col).isNull(), F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind]))
     table = stored(_with_distribution(rates.select("source", "rate")), "source-rates").select(
         F.struct("source", "parts", "cdf").alias("rates"))
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
-                       F.col(id_col).alias("id"), F.col(source_col).alias("of"))
+                       F.col(id_col).alias("id"), values.alias("values"), F.col(source_col).alias("of"))
     joined = rows.join(table, F.col("of").eqNullSafe(F.col("rates.source")))
 
     def draw(part):
-        u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id"), part), 11) / F.lit(float(1 << 53))
+        u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id"), F.col("values"), part), 11) / F.lit(float(1 << 53))
         return F.size(F.filter(F.col("rates.cdf"), lambda below: below <= u))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("rates.parts")), F.lit(0), lambda acc, part: acc + draw(part))
-    drawn = joined.select("row", "id", copies.alias("copies")).where("copies > 0")
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "id", "copy")
+    drawn = joined.select("row", "id", "values", copies.alias("copies")).where("copies > 0")
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "id", "values", "copy")
     columns = [F.col("row").getField(c).alias(c) for c in docs.columns]
-    return (drawn.select("row", "id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return (drawn.select("row", "id", "values", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
             .select("row", "copy", place.alias("place")).repartition("place").sortWithinPartitions("place")
             .select(*columns, *([F.col("copy").alias(copy_col)] if copy_col else [])))
 

@@ -117,7 +117,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     index = (sizes.withColumn("in_shard", before(Window.partitionBy("shard").orderBy("frame")))
              .join(shard_starts, "shard")
              .select("shard", "frame", (F.col("shard_start") + F.col("in_shard")).alias("start"), "n_ids", "n_docs"))
-    index.coalesce(1).write.parquet(os.path.join(path, "index"))
+    index.write.parquet(os.path.join(path, "index"))
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:

@@ -134,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROW
     known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .groupBy(F.col(id_col).alias("doc")).agg(F.max(label_col).alias("label"))
              .orderBy(F.xxhash64("doc"), "doc").limit(max_rows))
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(known, "doc")
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(F.broadcast(known), "doc")
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_held()

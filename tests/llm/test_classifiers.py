@@ -54,3 +54,14 @@ def test_language_of_odd_rows(odd_docs, no_docs):
 def test_narrow_margins_are_not_reliable():
     same = CompressionClassifier({"x": b"some words of text", "y": b"some words of text"})
     assert same.classify("some words")[1:] == (0.5, False)
+
+
+def test_signs_are_no_letters():
+    model = CompressionClassifier({"aa": b"one two three", "bb": b"uno dos tres"})
+    assert [model.classify(t)[0] for t in ("½ ² Ⅷ", "12 %", "")] == ["und"] * 3 and model.classify("½ two")[0] != "und"
+
+
+def test_samples_reach_beyond_the_start(spark):
+    """Made-up texts whose second half is in other words."""
+    docs = spark.createDataFrame([(i, "early " * 4000 + f"late{'x' * i} " * 4000, "aa") for i in range(40)], "doc_id long, text string, lang string")
+    assert b"late" in language_samples(docs)["aa"]

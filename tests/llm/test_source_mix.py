@@ -45,3 +45,9 @@ def test_odd_rows(odd_docs, no_docs):
     assert mixed.columns == odd_docs.columns and mixed.where("source is null").count() > 0
     assert mix_sources(odd_docs, source_rates(odd_docs, {})).count() == 0
     assert mix_sources(no_docs, source_rates(no_docs)).count() == 0
+
+
+def test_rows_without_an_id_draw_apart(spark):
+    docs = spark.range(1000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CONCAT('text ', id) AS text", "'a' AS source")
+    rates = spark.createDataFrame([("a", 1.0)], "source string, rate double")
+    assert 850 < mix_sources(docs, rates).count() < 1150
