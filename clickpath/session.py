@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session zone (click times are UTC epochs),
 # adaptive execution for skewed joins and partition coalescing, Arrow for the
-# few pandas-backed operators, and RocksDB for streaming state (feed
-# deduplication keeps one entry per record within its watermark delay, which
-# must not sit on the JVM heap at feed scale).
+# few pandas-backed operators, and RocksDB for streaming state, which must not
+# sit on the JVM heap at feed scale.
 DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
