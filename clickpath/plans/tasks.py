@@ -113,12 +113,24 @@ def category_top10_by_task(actions: DataFrame, tasks: DataFrame, k: int = 10) ->
 
 
 def category_top10_sessions_by_task(actions: DataFrame, tasks: DataFrame, k: int = 10, n: int = 10) -> DataFrame:
-    """Per task, the n top sessions of each of its k top categories."""
+    """Per task, the n top sessions of each of its k top categories.
+
+    A session's clicks on a category travel once, as counts by time slice, however
+    many tasks cover them; each task adds up its slices where that row lies.
+    """
     bounds = task_bounds(parse_analysis_tasks(tasks))
     sliced = with_slice(actions, bounds)
-    top = _top_categories(sliced, bounds, k).select("task_id", "category_id").join(bounds, "task_id")
-    clicks = (category_session_clicks(sliced, by=("slice",)).join(top.drop("flow"), "category_id").filter(_covers())
-              .groupBy("task_id", "category_id", "session_id").agg(F.sum("click_count").alias("click_count")))
+    top = (_top_categories(sliced, bounds, k).select("task_id", "category_id").join(bounds, "task_id")
+           .groupBy("category_id").agg(F.collect_list(F.struct("task_id", "low", "high")).alias("tasks")))
+    sessions = category_session_clicks(sliced, by=("slice",)).groupBy("category_id", "session_id").agg(
+        F.collect_list(F.struct("slice", "click_count")).alias("counts"))
+
+    def clicks_within(task):
+        inside = F.filter("counts", lambda c: (c["slice"] >= task["low"]) & (c["slice"] < task["high"]))
+        return F.aggregate(inside, F.lit(0).cast("long"), lambda total, c: total + c["click_count"])
+
+    each = F.transform("tasks", lambda task: F.struct(task["task_id"].alias("task_id"), clicks_within(task).alias("click_count")))
+    clicks = sessions.join(top, "category_id").select("category_id", "session_id", F.inline(each)).filter("click_count > 0")
     ranked = top_n_per_group(clicks, ["task_id", "category_id"], [F.desc("click_count"), F.asc("session_id")], n)
     return ranked.select("task_id", "category_id", "rank", "session_id", "click_count")
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickpath.functions import millis_between
-from clickpath.operators.actions import CLICK, action_kind, filter_clicks, valid_actions
+from clickpath.operators.actions import CLICK, ORDER, action_kind, filter_clicks, valid_actions
 from clickpath.operators.ranking import top_n_per_group
 from clickpath.operators.sessions import session_moments
 from clickpath.plans.common import load_actions
-from clickpath.sources import read_actions
+from clickpath.sources import read_actions, read_cities
 
 
 def user_retention_by_cohort(actions: DataFrame) -> DataFrame:
@@ -29,16 +29,19 @@ def user_retention_by_cohort(actions: DataFrame) -> DataFrame:
                          (F.col("active_users") / cohort).alias("retention"))
 
 
-def also_viewed_products(actions: DataFrame, k: int = 10) -> DataFrame:
+def also_viewed_products(actions: DataFrame, k: int = 10, part_size: int = 500) -> DataFrame:
     """For each product, the k others clicked in the most sessions that also clicked it.
 
-    A session holds each product once, so a crawler adds at most one row per
-    product; each pair is counted one way round and then listed both ways.
+    A session holds each product once; each pair is counted one way round and then
+    listed both ways.  A session with more than ``part_size`` products, such as a
+    crawler's, is paired in several parts, so that no task holds all its pairs.
     """
     views = (filter_clicks(actions).filter(F.col("click_product_id").isNotNull())
              .select("session_id", F.col("click_product_id").alias("a")).distinct())
-    pairs = (views.join(views.withColumnRenamed("a", "b"), "session_id").filter("a < b")
-             .groupBy("a", "b").agg(F.count("*").alias("shared_sessions")))
+    views = views.withColumn("parts", F.ceil(F.count("*").over(Window.partitionBy("session_id")) / part_size))
+    firsts = views.select("session_id", "a", F.pmod(F.xxhash64("a"), "parts").alias("part"))
+    others = views.select("session_id", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = firsts.join(others, ["session_id", "part"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("shared_sessions"))
     both = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("also_product_id")),
                    F.struct(F.col("b").alias("product_id"), F.col("a").alias("also_product_id")))
     ranked = top_n_per_group(pairs.select(F.inline(both), "shared_sessions"), ["product_id"],
@@ -46,6 +49,25 @@ def also_viewed_products(actions: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("product_id", "rank", "also_product_id", "shared_sessions")
 
 
+def daily_traffic_report(site: DataFrame, app: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per day, channel and area: actions, visitors, sessions, orders and buyers, with totals named 'all'.
+
+    Each session first shrinks to a row per day and area, and only these rows are
+    repeated for the totals.  Actions of unknown cities count in the totals alone.
+    """
+    both = site.withColumn("channel", F.lit("site")).unionByName(app.withColumn("channel", F.lit("app")))
+    visits = (both.groupBy(F.to_date("action_ts").alias("day"), "channel", "city_id", "user_id", "session_id")
+              .agg(F.count("*").alias("actions"), F.count_if(action_kind() == ORDER).alias("orders"))
+              .join(cities.select("city_id", "area"), "city_id", "left"))
+    levels = (visits.withColumn("channel", F.explode(F.array("channel", F.lit("all"))))
+              .withColumn("area", F.explode(F.array("area", F.lit("all")))).filter("area IS NOT NULL"))
+    buyer = F.when(F.col("orders") > 0, F.col("user_id"))
+    report = levels.groupBy("day", "channel", "area").agg(
+        F.sum("actions").alias("actions"), F.count_distinct("user_id").alias("visitors"),
+        F.count_distinct("session_id").alias("sessions"), F.sum("orders").alias("orders"), F.count_distinct(buyer).alias("buyers"))
+    return report.withColumn("conversion", F.col("buyers") / F.col("visitors"))
+
+
 @F.pandas_udf(StringType())
 def plain_keyword(text: pd.Series) -> pd.Series:
     """Unicode form NFKC, lower case, single spaces; Spark has no function for the first."""
@@ -55,17 +77,23 @@ def plain_keyword(text: pd.Series) -> pd.Series:
 def search_keyword_report(actions: DataFrame) -> DataFrame:
     """Per keyword: searches, users, and searches followed by a click before the session's next search.
 
-    Sessions are ordered by second, with one row for all actions of a second.
+    Sessions are ordered by second, one day at a time; a table of each day's last
+    search serves the clicks before the next day's first.
     """
     searches = (actions.filter("search_keyword IS NOT NULL").withColumn("keyword", plain_keyword("search_keyword"))
                 .filter("keyword != ''").select("session_id", "action_ts", "keyword", "user_id"))
     clicks = actions.filter(action_kind() == CLICK).select("session_id", "action_ts")
     seconds = (searches.select("session_id", "action_ts", F.lit(True).alias("search"), F.lit(False).alias("click"))
                .union(clicks.select("session_id", "action_ts", F.lit(False), F.lit(True)))
-               .groupBy("session_id", "action_ts").agg(F.max("search").alias("search"), F.max("click").alias("click")))
-    latest = F.max(F.when(F.col("search"), F.col("action_ts"))).over(Window.partitionBy("session_id").orderBy("action_ts"))
-    clicked = (seconds.select("session_id", latest.alias("search_ts"), "click").filter("click AND search_ts IS NOT NULL")
-               .select("session_id", F.col("search_ts").alias("action_ts"), F.lit(1).alias("clicked")).distinct())
+               .groupBy("session_id", "action_ts").agg(F.max("search").alias("search"), F.max("click").alias("click"))
+               .withColumn("day", F.to_date("action_ts")))
+    searched = F.max(F.when(F.col("search"), F.col("action_ts")))
+    earlier = Window.partitionBy("session_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = seconds.groupBy("session_id", "day").agg(searched.alias("last")).select("session_id", "day", F.max("last").over(earlier).alias("carried"))
+    same_day = searched.over(Window.partitionBy("session_id", "day").orderBy("action_ts"))
+    clicked = (seconds.withColumn("latest", same_day).filter("click").join(days, ["session_id", "day"])
+               .select("session_id", F.coalesce("latest", "carried").alias("action_ts"), F.lit(1).alias("clicked"))
+               .filter("action_ts IS NOT NULL").distinct())
     return (searches.join(clicked, ["session_id", "action_ts"], "left").groupBy("keyword")
             .agg(F.count("*").alias("search_count"), F.count_distinct("user_id").alias("user_count"),
                  F.count("clicked").alias("clicked_count"))
@@ -114,3 +142,8 @@ def session_gap_split_job(spark: SparkSession, base: str) -> DataFrame:
     """Visits over the actions of the site and the app together."""
     both = read_actions(spark, base).union(read_actions(spark, base, "app_visit_action"))
     return session_gap_split(valid_actions(both))
+
+
+def daily_traffic_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return daily_traffic_report(load_actions(spark, base), valid_actions(read_actions(spark, base, "app_visit_action")),
+                                read_cities(spark, base))

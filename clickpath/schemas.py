@@ -50,6 +50,15 @@ AD_FEED = T.StructType([
     T.StructField("src_offset", T.LongType()),
 ])
 
+# What the till reports about an order: placed, paid or cancelled.
+ORDER_EVENTS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("event_ts", T.TimestampType()),
+    T.StructField("amount_cents", T.LongType()),
+])
+
 BLOCKLIST = T.StructType([
     T.StructField("userid", T.StringType()),
     T.StructField("added_at", T.TimestampType()),

@@ -1,6 +1,6 @@
 """The jobs whose results DuckDB SQL states, by query name."""
 
-from clickpath.plans import ads, attribution, categories, ingest, pages, tasks, visitors
+from clickpath.plans import ads, attribution, categories, ingest, orders, pages, tasks, visitors
 from clickpath.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -65,6 +65,8 @@ JOBS = {
     "late_click_daily_counts_bounded": ads.late_click_daily_counts_bounded_job,
     "user_retention_by_cohort": visitors.user_retention_by_cohort_job,
     "also_viewed_products": visitors.also_viewed_products_job,
+    "daily_traffic_report": visitors.daily_traffic_report_job,
+    "unpaid_orders": orders.unpaid_orders_job,
     "session_gap_split": visitors.session_gap_split_job,
     "ad_order_attribution": attribution.ad_order_attribution_job,
     "ad_click_trend_live": stream_jobs.ad_click_trend_live_job,
