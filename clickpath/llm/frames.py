@@ -28,6 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``groups``, an aggregate by the same whole-number ``keys``.
+
+    A join straight on the keys would reuse the aggregate's partitioning, and
+    adaptive execution cannot split a key that very many rows share in it.  With
+    their bits turned over, the keys get an exchange of their own, which it can split.
+    """
+    turned = {f"{k}_turned": F.bitwise_not(F.col(k)) for k in keys}
+    return rows.withColumns(turned).join(groups.withColumns(turned).drop(*keys), list(turned), how).drop(*turned)
+
+
 def fold(id_col: str, modulus: int):
     """The remainder of crc32 over the id's decimal text, which deals rows to folds."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % modulus

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import read_table
+from clickpath.llm.frames import join_groups, read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -47,7 +47,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     F.xxhash64(F.lit("second"), "key").alias("h2")))
     repeated = (keys.groupBy("h1", "h2").agg(F.count_distinct("doc").alias("n_docs"), F.min("doc").alias("keeper"))
                 .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    dropped = (keys.join(repeated, ["h1", "h2"]).where(F.col("doc") > F.col("keeper"))
+    dropped = (join_groups(keys, repeated, ["h1", "h2"]).where(F.col("doc") > F.col("keeper"))
                .groupBy("doc", "version").agg(F.collect_set("pos").alias("gone")))
 
     whole = docs.select(F.struct(*[F.col(c) for c in others]).alias("row"), F.col(id_col).alias("doc"),

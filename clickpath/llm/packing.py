@@ -139,19 +139,24 @@ def pack_lengths(items: DataFrame, capacity: int = 4096, seed: int = 5) -> DataF
     """
     full = items.where(F.col("length") == capacity).select(
         "item", (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    parts, rest, level = [full], items.where(F.col("length") < capacity), 0
-    n = rest.count()
+    parts, rest, level, kept = [full], items.where(F.col("length") < capacity), 0, None
+    n, loose_sequences = rest.count(), None
     while n:
         blocks = -(-n // BLOCK_PIECES)
-        placed = stored(_pack_blocks(rest, blocks, capacity, seed + level), "packing-level")
-        loose = F.col("fill") < WELL_FILLED * capacity
-        n_loose = placed.where(loose).count()
-        last = blocks == 1 or n_loose > n // 2  # lengths that fill no sequence well gain nothing from a new deal
         number = F.lit(level << 56) + F.col("block") * (1 << 20) + F.col("bin")
-        parts.append((placed if last else placed.where(~loose)).select("item", number.alias("sequence_id"), "offset"))
-        if last:
+        loose, opens = F.col("fill") < WELL_FILLED * capacity, F.col("offset") == 0
+        placed = stored(_pack_blocks(rest, blocks, capacity, seed + level), "packing-level").withColumn("sequence_id", number)
+        sequences, n_loose, n_loose_sequences = placed.agg(F.count_if(opens), F.count_if(loose), F.count_if(opens & loose)).first()
+        if kept is not None and sequences >= loose_sequences:  # the new deal saves nothing
+            parts.append(kept)
             break
-        rest, n, level = placed.where(loose).select("item", "length"), n_loose, level + 1
+        if blocks == 1:
+            parts.append(placed)
+            break
+        parts.append(placed.where(~loose))
+        kept, loose_sequences = placed.where(loose), n_loose_sequences
+        rest, n, level = kept.select("item", "length"), n_loose, level + 1
+    parts = [part.select("item", "sequence_id", "offset") for part in parts]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

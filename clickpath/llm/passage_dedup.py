@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import read_table, slices
+from clickpath.llm.frames import join_groups, read_table, slices
 from clickpath.llm.word_hashes import run_hashes, word_hashes, words_of
 
 #: Cells of each of the sketch's two rows; what is sent to all workers is a bit for each.
@@ -122,7 +122,7 @@ def repeated_windows(docs: DataFrame, window: int = 50, cell_bits: int = CELL_BI
 
     windows = docs.where(F.col("doc").isNotNull()).select("doc", "text").mapInArrow(candidates, "doc long, place long, h1 long, h2 int")
     first = windows.groupBy("h1", "h2").agg(F.min("doc").alias("first"))
-    return windows.join(first, ["h1", "h2"]).where(F.col("doc") > F.col("first")).select("doc", "place")
+    return join_groups(windows, first, ["h1", "h2"]).where(F.col("doc") > F.col("first")).select("doc", "place")
 
 
 def covered(positions: np.ndarray, n_words: int, window: int) -> np.ndarray:

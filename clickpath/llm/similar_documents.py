@@ -31,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import free_held, read_table, slices, stored
+from clickpath.llm.frames import free_held, join_groups, read_table, slices, stored
 from clickpath.llm.word_hashes import run_hashes, word_hashes
 
 ORDER_CELLS = 1 << 22
@@ -237,7 +237,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     labels = _group_labels(members, rows, one_each, size, percent)
     grouped = known.select("doc", "n", "key").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     names = grouped.where("n > 0").groupBy("label").agg(F.min("doc").alias("first"))
-    return grouped.join(names, "label", "left").select(
+    return join_groups(grouped, names, ["label"], "left").select(
         F.col("doc").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc")).alias("component_id"))
 

@@ -77,13 +77,42 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
+def paired_terms(docs: list[np.ndarray], labels: np.ndarray, max_terms: int = 1024, min_docs: int = 30,
+                 min_surprise: float = 6.0) -> np.ndarray:
+    """Buckets that matter for the label in pairs, looked for among the ``max_terms`` most frequent ones.
+
+    In the documents that hold both buckets of such a pair, the share of label 1 is
+    far from what the shares of either add up to.
+    """
+    count = np.bincount(np.concatenate(docs), minlength=BUCKETS)
+    common = np.argsort(-count, kind="stable")[:max_terms]
+    common = common[count[common] >= min_docs]
+    column = np.full(BUCKETS, -1)
+    column[common] = np.arange(len(common))
+    both, hits = np.zeros((2, len(common), len(common)))
+    for at in range(0, len(docs), 1000):
+        part = docs[at:at + 1000]
+        rows, columns = np.repeat(np.arange(len(part)), [len(d) for d in part]), column[np.concatenate(part)]
+        held = np.zeros((len(part), len(common)), np.float32)
+        held[rows[columns >= 0], columns[columns >= 0]] = 1
+        both += held.T @ held
+        positive = held[labels[at:at + 1000] == 1]
+        hits += positive.T @ positive
+    share, shares = labels.mean(), np.diag(hits) / np.diag(both)
+    expected = both * np.clip(shares[:, None] + shares - share, 0, 1)
+    surprise = np.abs(hits - expected) / np.sqrt(np.maximum(both, 1) * share * (1 - share))
+    np.fill_diagonal(surprise, 0)
+    return common[((surprise >= min_surprise) & (both >= min_docs)).any(axis=1)]
+
+
 def fit(docs: list[np.ndarray], labels: np.ndarray, n_factors: int = 4, epochs: int = 8, rate: float = 0.2,
         decay: float = 3e-4, min_surprise: float = 4.0, seed: int = 3) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss.
 
     Only buckets in 3 documents or more, whose share of label 1 lies at least
-    ``min_surprise`` standard deviations from the average, take part: thousands of
-    words without meaning for the label would together drown the few that have it.
+    ``min_surprise`` standard deviations from the average, take part, and those that
+    matter in pairs (see ``paired_terms``): thousands of words without meaning for
+    the label would together drown the few that have it.
 
     Without documents, or with one label only, the model gives that label's share.
     """
@@ -96,6 +125,7 @@ def fit(docs: list[np.ndarray], labels: np.ndarray, n_factors: int = 4, epochs:
     count = np.bincount(np.concatenate(docs), minlength=BUCKETS)
     hits = np.bincount(np.concatenate(docs), weights=np.repeat(labels, [len(d) for d in docs]), minlength=BUCKETS)
     seen = (count >= 3) & (np.abs(hits - count * share) >= min_surprise * np.sqrt(count * share * (1 - share)))
+    seen[paired_terms(docs, labels)] = True
     docs = [d[seen[d]] for d in docs]
     model.factors[seen] = rng.normal(0, 0.01, (int(seen.sum()), n_factors))
     squares, factor_squares, bias_square = np.full(BUCKETS, 1e-6), np.full((BUCKETS, n_factors), 1e-6), 1e-6

@@ -21,6 +21,19 @@ def test_learns_a_pair_that_single_words_do_not_show():
     assert score["a"] < 0.3 and score["b"] < 0.3 and score["2"] > 0.7
 
 
+def test_learns_words_that_matter_only_in_pairs():
+    """Made-up words: exactly one of two markers is toxic, so neither is by itself linked with the label."""
+    rng = np.random.default_rng(2)
+    texts, labels = [], []
+    for _ in range(4000):
+        a, b = (rng.random(2) < 0.5).tolist()
+        texts.append(" ".join([f"w{chr(97 + rng.integers(20))}", *["marka"] * a, *["othrb"] * b]))
+        labels.append(int(a != b))
+    model = fit([terms(t) for t in texts], np.array(labels), epochs=25)
+    one, other, both, none = model.scores([terms(t) for t in ("marka", "othrb", "marka othrb", "wa")])
+    assert min(one, other) > 0.7 and max(both, none) < 0.3
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     rows = toxicity_job(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").collect()
