@@ -20,8 +20,8 @@ from clickpath.llm.frames import held
 # else runs on to the next single space between two words.
 _PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[ .,;:!?\n]|\Z)|[.,;:!?]+(?=[ \n]|\Z)|\n(?=\S)"
                     r"|(?s:.+?)(?:(?<=\S)(?= \S)|\Z)")
-_GROUP_CHARS = 2_000_000
-_MEMO_PIECES = 800_000
+_GROUP_CHARS = 500_000
+_MEMO_PIECES = 300_000
 _ENCODE_PIECES = 10_000
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.frames import fold, free_held, read_table, slices
+from clickpath.llm.frames import fold, free_held, held, read_table, slices
 
 BUCKETS = 1 << 18
 #: Labelled documents the model is fitted on at most.
@@ -43,13 +43,10 @@ class _Buckets(dict):
         return buckets
 
 
-_BUCKETS = _Buckets()
-
-
 def terms(text: str | None) -> np.ndarray:
     """The distinct hash buckets of a text's words, lower-cased; none for a null or empty text."""
     words = set(_WORD.findall((text or "").lower()))
-    return np.array(sorted(set().union(*map(_BUCKETS.__getitem__, words))), np.int32)
+    return np.array(sorted(set().union(*map(held("word buckets", _Buckets).__getitem__, words))), np.int32)
 
 
 def _by_row(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
