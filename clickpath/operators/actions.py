@@ -17,6 +17,8 @@ from clickpath.functions import nullif_sentinel, parse_strict_time, split_ids
 from clickpath.schemas import ACTION_COLUMNS
 
 CLICK, ORDER, PAY, NONE = "click", "order", "pay", "none"
+# What ``action_kind`` looks at.
+KIND_COLUMNS = ["click_category_id", "order_category_ids", "pay_category_ids"]
 
 _DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}\Z")
 _DATETIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\Z")
@@ -35,6 +37,33 @@ def valid_actions(raw: DataFrame) -> DataFrame:
             .distinct())
 
 
+def valid_actions_by_day(raw: DataFrame, parts: int = 64) -> DataFrame:
+    """Valid actions, without the text of their time, in at most ``parts`` places for each ``date``.
+
+    The log travels once: repeats are found where the rows will be written from.
+    """
+    times = raw.withColumn("action_ts", parse_strict_time("action_time")).filter(F.col("action_ts").isNotNull())
+    part = F.pmod(F.xxhash64("session_id", "action_time"), F.lit(parts))
+    return (times.select(*[c for c in ACTION_COLUMNS if c != "action_time"], "action_ts", part.alias("part"))
+            .repartition("date", "part").distinct().drop("part"))
+
+
+def session_actions(raw: DataFrame, *more: str) -> DataFrame:
+    """Valid actions for analyses of sessions: session, day, time and page, and the columns ``more``.
+
+    The log travels once, without the columns that nobody asked for, and each day of a
+    session arrives in one place (``operators.sessions`` goes on from there).  Repeats are
+    found there too: among the actions of one session, second and page, those alike in a
+    64-bit hash of all other columns are one.
+    """
+    others = [c for c in ACTION_COLUMNS if c not in ("session_id", "page_id", "action_time")]
+    # A null leaves a hash as it was, so where the nulls are is hashed as well.
+    rest = F.xxhash64(*others, *[F.isnull(c) for c in others])
+    times = raw.withColumn("action_ts", parse_strict_time("action_time")).filter(F.col("action_ts").isNotNull())
+    narrow = times.select("session_id", F.to_date("action_ts").alias("day"), "action_ts", "page_id", *more, rest.alias("rest"))
+    return narrow.repartition("session_id", "day").distinct().drop("rest")
+
+
 def rejected_actions(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose action time is not a valid ``yyyy-MM-dd HH:mm:ss`` time."""
     return (raw.select(*ACTION_COLUMNS)
@@ -42,11 +71,15 @@ def rejected_actions(raw: DataFrame) -> DataFrame:
             .distinct())
 
 
+def is_click() -> Column:
+    """True if the click category is set (not null, not -1)."""
+    return F.coalesce(F.col("click_category_id"), F.lit(-1)) != F.lit(-1)
+
+
 def action_kind() -> Column:
     """Click if the click category is set (not null, not -1), else order if the
     order list is non-null (even empty), else pay likewise, else none."""
-    is_click = F.coalesce(F.col("click_category_id"), F.lit(-1)) != F.lit(-1)
-    return (F.when(is_click, F.lit(CLICK))
+    return (F.when(is_click(), F.lit(CLICK))
             .when(F.col("order_category_ids").isNotNull(), F.lit(ORDER))
             .when(F.col("pay_category_ids").isNotNull(), F.lit(PAY))
             .otherwise(F.lit(NONE)))
@@ -86,8 +119,7 @@ def explode_categories(actions: DataFrame, keep: tuple[str, ...] = ("session_id"
 
 def filter_clicks(actions: DataFrame) -> DataFrame:
     """Click actions, with the -1 product sentinel turned into null."""
-    is_click = F.coalesce(F.col("click_category_id"), F.lit(-1)) != F.lit(-1)
-    return (actions.filter(is_click)
+    return (actions.filter(is_click())
             .withColumn("click_product_id", nullif_sentinel("click_product_id")))
 
 

@@ -2,10 +2,11 @@
 
 Session order is action time, then page id.  Actions of one session at one
 time on one page are interchangeable, so they first collapse into a *moment*
-with a count, which takes the bulk out of a crawler's bursts.  Windows then run
-per session and day, never over a whole session: a task holds at most one row
-for each second and page of a day, however many actions there are.  A small
-table of each day's first moment and size joins the days.
+with a count, which takes the bulk out of a crawler's bursts.  The log is shuffled
+once, by session and day; counting and windows follow where the rows lie, never
+over a whole session: a window holds at most one row for each second and page of
+a day, however many actions there are.  A small table of each day's first moment
+and size joins the days.
 """
 
 from __future__ import annotations
@@ -16,16 +17,27 @@ from pyspark.sql import functions as F
 _DAY = ["session_id", "day"]
 
 
+def by_session_day(actions: DataFrame, *columns: str) -> DataFrame:
+    """Actions of known sessions with their ``day``, each day of a session in one place.
+
+    Actions that carry their day already lie so (see ``session_actions``); of others,
+    session, time and the named columns are brought together.
+    """
+    if "day" not in actions.columns:
+        actions = actions.select("session_id", F.to_date("action_ts").alias("day"), "action_ts", *columns).repartition(*_DAY)
+    # A join by these columns asks for the same; said here, it holds for both of its sides, and they share one shuffle.
+    return actions.filter(F.col("session_id").isNotNull() & F.col("day").isNotNull())
+
+
 def session_moments(actions: DataFrame) -> DataFrame:
-    """One row per session, time and page.
+    """One row per session, time and page, with its ``day``.
 
     ``n`` actions share it, ``before`` actions of the session precede them, and
     ``next_page_id`` and ``next_action_ts`` name the following moment (null at
     the session's end).
     """
-    moments = (actions.groupBy("session_id", "action_ts", "page_id").agg(F.count("*").alias("n"))
-               .withColumn("day", F.to_date("action_ts")))
-    # Both uses of the moments read the same columns, so Spark shuffles the log once for them.
+    moments = by_session_day(actions, "page_id").groupBy(*_DAY, "action_ts", "page_id").agg(F.count("*").alias("n"))
+    # Asking for the size keeps both uses of the moments alike where only the first one of a day is wanted.
     days = moments.groupBy(*_DAY).agg(F.min(F.struct("action_ts", "page_id")).alias("head"), F.sum("n").alias("size")) \
         .where("size > 0")
     by_day = Window.partitionBy("session_id").orderBy("day")
@@ -37,7 +49,7 @@ def session_moments(actions: DataFrame) -> DataFrame:
         (F.sum("n").over(in_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("in_day"))
     following = F.coalesce("next", "next_day")
     return placed.join(edges, _DAY).select(
-        "session_id", "action_ts", "page_id", "n", (F.col("earlier") + F.col("in_day")).alias("before"),
+        *_DAY, "action_ts", "page_id", "n", (F.col("earlier") + F.col("in_day")).alias("before"),
         following["page_id"].alias("next_page_id"), following["action_ts"].alias("next_action_ts"))
 
 

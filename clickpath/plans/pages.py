@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions import millis_between, percent
-from clickpath.operators.actions import filter_pages, filter_time_range, parse_page_list
+from clickpath.operators.actions import KIND_COLUMNS, filter_pages, filter_time_range, parse_page_list
 from clickpath.operators.ranking import top_k
 from clickpath.operators.sessions import repeated, session_moves, with_session_seq
-from clickpath.plans.common import DEFAULT_DATABASE, UNNAMED_TASK, job_database, keep_result, load_actions
+from clickpath.plans.common import DEFAULT_DATABASE, UNNAMED_TASK, job_database, keep_result, load_actions, load_session_actions
 
 def page_visits(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Actions of every kind per page, including each session's last."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickpath.functions import millis_between
-from clickpath.operators.actions import CLICK, ORDER, action_kind, filter_clicks, valid_actions
+from clickpath.operators.actions import CLICK, KIND_COLUMNS, ORDER, action_kind, filter_clicks, is_click, session_actions, valid_actions
 from clickpath.operators.ranking import top_n_per_group
-from clickpath.operators.sessions import session_moments
+from clickpath.operators.sessions import by_session_day, session_moments
 from clickpath.plans.common import load_actions
 from clickpath.sources import read_actions, read_cities
 
@@ -107,8 +107,7 @@ def session_gap_split(actions: DataFrame, gap: str = "30 minutes") -> DataFrame:
     visits over midnight.
     """
     idle = F.col("next_action_ts") >= F.col("action_ts") + F.expr(f"INTERVAL {gap}")
-    moments = session_moments(actions).select("*", F.to_date("action_ts").alias("day"), (F.col("before") + F.col("n")).alias("end")) \
-        .withColumn("last", F.coalesce(idle, F.lit(True)))
+    moments = session_moments(actions).withColumn("end", F.col("before") + F.col("n")).withColumn("last", F.coalesce(idle, F.lit(True)))
     ends = F.when(F.col("last"), F.col("end"))
     earlier = Window.partitionBy("session_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = moments.groupBy("session_id", "day").agg(F.count(ends).alias("visits"), F.max(ends).alias("end")).select(
@@ -141,7 +140,7 @@ def search_keyword_report_job(spark: SparkSession, base: str) -> DataFrame:
 def session_gap_split_job(spark: SparkSession, base: str) -> DataFrame:
     """Visits over the actions of the site and the app together."""
     both = read_actions(spark, base).union(read_actions(spark, base, "app_visit_action"))
-    return session_gap_split(valid_actions(both))
+    return session_gap_split(session_actions(both))
 
 
 def daily_traffic_report_job(spark: SparkSession, base: str) -> DataFrame:
