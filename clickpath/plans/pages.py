@@ -157,7 +157,7 @@ def page_visits_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_transitions_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_transitions(load_actions(spark, base))
+    return page_transitions(load_session_actions(spark, base))
 
 
 def page_transition_counts_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ from clickpath.sources import table_path
 # Each job with the log scans and shuffles in its plan.
 PLANS = {
     "session_gap_split": (visitors.session_gap_split_job, 2, 8),
+    "page_transitions": (pages.page_transitions_job, 1, 4),
 }
 
 
