@@ -204,7 +204,7 @@ def session_action_order_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_flow_funnel_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7") -> DataFrame:
-    return page_flow_funnel(load_actions(spark, base), flow)
+    return page_flow_funnel(load_session_actions(spark, base), flow)
 
 
 def filter_pages_job(spark: SparkSession, base: str, pages="1,2,3,4,5,6,7") -> DataFrame:
