@@ -200,7 +200,7 @@ def page_flow_conversion_by_day_job(spark: SparkSession, base: str, flow="1,2,3,
 
 
 def session_action_order_job(spark: SparkSession, base: str) -> DataFrame:
-    return session_action_order(load_actions(spark, base))
+    return session_action_order(load_session_actions(spark, base))
 
 
 def page_flow_funnel_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7") -> DataFrame:

@@ -16,6 +16,7 @@ PLANS = {
     "session_gap_split": (visitors.session_gap_split_job, 2, 8),
     "page_transitions": (pages.page_transitions_job, 1, 4),
     "page_flow_funnel": (pages.page_flow_funnel_job, 1, 8),
+    "session_action_order": (pages.session_action_order_job, 1, 4),
 }
 
 
