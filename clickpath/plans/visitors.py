@@ -77,26 +77,27 @@ def plain_keyword(text: pd.Series) -> pd.Series:
 def search_keyword_report(actions: DataFrame) -> DataFrame:
     """Per keyword: searches, users, and searches followed by a click before the session's next search.
 
-    Sessions are ordered by second, one day at a time; a table of each day's last
-    search serves the clicks before the next day's first.
+    Sessions are ordered by second, one day at a time.  Clicks before a day's first
+    search follow the last search of an earlier day; a small table of days tells which.
     """
-    searches = (actions.filter("search_keyword IS NOT NULL").withColumn("keyword", plain_keyword("search_keyword"))
-                .filter("keyword != ''").select("session_id", "action_ts", "keyword", "user_id"))
-    clicks = actions.filter(action_kind() == CLICK).select("session_id", "action_ts")
-    seconds = (searches.select("session_id", "action_ts", F.lit(True).alias("search"), F.lit(False).alias("click"))
-               .union(clicks.select("session_id", "action_ts", F.lit(False), F.lit(True)))
-               .groupBy("session_id", "action_ts").agg(F.max("search").alias("search"), F.max("click").alias("click"))
-               .withColumn("day", F.to_date("action_ts")))
-    searched = F.max(F.when(F.col("search"), F.col("action_ts")))
-    earlier = Window.partitionBy("session_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = seconds.groupBy("session_id", "day").agg(searched.alias("last")).select("session_id", "day", F.max("last").over(earlier).alias("carried"))
-    same_day = searched.over(Window.partitionBy("session_id", "day").orderBy("action_ts"))
-    clicked = (seconds.withColumn("latest", same_day).filter("click").join(days, ["session_id", "day"])
-               .select("session_id", F.coalesce("latest", "carried").alias("action_ts"), F.lit(1).alias("clicked"))
-               .filter("action_ts IS NOT NULL").distinct())
-    return (searches.join(clicked, ["session_id", "action_ts"], "left").groupBy("keyword")
+    if "keyword" not in actions.columns:
+        actions = actions.withColumn("keyword", plain_keyword("search_keyword"))
+    day = Window.partitionBy("session_id", "day")
+    searched = F.when(F.col("keyword") != "", F.col("action_ts"))
+    events = by_session_day(actions, "user_id", "keyword", "click_category_id").select(
+        "session_id", "day", "action_ts", "user_id", "keyword", is_click().alias("click"),
+        F.max(searched).over(day.orderBy("action_ts")).alias("latest"))
+    early = F.max(F.col("click") & F.col("latest").isNull())
+    days = events.groupBy("session_id", "day").agg(early.alias("early"), F.max("latest").alias("last"))
+    later = Window.partitionBy("session_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    next_is_click = F.when(F.col("early"), True).when(F.col("last").isNotNull(), False)
+    days = days.select("session_id", "day", "last", F.last(next_is_click, ignorenulls=True).over(later).alias("clicked_later"))
+    same_day = F.max("click").over(Window.partitionBy("session_id", "day", "latest"))
+    searches = events.withColumn("clicked", same_day).filter("keyword != ''").join(days, ["session_id", "day"])
+    clicked = F.col("clicked") | ((F.col("latest") == F.col("last")) & F.coalesce("clicked_later", F.lit(False)))
+    return (searches.groupBy("keyword")
             .agg(F.count("*").alias("search_count"), F.count_distinct("user_id").alias("user_count"),
-                 F.count("clicked").alias("clicked_count"))
+                 F.count_if(clicked).alias("clicked_count"))
             .withColumn("click_rate", F.col("clicked_count") / F.col("search_count")))
 
 
@@ -134,7 +135,8 @@ def also_viewed_products_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_keyword_report_job(spark: SparkSession, base: str) -> DataFrame:
-    return search_keyword_report(load_actions(spark, base))
+    raw = read_actions(spark, base).withColumn("keyword", plain_keyword("search_keyword"))
+    return search_keyword_report(session_actions(raw, "user_id", "keyword", "click_category_id"))
 
 
 def session_gap_split_job(spark: SparkSession, base: str) -> DataFrame:
