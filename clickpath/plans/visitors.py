@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickpath.functions import millis_between
-from clickpath.operators.actions import CLICK, KIND_COLUMNS, ORDER, action_kind, filter_clicks, is_click, session_actions, valid_actions
+from clickpath.operators.actions import KIND_COLUMNS, ORDER, action_kind, filter_clicks, is_click, session_actions
 from clickpath.operators.ranking import top_n_per_group
 from clickpath.operators.sessions import by_session_day, session_moments
 from clickpath.plans.common import load_actions
@@ -55,10 +55,12 @@ def daily_traffic_report(site: DataFrame, app: DataFrame, cities: DataFrame) ->
     Each session first shrinks to a row per day and area, and only these rows are
     repeated for the totals.  Actions of unknown cities count in the totals alone.
     """
-    both = site.withColumn("channel", F.lit("site")).unionByName(app.withColumn("channel", F.lit("app")))
-    visits = (both.groupBy(F.to_date("action_ts").alias("day"), "channel", "city_id", "user_id", "session_id")
-              .agg(F.count("*").alias("actions"), F.count_if(action_kind() == ORDER).alias("orders"))
-              .join(cities.select("city_id", "area"), "city_id", "left"))
+    def visits_of(actions, channel):
+        days = actions if "day" in actions.columns else actions.withColumn("day", F.to_date("action_ts"))
+        return days.groupBy("session_id", "day", "city_id", "user_id").agg(
+            F.count("*").alias("actions"), F.count_if(action_kind() == ORDER).alias("orders")).withColumn("channel", F.lit(channel))
+
+    visits = visits_of(site, "site").unionByName(visits_of(app, "app")).join(cities.select("city_id", "area"), "city_id", "left")
     levels = (visits.withColumn("channel", F.explode(F.array("channel", F.lit("all"))))
               .withColumn("area", F.explode(F.array("area", F.lit("all")))).filter("area IS NOT NULL"))
     buyer = F.when(F.col("orders") > 0, F.col("user_id"))
@@ -146,5 +148,6 @@ def session_gap_split_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_traffic_report_job(spark: SparkSession, base: str) -> DataFrame:
-    return daily_traffic_report(load_actions(spark, base), valid_actions(read_actions(spark, base, "app_visit_action")),
-                                read_cities(spark, base))
+    site, app = (session_actions(read_actions(spark, base, log), "user_id", "city_id", *KIND_COLUMNS)
+                 for log in ("user_visit_action", "app_visit_action"))
+    return daily_traffic_report(site, app, read_cities(spark, base))

@@ -18,6 +18,7 @@ PLANS = {
     "page_flow_funnel": (pages.page_flow_funnel_job, 1, 8),
     "session_action_order": (pages.session_action_order_job, 1, 4),
     "search_keyword_report": (visitors.search_keyword_report_job, 1, 6),
+    "daily_traffic_report": (visitors.daily_traffic_report_job, 2, 6),
 }
 
 
