@@ -214,24 +214,23 @@ def filter_pages_job(spark: SparkSession, base: str, pages="1,2,3,4,5,6,7") -> D
 def session_summary(actions: DataFrame) -> DataFrame:
     """One row per session: user, first and last time, length, actions, distinct pages and kinds.
 
-    The distinct page count is planned as a two-level aggregate over
-    (session, page), so a huge session is combined map-side like the rest.
+    Each day of a session shrinks to one row with the set of its pages before
+    sessions are put together, so a huge session is not counted in one task.
     """
     from clickpath.operators.actions import CLICK, ORDER, PAY, action_kind
     kind = action_kind()
-    return actions.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("action_ts").alias("first_ts"),
-        F.max("action_ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("actions"),
-        F.countDistinct("page_id").alias("distinct_pages"),
-        F.count_if(kind == CLICK).alias("click_count"),
-        F.count_if(kind == ORDER).alias("order_count"),
-        F.count_if(kind == PAY).alias("pay_count"),
-    ).select("session_id", "user_id", "first_ts", "last_ts",
-             millis_between("first_ts", "last_ts").alias("duration_ms"),
-             "actions", "distinct_pages", "click_count", "order_count", "pay_count")
+    days = actions.groupBy("session_id", *(["day"] if "day" in actions.columns else [F.to_date("action_ts").alias("day")])).agg(
+        F.min("user_id").alias("user_id"), F.min("action_ts").alias("first_ts"), F.max("action_ts").alias("last_ts"),
+        F.count("*").alias("actions"), F.collect_set("page_id").alias("pages"),
+        *[F.count_if(kind == k).alias(f"{name}_count") for k, name in ((CLICK, "click"), (ORDER, "order"), (PAY, "pay"))])
+    totals = days.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).cast("long").alias("distinct_pages"),
+        *[F.sum(c).alias(c) for c in ("actions", "click_count", "order_count", "pay_count")])
+    return totals.select("session_id", "user_id", "first_ts", "last_ts",
+                         millis_between("first_ts", "last_ts").alias("duration_ms"),
+                         "actions", "distinct_pages", "click_count", "order_count", "pay_count")
 
 
 def session_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    return session_summary(load_actions(spark, base))
+    return session_summary(load_session_actions(spark, base, "user_id", *KIND_COLUMNS))

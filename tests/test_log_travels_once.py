@@ -19,6 +19,7 @@ PLANS = {
     "session_action_order": (pages.session_action_order_job, 1, 4),
     "search_keyword_report": (visitors.search_keyword_report_job, 1, 6),
     "daily_traffic_report": (visitors.daily_traffic_report_job, 2, 6),
+    "session_summary": (pages.session_summary_job, 1, 2),
 }
 
 
