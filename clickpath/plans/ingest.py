@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions import nullif_sentinel, parse_strict_time, split_ids
-from clickpath.operators.actions import rejected_actions, valid_actions
+from clickpath.operators.actions import rejected_actions, valid_actions, valid_actions_by_day
 from clickpath.plans.common import DEFAULT_DATABASE, job_database
 from clickpath.schemas import LIST_COLUMNS
 from clickpath.sinks import replace_table
@@ -20,7 +20,7 @@ from clickpath.sources import read_actions, read_cities, read_products, read_use
 def clean_actions(raw: DataFrame) -> DataFrame:
     """Valid actions typed for analysis: day as a date, parsed time, -1 ids as
     null and the four comma lists as arrays of trimmed, non-empty items."""
-    valid = valid_actions(raw)
+    valid = valid_actions_by_day(raw)
     return valid.select(
         F.try_to_date("date", "yyyy-MM-dd").alias("day"),
         "user_id", "session_id", "page_id", "action_ts", "search_keyword",
@@ -36,7 +36,7 @@ def ingest_action_log(raw: DataFrame, database: str = DEFAULT_DATABASE,
                       rejects_table: str = "user_visit_action_rejects") -> DataFrame:
     """Write the cleaned log partitioned by day, and its rejects beside it."""
     replace_table(rejected_actions(raw), rejects_table, database)
-    return replace_table(clean_actions(raw), table, database, partition_by=["day"])
+    return replace_table(clean_actions(raw), table, database, partition_by=["day"], gathered=True)
 
 
 def action_log_quality_by_day(raw: DataFrame) -> DataFrame:

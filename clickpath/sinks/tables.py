@@ -33,9 +33,12 @@ def _rename_table(spark, name: str, to: str) -> None:
 
 
 def replace_table(df: DataFrame, table: str, database: str | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  partition_by: list[str] | None = None, gathered: bool = False) -> DataFrame:
     """Put ``df`` in place of a managed Parquet table; returns the stored table.
 
+    Rows are brought together by ``partition_by`` before they are written, unless they
+    already lie so (``gathered``).
+
     The rows are written to a table of their own first.  Only when that is complete does it
     take the old one's name, so a failed write leaves the old table as it was.
     """
@@ -44,7 +47,7 @@ def replace_table(df: DataFrame, table: str, database: str | None = None,
         ensure_database(spark, database)
     name, run = _qualified(table, database), uuid.uuid4().hex[:12]
     new, old = (_qualified(f"{table}_{kind}_{run}", database) for kind in ("new", "old"))
-    if partition_by:  # few files for each value, and several tasks for a large one
+    if partition_by and not gathered:  # few files for each value, and several tasks for a large one
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.format("parquet")
     if partition_by:
