@@ -169,7 +169,7 @@ def top_page_transitions_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_dwell_times_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_dwell_times(load_actions(spark, base))
+    return page_dwell_times(load_session_actions(spark, base))
 
 
 def page_avg_dwell_job(spark: SparkSession, base: str, start: str | None = None,

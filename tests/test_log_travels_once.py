@@ -15,6 +15,7 @@ from clickpath.sources import table_path
 PLANS = {
     "session_gap_split": (visitors.session_gap_split_job, 2, 8),
     "page_transitions": (pages.page_transitions_job, 1, 4),
+    "page_dwell_times": (pages.page_dwell_times_job, 1, 4),
     "page_flow_funnel": (pages.page_flow_funnel_job, 1, 8),
     "page_avg_dwell_by_task": (tasks.page_avg_dwell_by_task_job, 1, 11),
     "page_flow_conversion_by_task": (tasks.page_flow_conversion_by_task_job, 1, 13),
