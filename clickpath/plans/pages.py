@@ -174,7 +174,7 @@ def page_dwell_times_job(spark: SparkSession, base: str) -> DataFrame:
 
 def page_avg_dwell_job(spark: SparkSession, base: str, start: str | None = None,
                        end: str | None = None) -> DataFrame:
-    return page_avg_dwell(load_actions(spark, base), start, end)
+    return page_avg_dwell(load_session_actions(spark, base, start=start, end=end))
 
 
 def page_dwell_median_approx_job(spark: SparkSession, base: str) -> DataFrame:

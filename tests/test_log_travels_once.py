@@ -17,6 +17,7 @@ PLANS = {
     "page_transitions": (pages.page_transitions_job, 1, 4),
     "page_dwell_times": (pages.page_dwell_times_job, 1, 4),
     "page_flow_funnel": (pages.page_flow_funnel_job, 1, 8),
+    "page_avg_dwell": (pages.page_avg_dwell_job, 1, 5),
     "page_avg_dwell_by_task": (tasks.page_avg_dwell_by_task_job, 1, 11),
     "page_flow_conversion_by_task": (tasks.page_flow_conversion_by_task_job, 1, 13),
     "session_action_order": (pages.session_action_order_job, 1, 4),
