@@ -185,7 +185,7 @@ def page_flow_conversion_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7
                              start: str | None = None, end: str | None = None,
                              task_id: str = UNNAMED_TASK, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Measure the flow and append the run's rows to ``page_flow_conversion``."""
-    result = page_flow_conversion(load_actions(spark, base), flow, start, end, False, task_id)
+    result = page_flow_conversion(load_session_actions(spark, base, start=start, end=end), flow, task_id=task_id)
     return keep_result(result, "page_flow_conversion", job_database(spark, database))
 
 
