@@ -192,7 +192,7 @@ def page_flow_conversion_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7
 def page_flow_conversion_reversed_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7",
                                       start: str | None = None, end: str | None = None,
                                       task_id: str = UNNAMED_TASK) -> DataFrame:
-    return page_flow_conversion(load_actions(spark, base), flow, start, end, True, task_id)
+    return page_flow_conversion(load_session_actions(spark, base, start=start, end=end), flow, reverse=True, task_id=task_id)
 
 
 def page_flow_conversion_by_day_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7") -> DataFrame:
