@@ -161,7 +161,7 @@ def page_transitions_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_transition_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_transition_counts(load_actions(spark, base))
+    return page_transition_counts(load_session_actions(spark, base))
 
 
 def top_page_transitions_job(spark: SparkSession, base: str) -> DataFrame:
