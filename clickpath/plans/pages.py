@@ -165,7 +165,7 @@ def page_transition_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_page_transitions_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_page_transitions(load_actions(spark, base))
+    return top_page_transitions(load_session_actions(spark, base))
 
 
 def page_dwell_times_job(spark: SparkSession, base: str) -> DataFrame:
