@@ -178,7 +178,7 @@ def page_avg_dwell_job(spark: SparkSession, base: str, start: str | None = None,
 
 
 def page_dwell_median_approx_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_dwell_median_approx(load_actions(spark, base))
+    return page_dwell_median_approx(load_session_actions(spark, base))
 
 
 def page_flow_conversion_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7",

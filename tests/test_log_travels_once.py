@@ -23,6 +23,7 @@ PLANS = {
     "page_flow_conversion_reversed": (pages.page_flow_conversion_reversed_job, 1, 7),
     "page_transition_counts": (pages.page_transition_counts_job, 1, 5),
     "top_page_transitions": (pages.top_page_transitions_job, 1, 5),
+    "page_dwell_median_approx": (pages.page_dwell_median_approx_job, 1, 5),
     "page_flow_conversion_by_task": (tasks.page_flow_conversion_by_task_job, 1, 13),
     "session_action_order": (pages.session_action_order_job, 1, 4),
     "search_keyword_report": (visitors.search_keyword_report_job, 1, 6),
