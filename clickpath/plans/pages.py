@@ -196,7 +196,7 @@ def page_flow_conversion_reversed_job(spark: SparkSession, base: str, flow="1,2,
 
 
 def page_flow_conversion_by_day_job(spark: SparkSession, base: str, flow="1,2,3,4,5,6,7") -> DataFrame:
-    return page_flow_conversion_by_day(load_actions(spark, base), flow)
+    return page_flow_conversion_by_day(load_session_actions(spark, base), flow)
 
 
 def session_action_order_job(spark: SparkSession, base: str) -> DataFrame:

@@ -25,6 +25,7 @@ PLANS = {
     "top_page_transitions": (pages.top_page_transitions_job, 1, 5),
     "page_dwell_median_approx": (pages.page_dwell_median_approx_job, 1, 5),
     "page_flow_conversion_by_task": (tasks.page_flow_conversion_by_task_job, 1, 13),
+    "page_flow_conversion_by_day": (pages.page_flow_conversion_by_day_job, 1, 7),
     "session_action_order": (pages.session_action_order_job, 1, 4),
     "search_keyword_report": (visitors.search_keyword_report_job, 1, 6),
     "daily_traffic_report": (visitors.daily_traffic_report_job, 2, 6),
