@@ -30,14 +30,18 @@ def nightly_analysis_run(raw: DataFrame, tasks: DataFrame, database: str = DEFAU
     ingest_action_log(raw, database)
     actions = scan_actions(spark, "user_visit_action_clean", database)
     parsed = by_task.parse_analysis_tasks(tasks)
+    # Sessions are ordered once, for both page analyses.
+    totals = by_task.move_totals(actions, by_task.task_bounds(parsed)).persist()
     reports = []
     for name, (analysis, table) in ANALYSES.items():
-        rows = keep_result(analysis(actions, tasks), table, database)
+        shared = {"totals": totals} if name.startswith("page_") else {}
+        rows = keep_result(analysis(actions, tasks, **shared), table, database)
         runnable = by_task.task_bounds(parsed, need_flow=name == "page_flow_conversion").select("task_id", F.lit("done").alias("status"))
         written = rows.groupBy("task_id").agg(F.count("*").alias("rows_written"))
         reports.append(tasks.select("task_id").join(runnable, "task_id", "left").join(written, "task_id", "left").select(
             "task_id", F.lit(name).alias("analysis"), F.coalesce("status", F.lit("skipped")).alias("status"),
             F.coalesce("rows_written", F.lit(0)).alias("rows_written")))
+    totals.unpersist()
     return reduce(DataFrame.union, reports)
 
 
