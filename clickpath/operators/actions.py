@@ -40,10 +40,11 @@ def valid_actions(raw: DataFrame) -> DataFrame:
 def valid_actions_by_day(raw: DataFrame, parts: int = 64) -> DataFrame:
     """Valid actions, without the text of their time, in at most ``parts`` places for each ``date``.
 
-    The log travels once: repeats are found where the rows will be written from.
+    The log travels once: repeats are found where the rows will be written from.  An hour of
+    a session stays together, so what its actions have in common is sent and stored compressed.
     """
     times = raw.withColumn("action_ts", parse_strict_time("action_time")).filter(F.col("action_ts").isNotNull())
-    part = F.pmod(F.xxhash64("session_id", "action_time"), F.lit(parts))
+    part = F.pmod(F.xxhash64("session_id", F.substring("action_time", 1, 13)), F.lit(parts))
     return (times.select(*[c for c in ACTION_COLUMNS if c != "action_time"], "action_ts", part.alias("part"))
             .repartition("date", "part").distinct().drop("part"))
 

@@ -68,3 +68,16 @@ def test_only_exact_repeats_are_one(spark):
 def test_a_day_is_written_from_few_places(spark):
     rows = valid_actions_by_day(action_frame(spark), parts=1).select("date", F.spark_partition_id().alias("place")).distinct().collect()
     assert len(rows) == len({r["date"] for r in rows}) == 2
+
+
+def test_an_hour_of_a_session_stays_together(spark):
+    """Made-up actions of one session, one in each minute of two hours."""
+    row = ("2026-03-01", 1, "s", 5, None, None, 7, 7, None, None, None, None, 1)
+    times = [f"2026-03-01 {h}:{m:02}:00" for h in (10, 11) for m in range(60)]
+    raw = spark.createDataFrame([row[:4] + (t,) + row[5:] for t in times], action_frame(spark).schema)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        places = valid_actions_by_day(raw).select(F.hour("action_ts").alias("hour"), F.spark_partition_id().alias("place")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(places) == 2
