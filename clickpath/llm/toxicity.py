@@ -49,6 +49,15 @@ def terms(text: str | None) -> np.ndarray:
     return np.array(sorted(set().union(*map(held("word buckets", _Buckets).__getitem__, words))), np.int32)
 
 
+def _bucket_sums(docs: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """For each bucket, the sum of the values of the documents that hold it; their buckets are never all copied at once."""
+    total = np.zeros(BUCKETS)
+    for at in range(0, len(docs), 1000):
+        part = docs[at:at + 1000]
+        total += np.bincount(np.concatenate(part), weights=np.repeat(values[at:at + 1000], [len(d) for d in part]), minlength=BUCKETS)
+    return total
+
+
 def _by_row(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of rows; an empty run sums to 0."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
@@ -81,7 +90,7 @@ def paired_terms(docs: list[np.ndarray], labels: np.ndarray, max_terms: int = 10
     In the documents that hold both buckets of such a pair, the share of label 1 is
     far from what the shares of either add up to.
     """
-    count = np.bincount(np.concatenate(docs), minlength=BUCKETS)
+    count = _bucket_sums(docs, np.ones(len(docs)))
     common = np.argsort(-count, kind="stable")[:max_terms]
     common = common[count[common] >= min_docs]
     column = np.full(BUCKETS, -1)
@@ -119,8 +128,7 @@ def fit(docs: list[np.ndarray], labels: np.ndarray, n_factors: int = 4, epochs:
                                  np.zeros((BUCKETS, n_factors), np.float32))
     if len(set(labels.tolist())) < 2:
         return model
-    count = np.bincount(np.concatenate(docs), minlength=BUCKETS)
-    hits = np.bincount(np.concatenate(docs), weights=np.repeat(labels, [len(d) for d in docs]), minlength=BUCKETS)
+    count, hits = _bucket_sums(docs, np.ones(len(docs))), _bucket_sums(docs, labels)
     seen = (count >= 3) & (np.abs(hits - count * share) >= min_surprise * np.sqrt(count * share * (1 - share)))
     seen[paired_terms(docs, labels)] = True
     docs = [d[seen[d]] for d in docs]
@@ -170,9 +178,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROW
             yield pa.record_batch([pa.array([f.tobytes() for f in found], pa.binary()), batch.column("label").cast(pa.int32())],
                                   names=["terms", "label"])
 
-    rows = texts.mapInArrow(buckets, "terms binary, label int").toArrow()
-    sample = sorted(zip(rows.column("terms").to_pylist(), rows.column("label").to_pylist()))
-    return fit([np.frombuffer(t, np.int32) for t, _ in sample], np.array([y for _, y in sample]))
+    sample = texts.mapInArrow(buckets, "terms binary, label int").toArrow().sort_by([("terms", "ascending"), ("label", "ascending")])
+    return fit([np.frombuffer(t.as_buffer(), np.int32) for t in sample.column("terms")], sample.column("label").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, score_col: str = "score", text_col: str = "text") -> DataFrame:

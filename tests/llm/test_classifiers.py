@@ -1,11 +1,12 @@
 """Toxicity and language models, on made-up words and on held-out documents."""
 
 import os
+import tracemalloc
 
 import numpy as np
 
 from clickpath.llm.language_id import CompressionClassifier, identify_languages, language_id_job, language_samples
-from clickpath.llm.toxicity import fit, fit_toxicity, score_toxicity, terms, toxicity_job
+from clickpath.llm.toxicity import BUCKETS, fit, fit_toxicity, score_toxicity, terms, toxicity_job
 
 
 def test_learns_a_pair_that_single_words_do_not_show():
@@ -34,6 +35,18 @@ def test_learns_words_that_matter_only_in_pairs():
     assert min(one, other) > 0.7 and max(both, none) < 0.3
 
 
+def test_fitting_does_not_copy_the_sample():
+    """Made-up buckets: beside 160 MB of documents, fitting needs room for its tables only."""
+    rng = np.random.default_rng(3)
+    docs = [np.unique(rng.integers(0, BUCKETS, 2000, np.int32)) for _ in range(20_000)]
+    tracemalloc.start()
+    try:
+        fit(docs, np.arange(20_000) % 2, epochs=1, min_surprise=9)
+        assert tracemalloc.get_traced_memory()[1] < sum(d.nbytes for d in docs)
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     rows = toxicity_job(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").collect()
