@@ -7,10 +7,10 @@ from array import array
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from clickpath.llm.packing import best_fit, crossover, pack_documents, pack_lengths
-from clickpath.llm.token_ids import TokenEncoder
+from clickpath.llm.token_ids import TokenEncoder, word_form
 from clickpath.llm.token_store import from_planes, read_token_store, to_planes, write_token_store
 
 BYTE, WORD = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
@@ -29,6 +29,27 @@ def test_pieces_give_the_ids_of_whole_texts(path):
     assert encoder.encode(texts) == [array("I", e.ids).tobytes() for e in expected]
 
 
+@pytest.mark.parametrize("path", [BYTE, WORD])
+def test_words_go_straight_to_the_model(path):
+    """Made-up words and signs."""
+    rng, letters = random.Random(5), "abcXYZéßŁøıɏ"
+    texts = ["".join(rng.choice(["", " ", " "]) + "".join(rng.choice(letters) for _ in range(rng.randrange(1, 9))) + rng.choice(["", "", ".", "#", "$%", "&*\n", "'s"])
+                     for _ in range(20)) for _ in range(500)]
+    encoder = TokenEncoder(open(path, encoding="utf-8").read())
+    expected = [array("I", e.ids).tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == expected
+    encoder = TokenEncoder(open(path, encoding="utf-8").read())
+    encoder.tokenizer = None  # the model alone must do
+    assert encoder.encode([" some Wörds met once"]) == [array("I", whole(path, " some Wörds met once")).tobytes()]
+
+
+def test_words_that_are_tokens_of_their_own_are_left_to_the_tokenizer():
+    tokenizer = Tokenizer.from_file(BYTE)
+    tokenizer.add_tokens([AddedToken("word", normalized=False)])
+    assert word_form(tokenizer) is None
+    assert TokenEncoder(tokenizer.to_str()).encode([" swords"]) == [array("I", tokenizer.encode(" swords").ids).tobytes()]
+
+
 @pytest.mark.parametrize("kind", ["byte", "bit"])
 @pytest.mark.parametrize("count", [1, 7, 1000])
 def test_planes_turn_back(kind, count):
