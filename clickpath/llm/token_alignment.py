@@ -1,9 +1,7 @@
 """Align the tokens of two tokenizers over the same text.
 
-One tokenizer is byte-level BPE (A), the other a sentencepiece model (B).  Both report
-which characters a token covers, and where all tokens end between two characters, that
-settles which of them overlap.  Where a character of several bytes is split over tokens, their
-ends follow from the bytes that the vocabulary gives them.  Wherever both tokenizers end a
+One tokenizer is byte-level BPE (A), the other a sentencepiece model (B).  Where a token
+ends follows from the bytes that the vocabulary gives it.  Wherever both tokenizers end a
 token at the same byte, a group of tokens closes; within it, tokens that share bytes are linked.
 
 Neither tokenizer joins characters across a single space between two words, so a text
@@ -27,10 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from clickpath.llm.frames import held, read_table, slices, stored
-from clickpath.llm.token_ids import shared_definition
+from clickpath.llm.token_ids import TokenEncoder, byte_level_alphabet, shared_definition
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _MEMO_PIECES = 120_000
@@ -39,24 +36,6 @@ _ALIGN_PIECES = 5_000
 SHARED_PAIRS = 1_000_000
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: printable ones themselves, others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-def token_ends(a_spans: list[tuple[int, int]], a_tokens: list[bytes], b_spans: list[tuple[int, int]], b_tokens: list[bytes]):
-    """Where the tokens of either side end: in characters, or in bytes if one ends inside a character.
-
-    A's tokens name every character they touch; B's only the one that they complete.
-    """
-    a_ends, b_ends = [end for _, end in a_spans], [end for _, end in b_spans]
-    if len(set(b_ends)) == len(b_ends) and a_ends[:-1] == [start for start, _ in a_spans[1:]]:
-        return a_ends, b_ends
-    return list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-
-
 def aligned_groups(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
     """Each group as ``a1,a2|b1`` and every link as ``a << 32 | b``, for two covers of the same text."""
     if a_ends == b_ends:
@@ -87,12 +66,11 @@ class TokenAligner:
     """Aligns texts, remembering frequent pieces."""
 
     def __init__(self, definition: str, model: bytes):
-        self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
-        self.a_is_exact = self.a.normalizer is None  # byte-level tokens then hold the text's own bytes
+        self.a, self.b = TokenEncoder(definition, _MEMO_PIECES), SentencePieceProcessor(model_proto=model)
+        self.a.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
         alphabet = byte_level_alphabet()
-        self.a_bytes = {i: bytes(map(alphabet.get, token)) for token, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in alphabet for c in token)}
+        self.a_bytes = {i: bytes(map(alphabet.get, token)) for token, i in self.a.tokenizer.get_vocab(with_added_tokens=False).items()
+                        if all(c in alphabet for c in token)} | {i: t.content.encode() for i, t in self.a.tokenizer.get_added_tokens_decoder().items()}
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.memo: dict[str, tuple | None] = {}
@@ -103,21 +81,15 @@ class TokenAligner:
         out = []
         for at in range(0, len(pieces), _ALIGN_PIECES):
             part = pieces[at:at + _ALIGN_PIECES]
-            theirs = self.b.encode([p[1:] for p in part], return_type="offset_mapping", num_threads=1)
-            for text, a, b in zip(part, self.a.encode_batch(part, add_special_tokens=False), theirs, strict=True):
-                a_ids, spans = a.ids, b["offsets"]
-                if self.a_is_exact and text.isascii() and "".join(b["pieces"]) == text.replace(" ", "▁"):
-                    a_ends, b_ends = [end for _, end in a.offsets], [end for _, end in spans]
-                else:
-                    a_tokens, b_tokens, whole = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b["ids"]], text.encode()
-                    if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-                        out.append(None)
-                        continue
-                    a_ends, b_ends = token_ends(a.offsets, a_tokens, spans, b_tokens)
-                if b_ends[-1] < a_ends[-1]:  # B adds the first space itself, and does not count it as a character
-                    b_ends = [end + 1 for end in b_ends]
-                groups, links = aligned_groups(a_ids, a_ends, b["ids"], b_ends)
-                out.append((len(a_ids), len(b["ids"]), len(groups), ";".join(groups), array("q", links).tobytes()))
+            for text, a, b_ids in zip(part, self.a.encode(part), self.b.encode([p[1:] for p in part], num_threads=1), strict=True):
+                a_ids, whole = memoryview(a).cast("I").tolist(), text.encode()
+                a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
+                if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
+                    out.append(None)
+                    continue
+                a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
+                groups, links = aligned_groups(a_ids, a_ends, b_ids, b_ends)
+                out.append((len(a_ids), len(b_ids), len(groups), ";".join(groups), array("q", links).tobytes()))
         return out
 
     def align(self, texts: list[str | None]) -> list[tuple]:

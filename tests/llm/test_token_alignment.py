@@ -7,7 +7,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from clickpath.llm.frames import stored
-from clickpath.llm.token_alignment import align_tokens, byte_level_alphabet, score_links
+from clickpath.llm.token_alignment import TokenAligner, align_tokens, byte_level_alphabet, score_links
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -63,3 +63,10 @@ def test_no_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "one text"), (None, "one text")], "doc_id long, text string")
     assert [r.count_sum for r in score_links(stored(align_tokens(docs, *FILES), "test")).collect()] == [4, 4]
     assert score_links(stored(align_tokens(docs.limit(0), *FILES), "test")).count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_stop_follows():
+    with open(FILES[0], encoding="utf-8") as definition, open(FILES[1], "rb") as model:
+        aligner = TokenAligner(definition.read(), model.read())
+    aligner.align(["a word, a word. a word"])
+    assert set(aligner.a) == {" a", " word", ",", "."}
